@@ -1,0 +1,44 @@
+"""Compare a Spark query with reference SQL run by DuckDB over the same tables."""
+
+from __future__ import annotations
+
+import math
+import os
+
+import duckdb
+
+TABLES = ["study_entries", "sample_entries", "png_files", "dicom_files", "model_scores", "epoch_log"]
+
+
+def duck(sql: str, data_dir: str):
+    con = duckdb.connect()
+    for t in TABLES:
+        p = os.path.join(data_dir, f"{t}.parquet")
+        if os.path.exists(p):
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{p}')")
+    rel = con.sql(sql)
+    return list(rel.columns), rel.fetchall()
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return round(v, 9)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    return v
+
+
+def rows_of(df):
+    return [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def assert_same(df, sql: str, data_dir: str):
+    cols, expected = duck(sql, data_dir)
+    assert df.columns == cols, (df.columns, cols)
+    got = sorted(rows_of(df), key=repr)
+    exp = sorted([tuple(_norm(v) for v in r) for r in expected], key=repr)
+    assert len(got) == len(exp), (len(got), len(exp))
+    for g, e in zip(got, exp):
+        assert g == e, (g, e)
