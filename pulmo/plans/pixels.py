@@ -61,9 +61,7 @@ def standardize_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def resize_images(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every image resampled to 224 x 224 by nearest pixel."""
-    d = _pixels(spark, data_dir)
-    return d.select("path", "height", "width",
-                    imaging.resize_nearest(F.col("pixels"), F.col("height"), F.col("width")).alias("pixels"))
+    return imaging.resize_images(_pixels(spark, data_dir))
 
 
 def convert_channels(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -73,6 +73,23 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+# Tables whose rows carry whole files and feed CPU-heavy Python stages.
+FILE_TABLES = {"png_files", "dicom_files"}
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan over all cores when it yields fewer partitions than cores.
+
+    A small file table stored as one row group is read by a single task, which
+    would leave decoding on one core.  The partition count of a plain scan is
+    known from the file listing; wide scans are returned unchanged, so no
+    shuffle is added at scale.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the collection's tables from a folder of ``<name>.parquet`` files."""
-    return read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+    df = read_parquet(spark, table_path(data_dir, name), SCHEMAS[name])
+    return spread(df) if name in FILE_TABLES else df
