@@ -51,7 +51,7 @@ def read_metadata_csv(spark: SparkSession, path: str, dialect: str) -> DataFrame
     headers = FULL_CSV_HEADERS if dialect == "full" else SAMPLE_CSV_HEADERS
     target = STUDY_ENTRIES if dialect == "full" else SAMPLE_ENTRIES
     raw = spark.read.option("header", True).option("enforceSchema", False).schema(
-        T.StructType([T.StructField(h if h else "_c11", T.StringType()) for h in headers])).csv(path)
+        T.StructType([T.StructField(h, T.StringType()) for h in headers])).csv(path)
     names = [f.name for f in target.fields]
     typed = raw.toDF(*names)
     return typed.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target.fields])
