@@ -34,7 +34,7 @@ def label_tokens(col="finding_labels") -> Column:
 
 def label_set(col="finding_labels") -> Column:
     """Distinct tokens sorted by code point; case is kept."""
-    return F.array_sort(F.array_distinct(label_tokens(col)))
+    return F.sort_array(F.array_distinct(label_tokens(col)))
 
 
 def has_label(label: str, col="finding_labels") -> Column:

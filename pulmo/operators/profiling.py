@@ -79,7 +79,7 @@ def label_totals(studies: DataFrame, vocabulary=None, labels_col: str = "finding
 
 def label_pairs(tokens: Column) -> Column:
     """All unordered pairs (a < b) of a study's distinct sorted tokens."""
-    toks = F.array_sort(F.array_distinct(tokens))
+    toks = F.sort_array(F.array_distinct(tokens))
     return F.flatten(F.transform(toks, lambda a, i: F.transform(
         F.slice(toks, i + 2, F.size(toks)), lambda b: F.struct(a.alias("label_a"), b.alias("label_b")))))
 
