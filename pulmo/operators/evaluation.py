@@ -111,21 +111,25 @@ def operating_point(f1_rows: DataFrame, t: float = 0.35, group=GROUP) -> DataFra
     """The row whose threshold is nearest ``t``; the lower threshold wins a tie.
 
     Distances are rounded to nine places so that decimal ties (0.34 and 0.36
-    around 0.35) stay ties despite binary floating point.
+    around 0.35) stay ties despite binary floating point.  The choice is a
+    ``min`` over structs, aggregated partially in every task, so a group with
+    many distinct scores is never gathered into one task.
     """
     group = list(group)
     dist = F.round(F.abs(F.col("threshold") - F.lit(float(t))), 9)
-    w = Window.partitionBy(*group).orderBy(dist, F.col("threshold"))
-    return f1_rows.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    best = F.min(F.struct(dist.alias("_d"), F.col("threshold"), F.col("precision"), F.col("recall"),
+                          F.col("f1"))).alias("_m")
+    return f1_rows.groupBy(*group).agg(best).select(*group, "_m.threshold", "_m.precision", "_m.recall", "_m.f1")
 
 
 def best_f1(f1_rows: DataFrame, group=GROUP) -> DataFrame:
-    """Per group the highest F1 and its threshold (the lower threshold among equals)."""
+    """Per group the highest F1 and its threshold (the lower threshold among equals);
+    both null when no F1 is defined.  A partial-aggregating ``max`` over structs."""
     group = list(group)
-    w = Window.partitionBy(*group).orderBy(F.desc_nulls_last("f1"), F.col("threshold"))
-    top = f1_rows.withColumn("_r", F.row_number().over(w)).where("_r = 1")
-    return top.select(*group, F.col("f1").alias("best_f1"),
-                      F.when(F.col("f1").isNotNull(), F.col("threshold")).alias("best_threshold"))
+    best = F.max(F.struct(F.col("f1"), (-F.col("threshold")).alias("_neg"))).alias("_m")
+    g = f1_rows.groupBy(*group).agg(best)
+    return g.select(*group, F.col("_m.f1").alias("best_f1"),
+                    F.when(F.col("_m.f1").isNotNull(), -F.col("_m._neg")).alias("best_threshold"))
 
 
 def decision(score: Column, t: float) -> Column:

@@ -6,7 +6,7 @@ usable score.  ``*_SQL`` constants are DuckDB statements of the same results.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pulmo.operators import evaluation as ev
@@ -174,9 +174,10 @@ FROM p GROUP BY ALL
 def auc_by_epoch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run and split, the epoch with the best AUC and the AUC of the last epoch."""
     auc = ev.roc_auc(_counts(spark, data_dir))
-    w = Window.partitionBy("run_id", "split").orderBy(F.desc_nulls_last("auc"), "epoch")
-    best = (auc.where(F.col("auc").isNotNull()).withColumn("_r", F.row_number().over(w)).where("_r = 1")
-            .select("run_id", "split", F.col("epoch").alias("best_epoch"), F.col("auc").alias("best_auc")))
+    top = F.max(F.struct(F.col("auc"), (-F.col("epoch")).alias("_neg"))).alias("_m")
+    best = (auc.where(F.col("auc").isNotNull()).groupBy("run_id", "split").agg(top)
+            .select("run_id", "split", (-F.col("_m._neg")).cast("int").alias("best_epoch"),
+                    F.col("_m.auc").alias("best_auc")))
     last = _scores(spark, data_dir).groupBy("run_id", "split").agg(F.max("epoch").alias("last_epoch"))
     last_auc = auc.select("run_id", "split", F.col("epoch").alias("last_epoch"), F.col("auc").alias("last_auc"))
     return (best.join(last, ["run_id", "split"]).join(last_auc, ["run_id", "split", "last_epoch"], "left")
