@@ -242,3 +242,33 @@ SELECT run_id, epoch, split, positives, negatives, auc, average_precision, best_
        precision_035, recall_035, f1_035
 FROM auc JOIN bf USING (run_id, epoch, split) JOIN op USING (run_id, epoch, split)
 """
+
+
+def score_distribution_by_class(spark: SparkSession, data_dir: str, bins: int = 20) -> DataFrame:
+    """Fixed-width histogram of scores over [0, 1] per run, epoch, split and label.
+
+    Bin k covers [(k - 1) / bins, k / bins); the last bin also holds 1.0 and
+    scores outside [0, 1] go to the nearest end bin.  Empty bins are included
+    for every (group, label) present.  Partial aggregation makes each task send
+    at most groups x labels x bins rows.
+    """
+    sr = _scored(spark, data_dir)
+    b = F.least(F.greatest(F.floor(F.col("score") * bins) + 1, F.lit(1)), F.lit(bins)).cast("int")
+    counts = sr.groupBy(*G, "label", b.alias("bin")).agg(F.count(F.lit(1)).alias("n"))
+    grid = sr.select(*G, "label").distinct().select(*G, "label", F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
+    return (grid.join(counts, [*G, "label", "bin"], "left")
+            .select(*G, "label", "bin", ((F.col("bin") - 1) / bins).alias("lower"), (F.col("bin") / bins).alias("upper"),
+                    F.coalesce("n", F.lit(0)).cast("bigint").alias("n")))
+
+
+SCORE_DISTRIBUTION_BY_CLASS_SQL = """
+WITH sr AS (SELECT DISTINCT * FROM model_scores WHERE score IS NOT NULL AND NOT isnan(score)),
+c AS (SELECT run_id, epoch, split, label, least(greatest(floor(score * 20) + 1, 1), 20)::INTEGER AS bin,
+             count(*) AS n FROM sr GROUP BY ALL),
+grid AS (SELECT DISTINCT run_id, epoch, split, label FROM sr),
+g AS (SELECT *, unnest(range(1, 21))::INTEGER AS bin FROM grid)
+SELECT g.run_id, g.epoch, g.split, g.label, g.bin, (g.bin - 1) / 20 AS lower, g.bin / 20 AS upper,
+       coalesce(c.n, 0)::BIGINT AS n
+FROM g LEFT JOIN c ON g.run_id = c.run_id AND g.epoch = c.epoch AND g.split = c.split AND g.label = c.label
+                  AND g.bin = c.bin
+"""

@@ -420,3 +420,23 @@ def approx_age_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_distinct_patients(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate distinct patients per label (exact for small labels) and exact row counts."""
     return profiling.approx_distinct_by_label(study_entries(spark, data_dir))
+
+
+def label_count_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Studies by their number of distinct findings ('No Finding' not counted), with shares.
+
+    Studies with null label text are left out; a study whose only label is
+    'No Finding' has 0 findings.
+    """
+    s = studies(spark, data_dir).where(F.col("finding_labels").isNotNull())
+    n = F.size(F.array_remove(F.array_distinct(labels.label_tokens()), labels.NO_FINDING)).cast("int")
+    counts = s.groupBy(n.alias("findings")).agg(F.count(F.lit(1)).alias("studies"))
+    return counts.select("findings", "studies",
+                         (F.col("studies") / F.sum("studies").over(Window.partitionBy())).alias("share"))
+
+
+LABEL_COUNT_DISTRIBUTION_SQL = SQL_STUDIES + f"""
+, c AS (SELECT len(list_filter(list_distinct({TOK}), lambda t: t <> 'No Finding'))::INTEGER AS findings,
+               count(*) AS studies FROM studies WHERE finding_labels IS NOT NULL GROUP BY 1)
+SELECT findings, studies::BIGINT AS studies, studies / sum(studies) OVER () AS share FROM c
+"""

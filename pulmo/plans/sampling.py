@@ -177,3 +177,25 @@ def split_profile(spark: SparkSession, data_dir: str, seed=SEED) -> DataFrame:
                       F.lit(None).cast("double").alias("lower"), F.lit(None).cast("double").alias("upper"),
                       F.col("patient_gender").alias("value"), "n"))
     return hist.unionByName(gender)
+
+
+def patient_leakage_report(spark: SparkSession, data_dir: str, seed=SEED) -> DataFrame:
+    """Patients whose studies fall on both sides of the study-level stratified split.
+
+    The study-level split draws images, not patients, so one patient's studies
+    can land in training and validation; this lists those patients with their
+    study count on each side (the reason for ``patient_level_split``).
+    """
+    s = studies_with_target(spark, data_dir)
+    split = sa.stratified_split(s, "target", "image_index", seed)
+    per = split.groupBy("patient_id").agg(F.count_if(F.col("split") == "train").alias("train_studies"),
+                                          F.count_if(F.col("split") == "val").alias("val_studies"))
+    return per.where((F.col("train_studies") > 0) & (F.col("val_studies") > 0))
+
+
+PATIENT_LEAKAGE_REPORT_SQL = SQL_SPLIT + """
+SELECT patient_id, count(*) FILTER (WHERE split = 'train')::BIGINT AS train_studies,
+       count(*) FILTER (WHERE split = 'val')::BIGINT AS val_studies
+FROM split GROUP BY patient_id
+HAVING count(*) FILTER (WHERE split = 'train') > 0 AND count(*) FILTER (WHERE split = 'val') > 0
+"""

@@ -16,6 +16,8 @@ PAIRS = {
     "confusion_counts": (evaluation.confusion_counts, evaluation.CONFUSION_COUNTS_SQL),
     "threshold_decision": (evaluation.threshold_decision, evaluation.THRESHOLD_DECISION_SQL),
     "epoch_metrics": (evaluation.epoch_metrics, evaluation.EPOCH_METRICS_SQL),
+    "score_distribution_by_class": (evaluation.score_distribution_by_class,
+                                    evaluation.SCORE_DISTRIBUTION_BY_CLASS_SQL),
     "auc_by_epoch": (evaluation.auc_by_epoch, evaluation.AUC_BY_EPOCH_SQL),
     "evaluate_classifier_run": (evaluation.evaluate_classifier_run, evaluation.EVALUATE_CLASSIFIER_RUN_SQL),
     "select_checkpoint": (history.select_checkpoint, history.SELECT_CHECKPOINT_SQL),
