@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from pulmo.functions import labels
 from pulmo.operators import augment as aug
-from pulmo.operators import dicom_gate, modeling as mo, pixels as px
+from pulmo.operators import dicom_gate, linking, modeling as mo, pixels as px
 from pulmo.plans.common import studies
 from pulmo.plans.dicom import dicom_files
 from pulmo.plans.files import png_files
@@ -38,13 +38,13 @@ def augment_images(spark: SparkSession, data_dir: str, seed=SEED, epochs: int =
     files = png_files(spark, data_dir)
     sets = training_sets(studies(spark, data_dir), files, seed)
     train = sets.where((F.col("split") == "train") & F.col("path").isNotNull()).select("image_index", "path")
-    imgs = train.join(_images(files).select("path", "height", "width", "pixels"), "path")
-    return aug.augment(imgs, seed, epochs)
+    decoded = _images(linking.files_for_paths(files, train)).select("path", "height", "width", "pixels")
+    return aug.augment(train.join(decoded, "path"), seed, epochs)
 
 
 def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backbone features of every decodable image, prepared as the classifier input."""
-    imgs = _images(png_files(spark, data_dir))
+    imgs = _images(png_files(spark, data_dir)).select("path", "image_index", "height", "width", "pixels")
     return mo.backbone_features(imgs, mo.default_backbone()).select("path", "image_index", "features")
 
 
@@ -58,10 +58,13 @@ def run_train_classifier(studies_df: DataFrame, files: DataFrame, out_dir: str,
     """
     spark = studies_df.sparkSession
     sets = training_sets(studies_df, files, seed).where(F.col("path").isNotNull())
-    imgs = sets.join(_images(files).select("path", "height", "width", "pixels"), "path")
+    sets.write.mode("overwrite").parquet(f"{out_dir}/sets")
+    sets = spark.read.parquet(f"{out_dir}/sets")
+    needed = linking.files_for_paths(files, sets)
     backbone = mo.default_backbone()
-    feats = mo.backbone_features(imgs, backbone, "path", normalization).select(
-        "image_index", "split", F.col("target").alias("label"), "features")
+    per_path = mo.backbone_features(_images(needed).select("path", "height", "width", "pixels"), backbone,
+                                    "path", normalization)
+    feats = sets.join(per_path, "path").select("image_index", "split", F.col("target").alias("label"), "features")
     feats.write.mode("overwrite").parquet(f"{out_dir}/features")
     feats = spark.read.parquet(f"{out_dir}/features")
     head = mo.train_head(feats, backbone.features, seed)
@@ -95,8 +98,8 @@ def train_pneumonia_classifier(spark: SparkSession, data_dir: str, seed=SEED) ->
 
 def score_with(images: DataFrame, backbone, head, normalization: str = "rescale", key: str = "path") -> DataFrame:
     """One probability per image row: backbone features in tasks, head as an expression."""
-    return mo.backbone_features(images, backbone, key, normalization).select(
-        key, mo.score_expr(head).alias("score"))
+    rows = images.select(key, "height", "width", "pixels")
+    return mo.backbone_features(rows, backbone, key, normalization).select(key, mo.score_expr(head).alias("score"))
 
 
 def score_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,29 +109,39 @@ def score_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def export_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scores of every image before and after writing and reloading the model."""
+    """Scores of every image before and after writing and reloading the model.
+
+    Both models score the same feature rows, computed once per image.
+    """
     backbone, head, _ = trained_model(spark, data_dir)
     path = job_dir(spark, "export_and_reload_model")
     mo.save_model(spark, backbone, head, path)
     backbone2, head2, normalization = mo.load_model(spark, path)
-    imgs = _images(png_files(spark, data_dir))
-    feats = mo.backbone_features(imgs, backbone, "path", "rescale").select("path", "features")
-    before = feats.select("path", mo.score_expr(head).alias("score_before"))
-    after = score_with(imgs, backbone2, head2, normalization).withColumnRenamed("score", "score_after")
-    return before.join(after, "path")
+    imgs = _images(png_files(spark, data_dir)).select("path", "height", "width", "pixels")
+    same_backbone = all(np.array_equal(a, b) for a, b in zip(backbone.kernels, backbone2.kernels)) and \
+        all(np.array_equal(a, b) for a, b in zip(backbone.biases, backbone2.biases))
+    if not same_backbone:
+        raise ValueError("reloaded backbone differs from the saved one")
+    feats = mo.backbone_features(imgs, backbone2, "path", normalization)
+    return feats.select("path", mo.score_expr(head).alias("score_before"), mo.score_expr(head2).alias("score_after"))
 
 
 def run_screen_dicoms(files: DataFrame, backbone, head, threshold: float = SCREEN_THRESHOLD) -> DataFrame:
-    """Gate every DICOM file; score accepted ones on z-scored, resized, three-channel input."""
+    """Gate every DICOM file; score accepted ones on z-scored, resized, three-channel input.
+
+    One pass over the parsed table: rejected files carry no pixels into the
+    backbone and keep a null score and decision, so nothing is joined back.
+    """
     parsed = dicom_gate.gate(dicom.read_dicom_files(files))
-    accepted = (parsed.where("accepted").select("path", F.col("rows").alias("height"),
-                                                 F.col("columns").alias("width"), "pixels"))
-    scores = score_with(accepted, backbone, head, "standardize")
-    usable = F.col("score").isNotNull() & ~F.isnan("score")
-    return (parsed.select("path", "accepted", "reject_reason").join(scores, "path", "left")
-            .select("path", "accepted", "reject_reason", F.when(usable, F.col("score")).alias("score"),
-                    F.when(usable, F.when(F.col("score") > threshold, "positive").otherwise("negative"))
-                    .alias("decision")))
+    gated = parsed.select("path", "accepted", "reject_reason", F.col("rows").alias("height"),
+                          F.col("columns").alias("width"),
+                          F.when(F.col("accepted"), F.col("pixels")).alias("pixels"))
+    scored = mo.backbone_features(gated, backbone, "path", "standardize").select(
+        "path", "accepted", "reject_reason", mo.score_expr(head).alias("score"))
+    usable = F.col("accepted") & F.col("score").isNotNull() & ~F.isnan("score")
+    return scored.select(
+        "path", "accepted", "reject_reason", F.when(usable, F.col("score")).alias("score"),
+        F.when(usable, F.when(F.col("score") > threshold, "positive").otherwise("negative")).alias("decision"))
 
 
 def screen_dicom_files(spark: SparkSession, data_dir: str) -> DataFrame:
