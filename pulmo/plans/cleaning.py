@@ -3,7 +3,8 @@
 Each job resolves repeats (exact copies collapse, keys on several distinct rows
 are quarantined with their raw rows), cleans ages and labels, and writes the
 cleaned table, the quarantine and a count report under one output folder.
-Reruns overwrite the folder's tables; nothing is appended.
+Writes never replace existing files: each run takes a new folder, so a rerun
+produces a complete new table and nothing is appended.
 """
 
 from __future__ import annotations
@@ -47,14 +48,14 @@ def _write_outputs(entries: DataFrame, cleaned: DataFrame, out_dir: str, extra_c
     v = st.with_copy_counts(entries).persist()
     try:
         quarantine = v.where("_versions > 1").drop("_versions")
-        quarantine.write.mode("overwrite").parquet(f"{out_dir}/quarantine")
+        quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
         counts = [F.sum(F.col("_copies") - 1).alias("exact_repeats_removed"),
                   F.count_distinct(F.when(F.col("_versions") > 1, F.col("image_index"))).alias("keys_quarantined"),
                   *extra_counts]
-        v.agg(*counts).write.mode("overwrite").parquet(f"{out_dir}/report")
+        v.agg(*counts).write.mode("errorifexists").parquet(f"{out_dir}/report")
     finally:
         v.unpersist()
-    cleaned.write.mode("overwrite").parquet(f"{out_dir}/studies")
+    cleaned.write.mode("errorifexists").parquet(f"{out_dir}/studies")
 
 
 def run_clean_study_metadata(entries: DataFrame, out_dir: str) -> DataFrame:

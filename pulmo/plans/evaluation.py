@@ -206,7 +206,7 @@ def run_evaluate_classifier(scores: DataFrame, out_dir: str, t: float = 0.35) ->
     """
     spark = scores.sparkSession
     counts = ev.score_counts(ev.scored_rows(scores))
-    counts.write.mode("overwrite").parquet(f"{out_dir}/score_counts")
+    counts.write.mode("errorifexists").parquet(f"{out_dir}/score_counts")
     counts = spark.read.parquet(f"{out_dir}/score_counts")
     f1 = ev.f1_by_threshold(counts)
     op = ev.operating_point(f1, t).select(
@@ -215,9 +215,9 @@ def run_evaluate_classifier(scores: DataFrame, out_dir: str, t: float = 0.35) ->
     metrics = (ev.roc_auc(counts).join(ev.average_precision(counts), G).join(ev.best_f1(f1), G).join(op, G)
                .select(*G, "positives", "negatives", "auc", "average_precision", "best_f1", "best_threshold",
                        "precision_035", "recall_035", "f1_035"))
-    ev.roc_curve(counts).write.mode("overwrite").parquet(f"{out_dir}/roc")
-    ev.pr_curve(counts).write.mode("overwrite").parquet(f"{out_dir}/pr")
-    metrics.write.mode("overwrite").parquet(f"{out_dir}/metrics")
+    ev.roc_curve(counts).write.mode("errorifexists").parquet(f"{out_dir}/roc")
+    ev.pr_curve(counts).write.mode("errorifexists").parquet(f"{out_dir}/pr")
+    metrics.write.mode("errorifexists").parquet(f"{out_dir}/metrics")
     return spark.read.parquet(f"{out_dir}/metrics")
 
 

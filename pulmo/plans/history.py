@@ -50,8 +50,8 @@ EARLY_STOP_EPOCH_SQL = SQL_MARKED + "SELECT * FROM stops"
 def run_training_history_review(log: DataFrame, out_dir: str) -> DataFrame:
     """Writes the resolved history (history/) and the per-run review (review/)."""
     spark = log.sparkSession
-    hi.mark_improvements(hi.resolve_epochs(log)).write.mode("overwrite").parquet(f"{out_dir}/history")
-    hi.review(log).write.mode("overwrite").parquet(f"{out_dir}/review")
+    hi.mark_improvements(hi.resolve_epochs(log)).write.mode("errorifexists").parquet(f"{out_dir}/history")
+    hi.review(log).write.mode("errorifexists").parquet(f"{out_dir}/review")
     return spark.read.parquet(f"{out_dir}/review")
 
 

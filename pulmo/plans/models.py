@@ -58,22 +58,22 @@ def run_train_classifier(studies_df: DataFrame, files: DataFrame, out_dir: str,
     """
     spark = studies_df.sparkSession
     sets = training_sets(studies_df, files, seed).where(F.col("path").isNotNull())
-    sets.write.mode("overwrite").parquet(f"{out_dir}/sets")
+    sets.write.mode("errorifexists").parquet(f"{out_dir}/sets")
     sets = spark.read.parquet(f"{out_dir}/sets")
     needed = linking.files_for_paths(files, sets)
     backbone = mo.default_backbone()
     per_path = mo.backbone_features(_images(needed).select("path", "height", "width", "pixels"), backbone,
                                     "path", normalization)
     feats = sets.join(per_path, "path").select("image_index", "split", F.col("target").alias("label"), "features")
-    feats.write.mode("overwrite").parquet(f"{out_dir}/features")
+    feats.write.mode("errorifexists").parquet(f"{out_dir}/features")
     feats = spark.read.parquet(f"{out_dir}/features")
     head = mo.train_head(feats, backbone.features, seed)
     mo.save_model(spark, backbone, head, f"{out_dir}/model", normalization)
     spark.createDataFrame(head.history, "epoch int, loss double, val_loss double, binary_accuracy double, "
                                         "val_binary_accuracy double, improved boolean").write.mode(
-        "overwrite").parquet(f"{out_dir}/history")
+        "errorifexists").parquet(f"{out_dir}/history")
     scores = feats.where(F.col("split") == "val").select("image_index", "label", mo.score_expr(head).alias("score"))
-    scores.write.mode("overwrite").parquet(f"{out_dir}/val_scores")
+    scores.write.mode("errorifexists").parquet(f"{out_dir}/val_scores")
     return backbone, head, spark.read.parquet(f"{out_dir}/val_scores")
 
 
@@ -169,11 +169,11 @@ def run_fit_intensity_head(studies_df: DataFrame, files: DataFrame, out_dir: str
     """Fits the regularised logistic model and writes the weights table."""
     spark = studies_df.sparkSession
     feats = intensity_features(studies_df, files)
-    feats.write.mode("overwrite").parquet(f"{out_dir}/features")
+    feats.write.mode("errorifexists").parquet(f"{out_dir}/features")
     feats = spark.read.parquet(f"{out_dir}/features")
     w, b, _ = mo.fit_logistic_newton(feats, ["mean", "std", "kept_share"], "y", l2=0.005)
     rows = [("intercept", float(b))] + [(t, float(v)) for t, v in zip(["mean", "std", "kept_share"], np.asarray(w))]
-    spark.createDataFrame(rows, "term string, weight double").write.mode("overwrite").parquet(f"{out_dir}/weights")
+    spark.createDataFrame(rows, "term string, weight double").write.mode("errorifexists").parquet(f"{out_dir}/weights")
     return spark.read.parquet(f"{out_dir}/weights")
 
 

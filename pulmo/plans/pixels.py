@@ -175,12 +175,12 @@ def run_cohort_intensity_study(studies_df: DataFrame, files: DataFrame, out_dir:
     members = co.select_cohorts(studies_df)
     imgs = study_images(studies_df, files)
     mi = members.join(imgs, "image_index")
-    mi.write.mode("overwrite").parquet(f"{out_dir}/member_images")
+    mi.write.mode("errorifexists").parquet(f"{out_dir}/member_images")
     mi = spark.read.parquet(f"{out_dir}/member_images")
     hist = _histogram(mi)
-    hist.write.mode("overwrite").parquet(f"{out_dir}/histogram")
+    hist.write.mode("errorifexists").parquet(f"{out_dir}/histogram")
     hist = spark.read.parquet(f"{out_dir}/histogram")
-    mi.where(F.col("path").isNull()).select("cohort", "image_index").write.mode("overwrite").parquet(
+    mi.where(F.col("path").isNull()).select("cohort", "image_index").write.mode("errorifexists").parquet(
         f"{out_dir}/missing_files")
     counts = members.groupBy("cohort").agg(F.count(F.lit(1)).alias("members"))
     per = mi.groupBy("cohort").agg(

@@ -82,10 +82,10 @@ def run_build_training_sets(studies_df: DataFrame, files: DataFrame, out_dir: st
     """Writes train/ and val/ tables under ``out_dir``; returns both, read back."""
     spark = studies_df.sparkSession
     sets = training_sets(studies_df, files, seed)
-    sets.write.mode("overwrite").partitionBy("split").parquet(f"{out_dir}/sets")
+    sets.write.mode("errorifexists").partitionBy("split").parquet(f"{out_dir}/sets")
     both = spark.read.parquet(f"{out_dir}/sets")
     for name in ("train", "val"):
-        both.where(F.col("split") == name).write.mode("overwrite").parquet(f"{out_dir}/{name}")
+        both.where(F.col("split") == name).write.mode("errorifexists").parquet(f"{out_dir}/{name}")
     return both.select("image_index", "patient_id", "target", "pneumonia_class", "split", "path")
 
 

@@ -1,15 +1,18 @@
 """A live per-run training review over a stream of epoch-log rows.
 
-Each micro-batch (1) stores its raw rows under raw/batch=<id>, overwriting that
-folder if the batch is replayed after a failure, and (2) recomputes the review
-of the runs it touched from all stored rows of those runs, with the same
-operator as the batch job, into result/batch=<id>.  The current result is the
-latest row of each run.  Replays overwrite their own folders, so a restart
+Each micro-batch (1) stores its raw rows under raw/batch=<id>/attempt=<uuid>
+and (2) recomputes the review of the runs it touched from all stored rows of
+those runs, with the same operator as the batch job, into
+result/batch=<id>/attempt=<uuid>.  A batch replayed after a failure has the same
+rows, so readers keep one committed attempt per batch; nothing is overwritten or
+deleted.  The current result is the latest batch's row of each run, so a restart
 neither loses nor double counts rows, and arrival order does not matter.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,19 +26,27 @@ REVIEW_COLUMNS = ["run_id", "epochs", "restarted", "best_epoch", "best_val_loss"
                   "final_loss", "final_val_loss"]
 
 
-_STORED = T.StructType(EPOCH_LOG.fields + [T.StructField("batch", T.LongType())])
+_STORED = T.StructType(EPOCH_LOG.fields + [T.StructField("batch", T.LongType()),
+                                           T.StructField("attempt", T.StringType())])
+
+
+def one_attempt(df: DataFrame) -> DataFrame:
+    """Rows of one committed attempt per batch (the smallest attempt id)."""
+    first = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    return df.join(F.broadcast(first), ["batch", "attempt"])
 
 
 def _process(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        batch.write.mode("overwrite").parquet(f"{out_dir}/raw/batch={batch_id}")
-        stored = spark.read.schema(_STORED).parquet(f"{out_dir}/raw")
-        stored = stored.where(F.col("batch") <= batch_id).drop("batch")
+        attempt = uuid.uuid4().hex
+        batch.write.mode("errorifexists").parquet(f"{out_dir}/raw/batch={batch_id}/attempt={attempt}")
+        stored = one_attempt(spark.read.schema(_STORED).parquet(f"{out_dir}/raw"))
+        stored = stored.where(F.col("batch") <= batch_id).drop("batch", "attempt")
         touched = batch.select("run_id").distinct()
         runs = stored.join(touched, "run_id", "left_semi")
-        hi.review(runs).select(*REVIEW_COLUMNS).write.mode("overwrite").parquet(
-            f"{out_dir}/result/batch={batch_id}")
+        hi.review(runs).select(*REVIEW_COLUMNS).write.mode("errorifexists").parquet(
+            f"{out_dir}/result/batch={batch_id}/attempt={attempt}")
     return handle
 
 
@@ -50,7 +61,7 @@ def start_epoch_monitor(spark: SparkSession, source_dir: str, out_dir: str, patt
 
 def current_review(spark: SparkSession, out_dir: str) -> DataFrame:
     """The latest review row of every run seen so far."""
-    r = spark.read.parquet(f"{out_dir}/result")
+    r = one_attempt(spark.read.parquet(f"{out_dir}/result"))
     w = Window.partitionBy("run_id").orderBy(F.desc("batch"))
     return r.withColumn("_r", F.row_number().over(w)).where("_r = 1").select(*REVIEW_COLUMNS)
 

@@ -93,3 +93,14 @@ def test_epoch_monitor_matches_batch_review(spark, odd_dir, scratch):
     got = epoch_monitor.current_review(spark, out)
     want = hi.review(load(spark, odd_dir, "epoch_log"))
     assert _rows(got, epoch_monitor.REVIEW_COLUMNS) == _rows(want, epoch_monitor.REVIEW_COLUMNS)
+
+
+def test_png_ingest_rerun_adds_nothing(spark, odd_dir, scratch):
+    from pulmo.plans import files as file_plans
+    f = load(spark, odd_dir, "png_files")
+    out = os.path.join(scratch, "ingest")
+    first = file_plans.run_ingest_png(f, out).count()
+    again = file_plans.run_ingest_png(f, out).count()
+    assert first == again == png.images(png.decode_png_files(f)).count()
+    q = file_plans.png_quarantine(out, spark)
+    assert q.count() == q.select("path").distinct().count() > 0
