@@ -3,7 +3,7 @@
 import pytest
 
 from pulmo.plans import evaluation, history
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 PAIRS = {
     "roc_curve": (evaluation.roc_curve, evaluation.ROC_CURVE_SQL),

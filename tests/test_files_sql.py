@@ -3,7 +3,7 @@
 import pytest
 
 from pulmo.plans import files
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 PAIRS = {
     "scan_image_catalog": (files.scan_image_catalog, files.SCAN_IMAGE_CATALOG_SQL),

@@ -3,7 +3,7 @@
 import pytest
 
 from pulmo.plans import cleaning, cohorts, metadata
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 PAIRS = {
     "adult_target_label_combinations": (metadata.adult_target_label_combinations,

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from pulmo.operators import sampling as sa
 from pulmo.plans import sampling
-from tests.oracle import assert_same
+from tests.sql_check import assert_same
 
 PAIRS = {
     "stratified_split": (sampling.stratified_split, sampling.STRATIFIED_SPLIT_SQL),
