@@ -49,6 +49,17 @@ def filter_age_range(df: DataFrame, col: str = "patient_age", low: int = 18,
     return df.where(ages.adult_or_missing(col, low, high))
 
 
+# Columns the cleaned study table leaves out: image geometry and the export's empty column.
+GEOMETRY_COLUMNS = ["width", "height", "spacing_x", "spacing_y"]
+EMPTY_COLUMNS = ["unnamed_11"]
+
+
+def prune_columns(df: DataFrame, extra=()) -> DataFrame:
+    """Drops geometry columns, the empty trailing column and any ``extra`` columns
+    (such as a target flag once its class column exists); absent names are ignored."""
+    return df.drop(*GEOMETRY_COLUMNS, *EMPTY_COLUMNS, *extra)
+
+
 def class_name(flag: Column) -> Column:
     """'Positive' for 1, 'Negative' for 0, null for null."""
     return F.when(flag == 1, "Positive").when(flag == 0, "Negative")

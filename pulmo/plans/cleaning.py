@@ -23,7 +23,7 @@ TOK = sql_tokens()
 
 def cleaned_studies(entries: DataFrame) -> DataFrame:
     """Cleaned study rows of the full export (no writing)."""
-    s = st.resolve_studies(entries)
+    s = st.prune_columns(st.resolve_studies(entries))
     tgt = F.when(F.col("labels").isNotNull(), F.array_contains("labels", labels.TARGET).cast("int"))
     return (s.withColumn("labels", labels.label_set())
             .withColumn("target", tgt)

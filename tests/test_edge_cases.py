@@ -122,3 +122,23 @@ def test_operating_point_tie_takes_lower(spark):
     op = ev.operating_point(ev.f1_by_threshold(c), 0.35).first()
     assert op.threshold == 0.34
     assert not math.isnan(op.precision)
+
+
+def test_auc_matches_mllib_exact_evaluator(spark):
+    from pyspark.ml.evaluation import BinaryClassificationEvaluator
+    import random
+    rnd = random.Random(4)
+    labels_ = [rnd.randint(0, 1) for _ in range(300)]
+    scores = [round(min(1.0, max(0.0, rnd.gauss(0.35 + 0.3 * y, 0.2))), 2) for y in labels_]
+    df = _scores(spark, labels_, scores)
+    ours = ev.roc_auc(ev.score_counts(df)).first().auc
+    mllib = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", metricName="areaUnderROC",
+                                          numBins=0).evaluate(df.withColumn("label", F.col("label").cast("double")))
+    assert ours == pytest.approx(mllib, abs=1e-12)
+
+
+def test_prune_columns(spark):
+    df = spark.createDataFrame([("a", 1, 2, 0.1, 0.1, None, 1)],
+                               "image_index string, width int, height int, spacing_x double, spacing_y double, "
+                               "unnamed_11 string, target int")
+    assert st.prune_columns(df, ["target"]).columns == ["image_index"]

@@ -145,3 +145,16 @@ def test_array_preparation_matches_numpy(spark):
     assert a["resized"] == list(img[ii][:, jj].ravel())
     assert a["rgb"][0::3] == a["pixels"] and a["rgb"][1::3] == a["pixels"] and len(a["rgb"]) == 3 * 35
     assert rows["/x/images_001/i/c.png"]["values"] == [0.0] * 9
+
+
+def test_resize_methods(spark):
+    img = np.array([[0, 100], [200, 50]], dtype=np.uint8)
+    files = _files_df(spark, [("/x/images_001/i/t.png", png.encode_png(img))])
+    d = png.images(png.decode_png_files(files))
+    near = imaging.resize_images(d, size=4).first()["pixels"]
+    assert near == list(np.repeat(np.repeat(img, 2, axis=0), 2, axis=1).ravel())
+    bil = np.array(imaging.resize_images(d, size=4, method="bilinear").first()["pixels"]).reshape(4, 4)
+    assert bil[0, 0] == 0 and bil[0, 3] == 100 and bil[3, 0] == 200 and bil[3, 3] == 50
+    assert bil[0, 1] == 25 and bil[0, 2] == 75
+    const = np.full((3, 5), 9, dtype=np.uint8)
+    assert np.all(imaging.resize_bilinear_np(const, 7) == 9)
