@@ -21,13 +21,18 @@ from pulmo.functions.hashing import HASH_BITS, portable_hash
 RANK_BUCKETS = 4096
 
 
-def hash_rank(df: DataFrame, strata, seed: str, key: str, out: str = "rank",
-              buckets: int = RANK_BUCKETS) -> DataFrame:
-    """Adds the 1-based rank of each row within its stratum by (hash, key)."""
+def bucketed(df: DataFrame, strata, seed: str, key: str, buckets: int = RANK_BUCKETS):
+    """Rows with their hash (``_h``) and bucket (``_b``), and the (stratum, bucket) size table."""
     strata = list(strata)
     h = portable_hash(seed, key)
     d = df.withColumn("_h", h).withColumn("_b", F.floor(F.col("_h") * buckets / float(2 ** HASH_BITS)).cast("int"))
     sizes = d.groupBy(*strata, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    return d, sizes
+
+
+def rank_in_buckets(d: DataFrame, sizes: DataFrame, strata, key: str, out: str = "rank") -> DataFrame:
+    """Rank within each stratum: the bucket's offset plus the row number inside the bucket."""
+    strata = list(strata)
     w = Window.partitionBy(*strata).orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(*strata, "_b", F.coalesce(F.sum("_n").over(w), F.lit(0)).alias("_off"))
     inner = Window.partitionBy(*strata, "_b").orderBy("_h", key)
@@ -36,6 +41,13 @@ def hash_rank(df: DataFrame, strata, seed: str, key: str, out: str = "rank",
             .drop("_h", "_b", "_off"))
 
 
+def hash_rank(df: DataFrame, strata, seed: str, key: str, out: str = "rank",
+              buckets: int = RANK_BUCKETS) -> DataFrame:
+    """Adds the 1-based rank of each row within its stratum by (hash, key)."""
+    d, sizes = bucketed(df, strata, seed, key, buckets)
+    return rank_in_buckets(d, sizes, strata, key, out)
+
+
 def largest_remainder_quotas(class_counts: DataFrame, class_col: str, num: int = 1, den: int = 5) -> DataFrame:
     """Validation quota per class for a num/den share, kept exact in integers.
 
@@ -57,9 +69,10 @@ def largest_remainder_quotas(class_counts: DataFrame, class_col: str, num: int =
 
 def stratified_split(df: DataFrame, class_col: str, key: str, seed, num: int = 1, den: int = 5) -> DataFrame:
     """Adds ``split``: 'val' for each class's first quota rows by hash, else 'train'."""
-    counts = df.groupBy(class_col).agg(F.count(F.lit(1)).alias("n_c"))
+    d, sizes = bucketed(df, [class_col], f"{seed}/split", key)
+    counts = sizes.groupBy(class_col).agg(F.sum("_n").alias("n_c"))
     quotas = largest_remainder_quotas(counts, class_col, num, den).select(class_col, "quota")
-    ranked = hash_rank(df, [class_col], f"{seed}/split", key, "_rank")
+    ranked = rank_in_buckets(d, sizes, [class_col], key, "_rank")
     return (ranked.join(F.broadcast(quotas), class_col)
             .withColumn("split", F.when(F.col("_rank") <= F.col("quota"), "val").otherwise("train"))
             .drop("_rank", "quota"))

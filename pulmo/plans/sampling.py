@@ -15,7 +15,7 @@ from pulmo.operators import linking, profiling, sampling as sa
 from pulmo.operators import studies as st
 from pulmo.plans.common import SQL_STUDIES, sql_tokens, studies, studies_with_target
 from pulmo.plans.files import SQL_PNG, png_files
-from pulmo.session import job_dir
+from pulmo.session import cut_lineage, job_dir
 
 SEED = 42
 TOK = sql_tokens()
@@ -57,7 +57,7 @@ STRATIFIED_SPLIT_SQL = SQL_SPLIT + "SELECT image_index, target, split FROM split
 
 def _balanced(spark, data_dir, seed):
     s = studies_with_target(spark, data_dir)
-    return sa.balance_classes(sa.stratified_split(s, "target", "image_index", seed), seed)
+    return sa.balance_classes(cut_lineage(sa.stratified_split(s, "target", "image_index", seed)), seed)
 
 
 def balance_classes(spark: SparkSession, data_dir: str, seed=SEED) -> DataFrame:
@@ -71,7 +71,7 @@ BALANCE_CLASSES_SQL = SQL_SPLIT + "SELECT image_index, target, split FROM balanc
 def training_sets(studies_df: DataFrame, files: DataFrame, seed=SEED) -> DataFrame:
     """Split, balanced studies with class name and chosen file path (null without file)."""
     s = studies_df.where(F.col("finding_labels").isNotNull()).withColumn("target", labels.target_flag())
-    b = sa.balance_classes(sa.stratified_split(s, "target", "image_index", seed), seed)
+    b = sa.balance_classes(cut_lineage(sa.stratified_split(s, "target", "image_index", seed)), seed)
     chosen = linking.chosen_paths(files).select("image_index", "path")
     return (b.join(chosen, "image_index", "left")
             .select("image_index", "patient_id", "target", st.class_name(F.col("target")).alias("pneumonia_class"),

@@ -61,3 +61,13 @@ def ensure_local_dir(path: str) -> str:
         path_local = path
     os.makedirs(path_local, exist_ok=True)
     return path
+
+
+def cut_lineage(df):
+    """Eagerly checkpoints ``df`` into the shared checkpoint folder.
+
+    Used where a table is read several times downstream: it is computed once,
+    survives the loss of executors, and later stages start from the files.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
