@@ -38,7 +38,9 @@ def test_scores_independent_of_partitioning_and_reload(spark):
     imgs = {f"/d/images_001/i/{k}.png": rng.integers(0, 256, size=(16, 16), dtype=np.uint8) for k in range(12)}
     d = _images_df(spark, imgs)
     bb = mo.default_backbone()
-    head = mo.Head(np.zeros(bb.features), np.ones(bb.features), rng.normal(size=bb.features) * 0.01, 0.1)
+    head = mo.Head.init(np.zeros(bb.features), np.ones(bb.features), hidden=(4,), dropout=0.5, seed=1)
+    head.weights[-1] = rng.normal(size=(4, 1)) * 0.01
+    head.biases[-1] = np.array([0.1])
     a = {r["path"]: r["s"] for r in mo.backbone_features(d, bb).select("path", mo.score_expr(head).alias("s")).collect()}
     b = {r["path"]: r["s"] for r in mo.backbone_features(d.repartition(5), bb).select(
         "path", mo.score_expr(head).alias("s")).collect()}
@@ -59,6 +61,8 @@ def test_head_training_separates_classes(spark):
         rows.append((f"k{i}", "val" if i % 5 == 0 else "train", y, f.tolist()))
     df = spark.createDataFrame(rows, "image_index string, split string, label int, features array<double>")
     head = mo.train_head(df, 4, seed=3, epochs=10)
+    logistic = mo.train_head(df, 4, seed=3, epochs=10, hidden=(), dropout=0.0)
+    assert len(logistic.weights) == 1
     assert len(head.history) <= 10
     losses = [h["val_loss"] for h in head.history]
     assert losses[-1] < losses[0]
@@ -109,3 +113,39 @@ def test_augment_rows_per_epoch(spark):
     assert {r["epoch"] for r in out} == {1, 2, 3}
     const = [r for r in out if r["path"].endswith("a.png")]
     assert all(set(r["augmented"]) == {7} for r in const)
+
+
+def test_spark_scores_equal_numpy_forward(spark):
+    rng = np.random.default_rng(6)
+    head = mo.Head.init(rng.normal(size=5), rng.uniform(0.5, 2, size=5), hidden=(7, 3), dropout=0.5, seed=2)
+    head.weights[-1] = rng.normal(size=(3, 1))
+    head.biases = [rng.normal(size=b.shape) for b in head.biases]
+    x = rng.normal(size=(20, 5))
+    df = spark.createDataFrame([(i, row.tolist()) for i, row in enumerate(x)], "i int, features array<double>")
+    got = np.array([r["s"] for r in df.orderBy("i").select(mo.score_expr(head).alias("s")).collect()])
+    assert np.allclose(got, head.probabilities(x), atol=1e-12)
+
+
+def test_gradients_match_finite_differences():
+    rng = np.random.default_rng(8)
+    head = mo.Head.init(np.zeros(3), np.ones(3), hidden=(4,), dropout=0.0, seed=5)
+    head.weights[-1] = rng.normal(size=(4, 1))
+    x = rng.normal(size=(6, 3))
+    y = (rng.uniform(size=6) < 0.5).astype(float)
+    params = [p.copy() for pair in zip(head.weights, head.biases) for p in pair]
+
+    def loss(ps):
+        h = mo.Head(head.mean, head.scale, ps[0::2], ps[1::2])
+        p = h.probabilities(x)
+        return -np.mean(y * np.log(p) + (1 - y) * np.log(1 - p))
+
+    grads = mo._gradients(head, params, x, y, None)
+    for i, g in enumerate(grads):
+        num = np.zeros_like(params[i])
+        for idx in np.ndindex(params[i].shape):
+            up = [q.copy() for q in params]
+            dn = [q.copy() for q in params]
+            up[i][idx] += 1e-6
+            dn[i][idx] -= 1e-6
+            num[idx] = (loss(up) - loss(dn)) / 2e-6
+        assert np.allclose(g, num, atol=1e-6)
