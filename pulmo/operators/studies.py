@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pulmo.functions import ages, labels
@@ -13,14 +13,16 @@ KEY = "image_index"
 def with_copy_counts(entries: DataFrame, key: str = KEY) -> DataFrame:
     """Distinct rows with ``_copies`` (raw rows equal to it) and ``_versions``.
 
-    ``_versions`` is the number of distinct rows sharing the key.  The rows are
-    hash-partitioned on the key once; the grouping on all columns and the
-    per-key window both reuse that partitioning, so the step is one shuffle.
-    Keys are near unique, so no key concentrates rows in one task.
+    ``_versions`` is the number of distinct rows sharing the key.  Exact copies
+    are combined map-side first (partial aggregation on all columns), so even a
+    row repeated across a third of the table leaves each task as one row.  The
+    per-key count is itself partially aggregated and joined back on the key;
+    a key with very many distinct rows is then split by the adaptive skew join
+    rather than held by one task.
     """
-    grouped = entries.repartition(key).groupBy(*entries.columns).agg(
-        F.count(F.lit(1)).alias("_copies"))
-    return grouped.withColumn("_versions", F.count(F.lit(1)).over(Window.partitionBy(key)))
+    distinct = entries.groupBy(*entries.columns).agg(F.count(F.lit(1)).alias("_copies"))
+    versions = distinct.groupBy(key).agg(F.count(F.lit(1)).alias("_versions"))
+    return distinct.join(versions, key).select(*entries.columns, "_copies", "_versions")
 
 
 def resolve_studies(entries: DataFrame, key: str = KEY) -> DataFrame:
