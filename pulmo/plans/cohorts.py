@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pulmo.operators import cohorts as co
 from pulmo.plans.common import SQL_STUDIES, sql_tokens, studies

@@ -4,7 +4,6 @@ import datetime
 import tempfile
 
 import numpy as np
-import pytest
 from pyspark.sql import functions as F
 
 from pulmo.operators import augment as aug
