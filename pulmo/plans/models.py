@@ -49,11 +49,13 @@ def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def run_train_classifier(studies_df: DataFrame, files: DataFrame, out_dir: str, seed=SEED,
-                         normalization: str = "rescale"):
-    """Whole training job; writes features/, model/, history/ and val_scores/.
+                         normalization: str = "rescale", augment: bool = False, epochs: int = 10):
+    """Whole training job; writes sets/, features/, model/, history/ and val_scores/.
 
     ``normalization`` is the input scaling ('rescale' divides by 255,
-    'standardize' z-scores each image) and is stored with the model.
+    'standardize' z-scores each image) and is stored with the model.  With
+    ``augment``, epoch e trains on that epoch's random affine copies of the
+    training images; validation images are never augmented.
     Returns (backbone, head, validation scores read back).
     """
     spark = studies_df.sparkSession
@@ -62,12 +64,19 @@ def run_train_classifier(studies_df: DataFrame, files: DataFrame, out_dir: str,
     sets = spark.read.parquet(f"{out_dir}/sets")
     needed = linking.files_for_paths(files, sets)
     backbone = mo.default_backbone()
-    per_path = mo.backbone_features(_images(needed).select("path", "height", "width", "pixels"), backbone,
-                                    "path", normalization)
-    feats = sets.join(per_path, "path").select("image_index", "split", F.col("target").alias("label"), "features")
+    decoded = _images(needed).select("path", "height", "width", "pixels")
+    labelled = sets.join(decoded, "path").select("image_index", "path", "split", F.col("target").alias("label"),
+                                                 "height", "width", "pixels")
+    if augment:
+        train = aug.augment(labelled.where(F.col("split") == "train"), seed, epochs, keep=("path", "split", "label"))
+        train = train.select("image_index", "path", "split", "label", "epoch", "height", "width",
+                             F.col("augmented").alias("pixels"))
+        val = labelled.where(F.col("split") == "val").withColumn("epoch", F.lit(None).cast("int"))
+        labelled = train.unionByName(val.select(*train.columns))
+    feats = mo.backbone_features(labelled, backbone, "path", normalization).drop("height", "width")
     feats.write.mode("errorifexists").parquet(f"{out_dir}/features")
     feats = spark.read.parquet(f"{out_dir}/features")
-    head = mo.train_head(feats, backbone.features, seed)
+    head = mo.train_head(feats, backbone.features, seed, epochs=epochs, epoch_col="epoch" if augment else None)
     mo.save_model(spark, backbone, head, f"{out_dir}/model", normalization)
     spark.createDataFrame(head.history, "epoch int, loss double, val_loss double, binary_accuracy double, "
                                         "val_binary_accuracy double, improved boolean").write.mode(

@@ -148,3 +148,19 @@ def test_gradients_match_finite_differences():
             dn[i][idx] -= 1e-6
             num[idx] = (loss(up) - loss(dn)) / 2e-6
         assert np.allclose(g, num, atol=1e-6)
+
+
+def test_head_training_with_rows_per_epoch(spark):
+    rng = np.random.default_rng(13)
+    rows = []
+    for i in range(200):
+        y = i % 2
+        if i % 4 == 0:
+            rows.append((f"k{i}", "val", None, y, (rng.normal(size=3) + 2.0 * y).tolist()))
+        else:
+            for e in (1, 2, 3):
+                rows.append((f"k{i}", "train", e, y, (rng.normal(size=3) + 2.0 * y).tolist()))
+    df = spark.createDataFrame(rows, "image_index string, split string, epoch int, label int, features array<double>")
+    head = mo.train_head(df, 3, seed=2, epochs=3, epoch_col="epoch")
+    assert [h["epoch"] for h in head.history] == [1, 2, 3]
+    assert head.history[-1]["val_loss"] < head.history[0]["val_loss"] or head.history[0]["improved"]
