@@ -24,12 +24,14 @@ def _c(col) -> Column:
 
 
 def label_tokens(col="finding_labels") -> Column:
-    """Tokens of a label text: split on '|', trimmed, empty tokens dropped.
+    """Tokens of a label text: split on '|', trimmed of spaces, empty tokens dropped.
 
-    Order and repeats are kept; null text gives a null array.
+    Order and repeats are kept; null text gives a null array.  Spaces around
+    every pipe and at both ends are removed before splitting, which trims each
+    token without a per-element lambda, so the expression is code-generated.
     """
-    parts = F.split(_c(col), r"\|", -1)
-    return F.filter(F.transform(parts, lambda x: F.trim(x)), lambda x: x != "")
+    tight = F.trim(F.regexp_replace(_c(col), r" *\| *", "|"))
+    return F.array_remove(F.split(tight, r"\|", -1), "")
 
 
 def label_set(col="finding_labels") -> Column:

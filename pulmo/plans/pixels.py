@@ -50,13 +50,12 @@ def image_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rescale_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pixel divided by 255."""
-    return _pixels(spark, data_dir).select("path", "height", "width",
-                                           imaging.rescale(F.col("pixels")).alias("values"))
+    return imaging.rescale_images(_pixels(spark, data_dir))
 
 
 def standardize_pixels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each image z-scored by its own mean and population deviation."""
-    return imaging.standardize(_pixels(spark, data_dir)).select("path", "height", "width", "values")
+    return imaging.standardize_images(_pixels(spark, data_dir))
 
 
 def resize_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +65,8 @@ def resize_images(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def convert_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Grey images as three identical channels, channels last."""
-    d = _pixels(spark, data_dir)
-    return d.select("path", "height", "width", F.lit(3).alias("channels"),
-                    imaging.repeat_channels(F.col("pixels")).alias("pixels"))
+    out = imaging.channel_images(_pixels(spark, data_dir))
+    return out.select("path", "height", "width", F.lit(3).alias("channels"), "pixels")
 
 
 # ---------------------------------------------------------------- cohorts

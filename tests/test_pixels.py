@@ -158,3 +158,21 @@ def test_resize_methods(spark):
     assert bil[0, 1] == 25 and bil[0, 2] == 75
     const = np.full((3, 5), 9, dtype=np.uint8)
     assert np.all(imaging.resize_bilinear_np(const, 7) == 9)
+
+
+def test_table_preparation_equals_expressions(spark):
+    rng = np.random.default_rng(21)
+    imgs = {f"/x/images_001/i/{k}.png": rng.integers(0, 256, size=(6 + k, 5), dtype=np.uint8) for k in range(4)}
+    imgs["/x/images_001/i/c.png"] = np.full((3, 3), 17, dtype=np.uint8)
+    files = _files_df(spark, [(p, png.encode_png(i)) for p, i in imgs.items()])
+    d = png.images(png.decode_png_files(files))
+    expr = {r["path"]: r for r in imaging.standardize(d).select(
+        "path", "values", imaging.rescale(F.col("pixels")).alias("scaled"),
+        imaging.repeat_channels(F.col("pixels")).alias("rgb")).collect()}
+    z = {r["path"]: r["values"] for r in imaging.standardize_images(d).collect()}
+    sc = {r["path"]: r["values"] for r in imaging.rescale_images(d).collect()}
+    ch = {r["path"]: r["pixels"] for r in imaging.channel_images(d).collect()}
+    for p in imgs:
+        assert np.allclose(z[p], expr[p]["values"], atol=1e-12)
+        assert np.allclose(sc[p], expr[p]["scaled"], atol=1e-15)
+        assert ch[p] == expr[p]["rgb"]
