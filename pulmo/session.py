@@ -20,6 +20,8 @@ def local_session(cores: int = 8, shuffle_partitions: int | None = None,
                .config("spark.sql.adaptive.skewJoin.enabled", "true")
                .config("spark.sql.session.timeZone", "UTC")
                .config("spark.sql.execution.arrow.pyspark.enabled", "true")
+               .config("spark.sql.execution.arrow.maxBytesPerBatch", str(64 * 1024 * 1024))
+               .config("spark.sql.execution.arrow.maxRecordsPerBatch", "1024")
                .config("spark.driver.memory", "16g"))
     spark = builder.getOrCreate()
     spark.sparkContext.setLogLevel("ERROR")
