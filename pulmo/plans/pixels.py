@@ -15,7 +15,7 @@ from pulmo.operators import cohorts as co
 from pulmo.operators import imaging, linking, pixels as px
 from pulmo.plans.common import studies
 from pulmo.plans.files import png_files
-from pulmo.session import job_dir
+from pulmo.session import cut_lineage, job_dir
 from pulmo.sources import png
 
 
@@ -120,10 +120,11 @@ def _candidates(cohort_modes: DataFrame):
 def _classified(spark, data_dir):
     s = studies(spark, data_dir)
     files = png_files(spark, data_dir)
-    imgs = study_images(s, files).where(F.col("counts").isNotNull())
+    # Decoded once: the candidate modes and the classification are two jobs over these counts.
+    imgs = cut_lineage(study_images(s, files).where(F.col("counts").isNotNull()))
     members = co.select_cohorts(s).join(imgs, "image_index")
     candidates = _candidates(_cohort_modes(members))
-    modes = px.image_mode(imgs.withColumn("path", F.col("path"))).where(F.col("mode").isNotNull())
+    modes = px.image_mode(imgs).where(F.col("mode").isNotNull())
     return px.nearest_mode(modes, candidates), candidates, s
 
 

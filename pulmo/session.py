@@ -66,10 +66,14 @@ def ensure_local_dir(path: str) -> str:
 
 
 def cut_lineage(df):
-    """Eagerly checkpoints ``df`` into the shared checkpoint folder.
+    """Writes ``df`` once as a Parquet table in a new folder under the shared
+    checkpoint folder and returns the table read back.
 
-    Used where a table is read several times downstream: it is computed once,
-    survives the loss of executors, and later stages start from the files.
+    Used where a table is read by several later jobs: it is computed once, the
+    files survive the loss of executors, and later stages start from them.
+    (A reliable ``checkpoint()`` would compute the input twice unless cached.)
     """
-    checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_root(spark)}/pulmo/lineage/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.parquet(path)
