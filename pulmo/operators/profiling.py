@@ -56,13 +56,30 @@ def numeric_histogram(df: DataFrame, value_col: str, bins: int = 10,
     return out.drop("_all") if whole else out
 
 
+def ordered_position(df: DataFrame, col: str, out: str = "position", partitions: int | None = None) -> DataFrame:
+    """1-based position of each row in ascending ``col`` order (values distinct),
+    without gathering the table into one task.
+
+    Rows are range-partitioned on ``col``; each partition's size is counted, the
+    sizes (one row per partition) are accumulated and broadcast back, and a row's
+    position is its partition's offset plus its row number inside the partition.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, col).withColumn("_pid", F.spark_partition_id())
+    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(
+        Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))
+    inner = Window.partitionBy("_pid").orderBy(col)
+    return (ranged.join(F.broadcast(offsets), "_pid")
+            .withColumn(out, (F.col("_off") + F.row_number().over(inner)).cast("int"))
+            .drop("_pid", "_off"))
+
+
 def label_vocabulary(studies: DataFrame, labels_col: str = "finding_labels") -> DataFrame:
     """Distinct tokens with their 1-based code-point position and study count."""
     counts = (studies.select(F.explode(F.array_distinct(labels.label_tokens(labels_col))).alias("label"))
               .groupBy("label").agg(F.count(F.lit(1)).alias("studies")))
-    # The vocabulary is small (one row per distinct label), so one ordered window is cheap.
-    return counts.select("label", F.row_number().over(Window.orderBy("label")).alias("position"),
-                         "studies")
+    return ordered_position(counts, "label").select("label", "position", "studies")
 
 
 def label_totals(studies: DataFrame, vocabulary=None, labels_col: str = "finding_labels") -> DataFrame:

@@ -142,3 +142,11 @@ def test_prune_columns(spark):
                                "image_index string, width int, height int, spacing_x double, spacing_y double, "
                                "unnamed_11 string, target int")
     assert st.prune_columns(df, ["target"]).columns == ["image_index"]
+
+
+def test_ordered_position_is_global(spark):
+    import random
+    words = [f"w{random.Random(3).random():.6f}{i}" for i in range(500)]
+    df = spark.createDataFrame([(w,) for w in words], "label string").repartition(7)
+    got = {r.label: r.position for r in profiling.ordered_position(df, "label", partitions=5).collect()}
+    assert got == {w: i + 1 for i, w in enumerate(sorted(words))}
