@@ -58,3 +58,28 @@ def test_gate_outcomes(spark):
     assert parsed["a.dcm"]["pixels"] == list(range(12))
     assert parsed["a.dcm"]["study_date"] == datetime.date(2026, 1, 5)
     assert parsed["i.dcm"]["error"] == "not_dicom" and parsed["i.dcm"]["modality"] is None
+
+
+def test_arrival_delays_match_python(spark, sf_small):
+    import os
+    import pyarrow.parquet as pq
+    from pulmo.plans import dicom as dicom_plans
+    rows = pq.read_table(os.path.join(sf_small, "dicom_files.parquet")).to_pylist()
+    want = {}
+    for r in rows:
+        st = r["path"].split("/")[2]
+        try:
+            rec = dicom.parse_dicom(r["content"], with_pixels=False)
+            sd = rec["study_date"]
+            study = datetime.date(int(sd[:4]), int(sd[4:6]), int(sd[6:8]))
+            d = (r["modification_time"].date() - study).days
+        except dicom.DicomError:
+            d = None
+        f, rd, late, ds = want.get(st, (0, 0, 0, []))
+        want[st] = (f + 1, rd + (d is not None), late + (d is not None and d > 7), ds + ([d] if d is not None else []))
+    got = {r.station: r for r in dicom_plans.dicom_arrival_delays(spark, sf_small).collect()}
+    assert set(got) == set(want)
+    for st, (f, rd, late, ds) in want.items():
+        g = got[st]
+        assert (g.files, g.readable, g.late_files, g.max_delay_days) == (f, rd, late, max(ds) if ds else None)
+        assert g.mean_delay_days == (sum(ds) / len(ds) if ds else None)
