@@ -27,12 +27,20 @@ REVIEW_COLUMNS = ["run_id", "epochs", "restarted", "best_epoch", "best_val_loss"
 
 
 _STORED = T.StructType(EPOCH_LOG.fields + [T.StructField("batch", T.LongType()),
-                                           T.StructField("attempt", T.StringType())])
+                                           T.StructField("attempt", T.StringType()),
+                                           T.StructField("bucket", T.IntegerType())])
+# Stored rows are partitioned by a hash bucket of run_id, so a micro-batch reads
+# only the buckets of the runs it touched.
+RUN_BUCKETS = 64
+
+
+def _bucket(col="run_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(RUN_BUCKETS)).cast("int")
 
 
 def one_attempt(df: DataFrame) -> DataFrame:
-    """Rows of one committed attempt per batch (the smallest attempt id)."""
-    first = df.groupBy("batch").agg(F.min("attempt").alias("attempt"))
+    """Rows of one committed attempt per batch (the smallest attempt id; one row per batch is broadcast)."""
+    first = df.select("batch", "attempt").distinct().groupBy("batch").agg(F.min("attempt").alias("attempt"))
     return df.join(F.broadcast(first), ["batch", "attempt"])
 
 
@@ -40,9 +48,12 @@ def _process(out_dir: str):
     def handle(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         attempt = uuid.uuid4().hex
-        batch.write.mode("errorifexists").parquet(f"{out_dir}/raw/batch={batch_id}/attempt={attempt}")
-        stored = one_attempt(spark.read.schema(_STORED).parquet(f"{out_dir}/raw"))
-        stored = stored.where(F.col("batch") <= batch_id).drop("batch", "attempt")
+        batch.withColumn("bucket", _bucket()).write.mode("errorifexists").partitionBy("bucket").parquet(
+            f"{out_dir}/raw/batch={batch_id}/attempt={attempt}")
+        # At most RUN_BUCKETS small integers: the buckets this batch touched.
+        buckets = [r[0] for r in batch.select(_bucket().alias("b")).distinct().collect()]
+        stored = spark.read.schema(_STORED).parquet(f"{out_dir}/raw").where(F.col("bucket").isin(buckets))
+        stored = one_attempt(stored.where(F.col("batch") <= batch_id)).drop("batch", "attempt", "bucket")
         touched = batch.select("run_id").distinct()
         runs = stored.join(touched, "run_id", "left_semi")
         hi.review(runs).select(*REVIEW_COLUMNS).write.mode("errorifexists").parquet(
