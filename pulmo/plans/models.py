@@ -73,7 +73,7 @@ def run_train_classifier(studies_df: DataFrame, files: DataFrame, out_dir: str,
                              F.col("augmented").alias("pixels"))
         val = labelled.where(F.col("split") == "val").withColumn("epoch", F.lit(None).cast("int"))
         labelled = train.unionByName(val.select(*train.columns))
-    feats = mo.backbone_features(labelled, backbone, "path", normalization).drop("height", "width")
+    feats = mo.backbone_features(labelled, backbone, normalization).drop("height", "width")
     feats.write.mode("errorifexists").parquet(f"{out_dir}/features")
     feats = spark.read.parquet(f"{out_dir}/features")
     head = mo.train_head(feats, backbone.features, seed, epochs=epochs, epoch_col="epoch" if augment else None)
@@ -108,7 +108,7 @@ def train_pneumonia_classifier(spark: SparkSession, data_dir: str, seed=SEED) ->
 def score_with(images: DataFrame, backbone, head, normalization: str = "rescale", key: str = "path") -> DataFrame:
     """One probability per image row: backbone features in tasks, head as an expression."""
     rows = images.select(key, "height", "width", "pixels")
-    return mo.backbone_features(rows, backbone, key, normalization).select(key, mo.score_expr(head).alias("score"))
+    return mo.backbone_features(rows, backbone, normalization).select(key, mo.score_expr(head).alias("score"))
 
 
 def score_images(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +131,7 @@ def export_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
         all(np.array_equal(a, b) for a, b in zip(backbone.biases, backbone2.biases))
     if not same_backbone:
         raise ValueError("reloaded backbone differs from the saved one")
-    feats = mo.backbone_features(imgs, backbone2, "path", normalization)
+    feats = mo.backbone_features(imgs, backbone2, normalization)
     return feats.select("path", mo.score_expr(head).alias("score_before"), mo.score_expr(head2).alias("score_after"))
 
 
@@ -145,7 +145,7 @@ def run_screen_dicoms(files: DataFrame, backbone, head, threshold: float = SCREE
     gated = parsed.select("path", "accepted", "reject_reason", F.col("rows").alias("height"),
                           F.col("columns").alias("width"),
                           F.when(F.col("accepted"), F.col("pixels")).alias("pixels"))
-    scored = mo.backbone_features(gated, backbone, "path", "standardize").select(
+    scored = mo.backbone_features(gated, backbone, "standardize").select(
         "path", "accepted", "reject_reason", mo.score_expr(head).alias("score"))
     usable = F.col("accepted") & F.col("score").isNotNull() & ~F.isnan("score")
     return scored.select(
