@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 PATIENCE = 7
@@ -18,23 +18,46 @@ def resolve_epochs(log: DataFrame) -> DataFrame:
     return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
 
 
+# Epochs per bucket of the two-level running aggregates below.
+EPOCH_BUCKET = 64
+
+
+def running(df: DataFrame, value: Column, how: str, include_current: bool, run: str = "run_id",
+            order: str = "epoch", bucket: int = EPOCH_BUCKET) -> DataFrame:
+    """Adds ``_running``: the min or max of ``value`` over earlier (and optionally the
+    current) rows of each run in ``order``, nulls ignored.
+
+    Rows are cut into buckets of ``bucket`` consecutive epochs.  Bucket results are
+    accumulated on the small (run, bucket) table and joined back; the only window
+    runs inside a bucket, so a run with very many rows spreads over many tasks.
+    """
+    agg = F.min if how == "min" else F.max
+    pick = F.least if how == "min" else F.greatest
+    d = df.withColumn("_v", value).withColumn("_eb", F.floor(F.col(order) / bucket).cast("bigint"))
+    per = d.groupBy(run, "_eb").agg(agg("_v").alias("_bv"))
+    before = per.select(run, "_eb", agg("_bv").over(
+        Window.partitionBy(run).orderBy("_eb").rowsBetween(Window.unboundedPreceding, -1)).alias("_prev"))
+    end = Window.currentRow if include_current else -1
+    inside = agg("_v").over(Window.partitionBy(run, "_eb").orderBy(order).rowsBetween(Window.unboundedPreceding, end))
+    return (d.join(before, [run, "_eb"]).withColumn("_running", pick(F.col("_prev"), inside))
+            .drop("_v", "_eb", "_prev"))
+
+
 def mark_improvements(epochs: DataFrame) -> DataFrame:
     """best_before, improved (strictly below every earlier val_loss) and is_best per epoch."""
-    w = Window.partitionBy("run_id").orderBy("epoch")
-    best_before = F.min("val_loss").over(w.rowsBetween(Window.unboundedPreceding, -1))
-    e = epochs.withColumn("best_before", best_before)
+    e = running(epochs, F.col("val_loss"), "min", include_current=False).withColumnRenamed("_running", "best_before")
     improved = F.col("val_loss").isNotNull() & (F.col("best_before").isNull() | (F.col("val_loss") < F.col("best_before")))
     e = e.withColumn("improved", improved)
-    last_imp = F.max(F.when(F.col("improved"), F.col("epoch"))).over(Window.partitionBy("run_id"))
-    return e.withColumn("is_best", F.coalesce(F.col("epoch") == last_imp, F.lit(False)))
+    last = e.groupBy("run_id").agg(F.max(F.when(F.col("improved"), F.col("epoch"))).alias("_last"))
+    return (e.join(last, "run_id").withColumn("is_best", F.coalesce(F.col("epoch") == F.col("_last"), F.lit(False)))
+            .drop("_last"))
 
 
 def stopping(marked: DataFrame, patience: int = PATIENCE) -> DataFrame:
     """Per run: best_epoch, last_epoch and the first epoch ``patience`` after the
     latest improvement at or before it (null when training never stalls that long)."""
-    w = Window.partitionBy("run_id").orderBy("epoch").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    since = F.col("epoch") - F.coalesce(F.max(F.when(F.col("improved"), F.col("epoch"))).over(w), F.lit(0))
-    m = marked.withColumn("_since", since)
+    m = running(marked, F.when(F.col("improved"), F.col("epoch")), "max", include_current=True)
+    m = m.withColumn("_since", F.col("epoch") - F.coalesce(F.col("_running"), F.lit(0)))
     return m.groupBy("run_id").agg(
         F.max(F.when(F.col("improved"), F.col("epoch"))).alias("best_epoch"),
         F.max("epoch").alias("last_epoch"),

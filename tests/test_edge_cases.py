@@ -150,3 +150,37 @@ def test_ordered_position_is_global(spark):
     df = spark.createDataFrame([(w,) for w in words], "label string").repartition(7)
     got = {r.label: r.position for r in profiling.ordered_position(df, "label", partitions=5).collect()}
     assert got == {w: i + 1 for i, w in enumerate(sorted(words))}
+
+
+def test_long_runs_across_epoch_buckets(spark):
+    import random
+    rnd = random.Random(9)
+    ts = datetime.datetime(2026, 1, 1)
+    rows, runs = [], {}
+    for run in (1, 2):
+        losses = {}
+        for e in range(1, 301):
+            if rnd.random() < 0.05:
+                continue
+            v = None if rnd.random() < 0.05 else round(1.0 - e / 400 + rnd.random() * 0.3, 3)
+            losses[e] = v
+            rows.append((run, e, 0.5, v, 0.5, 0.5, ts))
+        runs[run] = losses
+    log = spark.createDataFrame(rows, "run_id long, epoch int, loss double, val_loss double, "
+                                      "binary_accuracy double, val_binary_accuracy double, logged_at timestamp_ntz")
+    marked = hi.mark_improvements(hi.resolve_epochs(log))
+    got = {(r.run_id, r.epoch): (r.best_before, r.improved) for r in marked.collect()}
+    stops = {r.run_id: (r.best_epoch, r.stop_epoch) for r in hi.stopping(marked, 7).collect()}
+    for run, losses in runs.items():
+        best, last_imp, stop, best_epoch = None, 0, None, None
+        for e in sorted(losses):
+            v = losses[e]
+            improved = v is not None and (best is None or v < best)
+            assert got[(run, e)] == (best, improved)
+            if improved:
+                last_imp, best_epoch = e, e
+            if v is not None:
+                best = v if best is None else min(best, v)
+            if stop is None and e - last_imp == 7:
+                stop = e
+        assert stops[run] == (best_epoch, stop)
