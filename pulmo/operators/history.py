@@ -11,11 +11,24 @@ PATIENCE = 7
 def resolve_epochs(log: DataFrame) -> DataFrame:
     """One row per (run_id, epoch): the latest logged row; a restart's values replace
     earlier ones.  Rows logged at the same time keep the smallest val_loss (nulls
-    last), then the smallest other values, so the choice is deterministic."""
-    w = Window.partitionBy("run_id", "epoch").orderBy(
-        F.desc("logged_at"), F.asc_nulls_last("val_loss"), F.asc_nulls_last("loss"),
-        F.asc_nulls_last("binary_accuracy"), F.asc_nulls_last("val_binary_accuracy"))
-    return log.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
+    last), then the smallest loss and accuracies (nulls last), so the choice is
+    deterministic.
+
+    The choice is a ``max`` over an ordering struct that carries the row, so it
+    aggregates partially in every task: repeated copies of a row never gather
+    in one task.
+    """
+    def smallest_first(c):
+        return [F.col(c).isNotNull().alias(f"_has_{c}"), (-F.col(c)).alias(f"_neg_{c}")]
+
+    key = [F.col("logged_at").alias("_at")]
+    for c in ("val_loss", "loss", "binary_accuracy", "val_binary_accuracy"):
+        key += smallest_first(c)
+    payload = [F.col(c) for c in ("loss", "val_loss", "binary_accuracy", "val_binary_accuracy", "logged_at")]
+    best = F.max(F.struct(*key, *payload)).alias("_best")
+    return log.groupBy("run_id", "epoch").agg(best).select(
+        "run_id", "epoch", *[F.col(f"_best.{c}").alias(c) for c in
+                             ("loss", "val_loss", "binary_accuracy", "val_binary_accuracy", "logged_at")])
 
 
 # Epochs per bucket of the two-level running aggregates below.
