@@ -92,15 +92,19 @@ def trained_model(spark: SparkSession, data_dir: str, seed=SEED, normalization:
     if key not in _TRAINED:
         out = job_dir(spark, f"train_pneumonia_classifier_{normalization}")
         backbone, head, _ = run_train_classifier(studies(spark, data_dir), png_files(spark, data_dir), out, seed,
-                                                 normalization)
+                                                 normalization, augment=True)
         _TRAINED[key] = (backbone, head, f"{out}/model", out)
     return _TRAINED[key][:3]
 
 
 def train_pneumonia_classifier(spark: SparkSession, data_dir: str, seed=SEED) -> DataFrame:
-    """Validation studies with their label and the trained classifier's score."""
+    """Validation studies with their label and the trained classifier's score.
+
+    Training uses a fresh random affine copy of every training image in each epoch.
+    """
     out = job_dir(spark, "train_pneumonia_classifier")
-    backbone, head, scores = run_train_classifier(studies(spark, data_dir), png_files(spark, data_dir), out, seed)
+    backbone, head, scores = run_train_classifier(studies(spark, data_dir), png_files(spark, data_dir), out, seed,
+                                                  augment=True)
     _TRAINED[(data_dir, str(seed), "rescale")] = (backbone, head, f"{out}/model", out)
     return scores
 
