@@ -164,3 +164,9 @@ def test_head_training_with_rows_per_epoch(spark):
     head = mo.train_head(df, 3, seed=2, epochs=3, epoch_col="epoch")
     assert [h["epoch"] for h in head.history] == [1, 2, 3]
     assert head.history[-1]["val_loss"] < head.history[0]["val_loss"] or head.history[0]["improved"]
+
+
+def test_newton_fit_without_rows(spark):
+    df = spark.createDataFrame([], "mean double, std double, kept_share double, y int")
+    w, b, it = mo.fit_logistic_newton(df, ["mean", "std", "kept_share"], "y")
+    assert list(w) == [0.0, 0.0, 0.0] and b == 0.0 and it == 0
