@@ -57,3 +57,23 @@ def test_batches_cover_each_epoch_once(spark):
         assert sizes == [6, 32, 32]
     order = lambda e: [r["image_index"] for r in sorted((r for r in b if r["epoch"] == e), key=lambda r: r["batch_id"])]
     assert order(1) != order(2)
+
+
+def test_split_profile_totals(spark, sf_small):
+    from pulmo.plans.common import studies
+    from pulmo.plans.files import png_files
+    prof = sampling.split_profile(spark, sf_small).collect()
+    sets = sampling.training_sets(studies(spark, sf_small), png_files(spark, sf_small))
+    s = sets.join(studies(spark, sf_small).select("image_index", "patient_age", "patient_gender"), "image_index")
+    for split in ("train", "val"):
+        part = s.where(F.col("split") == split)
+        ages = [r.patient_age for r in part.where("patient_age <= 100").collect()]
+        hist = sorted((r.bin, r.lower, r.upper, r.n) for r in prof if r.split == split and r.measure == "age")
+        assert [h[0] for h in hist] == list(range(1, 11))
+        assert sum(h[3] for h in hist) == len(ages)
+        assert hist[0][1] == min(ages) and hist[-1][2] == max(ages)
+        genders = {r.value: r.n for r in prof if r.split == split and r.measure == "gender"}
+        want = {}
+        for r in part.where("patient_gender is not null").collect():
+            want[r.patient_gender] = want.get(r.patient_gender, 0) + 1
+        assert genders == want
