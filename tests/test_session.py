@@ -13,4 +13,4 @@ def test_cut_lineage_round_trip(spark):
     df = spark.range(10).selectExpr("id", "id * 2 AS twice")
     back = cut_lineage(df)
     assert sorted(map(tuple, back.collect())) == [(i, 2 * i) for i in range(10)]
-    assert "Scan parquet" in back._jdf.queryExecution().executedPlan().toString() or back.inputFiles()
+    assert back.inputFiles() and all(f.endswith(".parquet") for f in back.inputFiles())
