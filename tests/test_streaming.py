@@ -104,3 +104,14 @@ def test_png_ingest_rerun_adds_nothing(spark, odd_dir, scratch):
     assert first == again == png.images(png.decode_png_files(f)).count()
     q = file_plans.png_quarantine(out, spark)
     assert q.count() == q.select("path").distinct().count() > 0
+
+
+def test_registered_stream_functions_equal_batch(spark, odd_dir):
+    got = dicom_gate.stream_gate_dicoms(spark, odd_dir)
+    want = dicom_plans.gate_dicom(spark, odd_dir)
+    assert _rows(got, dicom_gate.GATE_COLUMNS) == _rows(want, dicom_gate.GATE_COLUMNS)
+    review = epoch_monitor.stream_epoch_monitor(spark, odd_dir)
+    assert _rows(review, epoch_monitor.REVIEW_COLUMNS) == _rows(hi.review(load(spark, odd_dir, "epoch_log")),
+                                                                epoch_monitor.REVIEW_COLUMNS)
+    imgs = png_ingest.stream_ingest_png(spark, odd_dir)
+    assert imgs.count() == png.images(png.decode_png_files(load(spark, odd_dir, "png_files"))).count()
