@@ -157,14 +157,26 @@ def run_screen_dicoms(files: DataFrame, backbone, head, threshold: float = SCREE
         F.when(usable, F.when(F.col("score") > threshold, "positive").otherwise("negative")).alias("decision"))
 
 
+def write_rejected_report(files: DataFrame, out_dir: str) -> DataFrame:
+    """Writes rejected/: every rejected file with its tags and reason (headers only)."""
+    gated = dicom_gate.gate(dicom.read_dicom_files(files, with_pixels=False))
+    report = gated.where(~F.col("accepted")).select(
+        "path", "error", "modality", "body_part", "patient_position", "view_position", "reject_reason")
+    report.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
+    return files.sparkSession.read.parquet(f"{out_dir}/rejected")
+
+
 def screen_dicom_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole inference job over the DICOM files.
+    """Whole inference job over the DICOM files; rejected files are also reported
+    with their tags in a written table.
 
     Screening z-scores each image, so it uses a classifier trained on z-scored
     images (the normalisation is part of the stored model).
     """
     backbone, head, _ = trained_model(spark, data_dir, normalization="standardize")
-    return run_screen_dicoms(dicom_files(spark, data_dir), backbone, head)
+    files = dicom_files(spark, data_dir)
+    write_rejected_report(files, job_dir(spark, "screen_dicom_files"))
+    return run_screen_dicoms(files, backbone, head)
 
 
 def intensity_features(studies_df: DataFrame, files: DataFrame) -> DataFrame:

@@ -83,3 +83,15 @@ def test_arrival_delays_match_python(spark, sf_small):
         g = got[st]
         assert (g.files, g.readable, g.late_files, g.max_delay_days) == (f, rd, late, max(ds) if ds else None)
         assert g.mean_delay_days == (sum(ds) / len(ds) if ds else None)
+
+
+def test_rejected_report_lists_tags(spark):
+    import tempfile
+    from pulmo.plans.models import write_rejected_report
+    files = _files(spark, [("/incoming/dx01/000/a.dcm", build()),
+                           ("/incoming/dx01/000/b.dcm", build(modality="CT")),
+                           ("/incoming/dx01/000/c.dcm", b"not dicom, made up for the test")])
+    rep = {r.path.rsplit("/", 1)[1]: r for r in write_rejected_report(files, tempfile.mkdtemp(prefix="run-")).collect()}
+    assert set(rep) == {"b.dcm", "c.dcm"}
+    assert (rep["b.dcm"].modality, rep["b.dcm"].reject_reason) == ("CT", "modality")
+    assert (rep["c.dcm"].error, rep["c.dcm"].reject_reason) == ("not_dicom", "unreadable")
