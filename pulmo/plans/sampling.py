@@ -141,12 +141,20 @@ ORDER BY {_h('rows', 'image_index')}, image_index LIMIT 1000
 """
 
 
-def assign_batches(spark: SparkSession, data_dir: str, seed=SEED, batch_size: int = 32,
-                   epochs: int = 10) -> DataFrame:
-    """Training studies with a file, shuffled per epoch into batches of ``batch_size``."""
+# Batch sizes of the two sets.
+BATCH_SIZES = {"train": 32, "val": 256}
+
+
+def assign_batches(spark: SparkSession, data_dir: str, seed=SEED, batch_size: int | None = None,
+                   epochs: int = 10, split: str = "train") -> DataFrame:
+    """Studies of one set with a file, shuffled per epoch into batches.
+
+    The batch size defaults to 32 for the training set and 256 for validation.
+    """
+    size = batch_size or BATCH_SIZES[split]
     sets = training_sets(studies(spark, data_dir), png_files(spark, data_dir), seed)
-    train = sets.where((F.col("split") == "train") & F.col("path").isNotNull()).select("image_index", "path")
-    return sa.assign_batches(train, seed, "image_index", epochs, batch_size).select(
+    rows = sets.where((F.col("split") == split) & F.col("path").isNotNull()).select("image_index", "path")
+    return sa.assign_batches(rows, seed, "image_index", epochs, size).select(
         "epoch", "image_index", "batch_id", "path")
 
 

@@ -77,3 +77,10 @@ def test_split_profile_totals(spark, sf_small):
         for r in part.where("patient_gender is not null").collect():
             want[r.patient_gender] = want.get(r.patient_gender, 0) + 1
         assert genders == want
+
+
+def test_validation_batches_of_256(spark, sf_small):
+    b = sampling.assign_batches(spark, sf_small, split="val", epochs=2)
+    sizes = [r.n for r in b.groupBy("epoch", "batch_id").agg(F.count("*").alias("n")).collect()]
+    val = sampling.build_training_sets(spark, sf_small).where("split = 'val' and path is not null").count()
+    assert sum(sizes) == 2 * val and max(sizes) <= 256
