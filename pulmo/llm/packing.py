@@ -3,16 +3,18 @@
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from pulmo.llm.tables import with_rank
+from pulmo.llm.tables import write_once
 
 # Words kept with their ids by each Python worker; a full table starts anew.
 KNOWN_WORDS = 400_000
@@ -76,11 +78,11 @@ def _batches(texts: pa.Array) -> Iterator[tuple[int, list[str]]]:
 
 def _splitter(tokenizer: str, end_id: int, longest: int, schema: pa.Schema) -> Callable:
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = WordTokenizer(tokenizer)
+        encoder, task, made = WordTokenizer(tokenizer), TaskContext.get().partitionId(), Counter()
         end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             for first, texts in _batches(batch.column("_text")):
-                rows, starts, lengths, totals, ids = [], [], [], [], []
+                rows, starts, lengths, totals, ids, places = [], [], [], [], [], []
                 for i, found in enumerate(encoder.ids(texts)):
                     found += end
                     at, total = 0, len(found) // 4
@@ -90,11 +92,15 @@ def _splitter(tokenizer: str, end_id: int, longest: int, schema: pa.Schema) -> C
                         lengths.append(length)
                         totals.append(total)
                         ids.append(found[4 * at:4 * (at + length)])
+                        places.append(made[length])
+                        made[length] += 1
                         at += length
                 keys = batch.drop_columns(["_text"]).take(pa.array(rows, pa.int64()))
                 yield pa.RecordBatch.from_arrays([*keys.columns, pa.array(starts, pa.int64()),
                                                   pa.array(lengths, pa.int64()), pa.array(totals, pa.int64()),
-                                                  pa.array(ids, pa.binary())], schema=schema)
+                                                  pa.array(ids, pa.binary()),
+                                                  pa.array([task] * len(rows), pa.int32()),
+                                                  pa.array(places, pa.int64())], schema=schema)
     return split
 
 
@@ -106,20 +112,32 @@ def split_documents(docs: DataFrame, tokenizer: str, text: str = "text", keys: t
     whole document, with the closing ``end_id``) and ``ids`` (little-endian
     unsigned 32-bit).  A null text counts as empty and gives one piece that
     holds ``end_id``.  ``tokenizer`` is a file that every executor can open.
+    ``task`` and ``place`` tell apart the pieces of one length: the task that
+    made a piece, and how many of that length it had made before.
     """
     added = [T.StructField(n, T.LongType()) for n in ("start", "length", "doc_tokens")]
-    schema = T.StructType([*docs.select(*keys).schema.fields, *added, T.StructField("ids", T.BinaryType())])
+    schema = T.StructType([*docs.select(*keys).schema.fields, *added, T.StructField("ids", T.BinaryType()),
+                           T.StructField("task", T.IntegerType()), T.StructField("place", T.LongType())])
     source = docs.select(*keys, F.col(text).alias("_text"))
     return source.mapInArrow(_splitter(tokenizer, end_id, longest, to_arrow_schema(schema)), schema)
 
 
-def number_sequences(pieces: DataFrame, keys: tuple[str, ...] = ("doc_id",)) -> DataFrame:
+def number_sequences(pieces: DataFrame) -> DataFrame:
     """Gives every piece a sequence of its own, numbered so that equal lengths are neighbours.
 
     A sequence never crosses documents and, being a power of two long, needs no
     padding in a batch of its length.  ``sequence_id`` is gapless from 0, from
     the longest pieces to the shortest; ``offset`` is the piece's place in its
-    sequence, always 0.
+    sequence, always 0.  The pieces are written once and not shuffled: only the
+    number of pieces of each length and task is summed up.
     """
-    order = [F.col("length").desc(), *keys, "start"]
-    return with_rank(pieces, order, "sequence_id").withColumn("offset", F.lit(0).cast("long"))
+    pieces = write_once(pieces)
+    counts = pieces.groupBy("length", "task").count()
+    longer = counts.groupBy("length").agg(F.sum("count").alias("all")).withColumn(
+        "longer", F.sum("all").over(Window.orderBy(F.col("length").desc())) - F.col("all"))
+    before = F.sum("count").over(Window.partitionBy("length").orderBy("task")) - F.col("count")
+    starts = counts.withColumn("before", before).join(F.broadcast(longer), "length").select(
+        "length", "task", (F.col("longer") + F.col("before")).alias("first"))
+    return (pieces.join(starts, ["length", "task"])
+            .withColumn("sequence_id", F.col("first") + F.col("place"))
+            .withColumn("offset", F.lit(0).cast("long")).drop("first", "task", "place"))

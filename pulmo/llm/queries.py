@@ -120,5 +120,5 @@ def judge_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents in token sequences of power-of-two lengths up to 2048."""
     pieces = split_documents(_table(spark, data_dir, "documents"), tokenizer_path())
-    digests = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return number_sequences(digests)
+    digests = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
+    return number_sequences(digests).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")

@@ -109,7 +109,7 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label",
     place[features] = np.arange(len(features))
 
     @F.udf(VectorUDT())
-    def scaled(value: str) -> SparseVector:
+    def scaled(value):
         hits = ngrams(value)
         hits = np.unique(hits[ratio[hits] != 0])
         order = np.argsort(place[hits])
