@@ -116,17 +116,18 @@ def set_key(features: np.ndarray) -> int:
 
 
 def _signed(id_type: T.DataType) -> T.StructType:
+    """Rows of two kinds: a signature and its set, or a document, with the set that it holds."""
+    document = T.StructType([T.StructField("id", id_type), T.StructField("size", T.LongType())])
     return T.StructType([T.StructField("signature", T.LongType()), T.StructField("node", T.LongType()),
-                         T.StructField("near", T.LongType()), T.StructField("doc", T.BooleanType()),
-                         T.StructField("id", id_type), T.StructField("size", T.LongType())])
+                         T.StructField("document", document)])
 
 
 def _sign(words: int, percent: int, arrow: pa.Schema):
     """A row for each document and each distinct signature of a stretch of documents.
 
-    Of equal signatures met in one stretch only the first set is passed on; the
-    others are linked to it here, so a large group of copies or near copies
-    sends a few rows to the shuffle.
+    Of equal signatures met in one stretch only the first set is passed on.  Each
+    other set is tied to it by one signature that only the two share, so a large
+    group of copies or near copies sends a few rows to the shuffle.
     """
     def combined(signatures: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
         signature, node = np.concatenate(signatures), np.concatenate(nodes)
@@ -135,14 +136,12 @@ def _sign(words: int, percent: int, arrow: pa.Schema):
         new = np.ones(len(signature), bool)
         new[1:] = signature[1:] != signature[:-1]
         first = node[np.maximum.accumulate(np.where(new, np.arange(len(node)), 0))]
-        links = np.unique(np.stack([node, first], axis=1)[node != first], axis=0)
-        n, m = int(new.sum()), len(links)
-        none = pa.nulls(n + m, arrow.field("id").type)
-        return pa.RecordBatch.from_arrays([
-            pa.array(np.concatenate([signature[new].view(np.int64), mix(links[:, 0].view(U64)).view(np.int64)])),
-            pa.array(np.concatenate([node[new], links[:, 0]])),
-            pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(links[:, 1])]),
-            pa.array(np.zeros(n + m, bool)), none, pa.nulls(n + m, pa.int64())], schema=arrow)
+        ties = np.unique(np.stack([node, first], axis=1)[node != first], axis=0)
+        tie = mix(mix(ties[:, 0].view(U64)) + ties[:, 1].view(U64))
+        signature = np.concatenate([signature[new], tie, tie]).view(np.int64)
+        node = np.concatenate([node[new], ties[:, 0], ties[:, 1]])
+        return pa.RecordBatch.from_arrays(
+            [pa.array(signature), pa.array(node), pa.nulls(len(node), arrow.field("document").type)], schema=arrow)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scheme, signatures, nodes, held = PartEnum(percent), [], [], 0
@@ -162,9 +161,9 @@ def _sign(words: int, percent: int, arrow: pa.Schema):
                     signatures, nodes, held = [], [], 0
             node = pa.array(keys, pa.int64())
             spread = mix(np.arange(len(keys), dtype=U64) + U64(len(keys))).view(np.int64)
-            yield pa.RecordBatch.from_arrays([
-                pa.array(spread), node, pa.nulls(len(keys), pa.int64()), pa.array(np.ones(len(keys), bool)),
-                batch.column("id"), pa.array(sizes, pa.int64())], schema=arrow)
+            document = pa.StructArray.from_arrays([batch.column("id"), pa.array(sizes, pa.int64())],
+                                                  fields=list(arrow.field("document").type))
+            yield pa.RecordBatch.from_arrays([pa.array(spread), node, document], schema=arrow)
         if held:
             yield combined(signatures, nodes)
     return run
@@ -273,11 +272,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     schema = _signed(docs.schema[key].dataType)
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     signed = source.mapInArrow(_sign(words, percent, to_arrow_schema(schema)), schema)
-    first = F.min(F.when(~F.col("doc"), F.col("node"))).over(Window.partitionBy("signature"))
-    met = write_once(signed.withColumn("near", F.when(~F.col("doc"), F.coalesce("near", first)))
-                     .where("doc or near != node").drop("signature"))
-    documents = met.where("doc").select("id", "node", "size")
-    clusters = components(met.where("not doc").select(F.col("node").alias("a"), F.col("near").alias("b")))
+    first = F.min(F.when(F.col("document").isNull(), F.col("node"))).over(Window.partitionBy("signature"))
+    met = write_once(signed.withColumn("near", first).where("document is not null or near != node").drop("signature"))
+    documents = met.where("document is not null").select("document.id", "node", "document.size")
+    clusters = components(met.where("document is null").select(F.col("node").alias("a"), F.col("near").alias("b")))
 
     # One document stands for each set that has a candidate.
     sizes = clusters.groupBy("component").count().select(
