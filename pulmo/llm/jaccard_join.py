@@ -284,7 +284,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
         F.count("*").alias("copies"), F.min("id").alias("id"))
     chosen = write_once(clusters.join(sizes, "component").join(sets, "node")
                         .withColumn("side", F.expr("int(pmod(xxhash64(node), last + 1))")))
-    texts = source.join(chosen.withColumnRenamed("id", "of"), F.col("id").eqNullSafe(F.col("of")))
+    # The chosen sets grow with the documents, so the join must not count on a broadcast.
+    texts = source.join(chosen.withColumnRenamed("id", "of").hint("merge"), F.col("id").eqNullSafe(F.col("of")))
     others = F.when(F.col("last") == 0, F.array(F.lit(0))).otherwise(
         F.filter(F.sequence(F.lit(0), "last"), lambda other: other != F.col("side")))
     groups = (texts.withColumn("other", F.explode(others))
