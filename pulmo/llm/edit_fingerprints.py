@@ -80,11 +80,11 @@ class OrderMinHash:
         return run, keyed.astype(np.uint32)
 
     def of(self, text: str) -> np.ndarray:
-        """The fingerprint of a text: ``hashes`` unsigned 32-bit numbers."""
+        """The fingerprint of a text: ``hashes`` unsigned 16-bit numbers."""
         runs, places = self._numbered_runs(text)
         n = len(runs)
         if n == 0:
-            return np.zeros(self.hashes, np.uint32)
+            return np.zeros(self.hashes, np.uint16)
         kept = np.arange(min(self.kept, n))[:, None]
         chosen = []
         for (factor, inverse), points in zip(self._factors, self._points):
@@ -97,7 +97,7 @@ class OrderMinHash:
         total = np.full(self.hashes, 1, np.uint64)
         for row in chosen:
             total = mix(total * STEP + row)
-        return (total >> np.uint64(32)).astype(np.uint32)
+        return (total >> np.uint64(48)).astype(np.uint16)
 
 
 def likeness(a: np.ndarray, b: np.ndarray) -> float:
@@ -123,8 +123,8 @@ class _Row:
         other = sketch.of(edited)
         return {"_id": self.key, "n_chars": len(self.text),
                 "edited_sha256": hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(),
-                "fingerprint": self.fingerprint.astype(">u4").tobytes().hex(),
-                "edited_fingerprint": other.astype(">u4").tobytes().hex(),
+                "fingerprint": self.fingerprint.astype(">u2").tobytes().hex(),
+                "edited_fingerprint": other.astype(">u2").tobytes().hex(),
                 "near_edited": likeness(self.fingerprint, other),
                 "near_next": likeness(self.fingerprint, following.fingerprint)}
 
