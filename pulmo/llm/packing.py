@@ -2,17 +2,21 @@
 
 from __future__ import annotations
 
+import json
 import re
+import struct
 from collections import Counter
 from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
+from tokenizers import Tokenizer
 
 from pulmo.llm.tables import write_once
 
@@ -25,24 +29,47 @@ GROUP_CHARS = 1_000_000
 _WIDE_SPACE = re.compile(r"\s \s|\s\s\Z")
 
 
+# How byte-level BPE files cut a text before merging.
+_CUTS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+
+
+def _byte_names() -> dict[str, int]:
+    """The characters that stand for bytes in such a file: printable ones for themselves, then 256 on."""
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
 class WordTokenizer:
-    """Ids of texts from a byte-level BPE file of the ``tokenizers`` library.
+    """Ids of texts by a byte-level BPE file of the ``tokenizers`` library.
 
     Such a tokenizer never merges across the start of a word with its leading
     space, so the ids of each distinct word are looked up once and joined.
-    Texts with runs of three or more white-space characters are encoded whole.
+    New words go to tiktoken, which merges the same vocabulary several times
+    as fast; words that may hold an added token, and texts with runs of three
+    or more white-space characters, go to ``tokenizers`` itself.
     """
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
-
-        self._encoder = Tokenizer.from_file(path)
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        names = _byte_names()
+        self._added = [t["content"] for t in content["added_tokens"]]
+        ranks = {bytes(names[c] for c in token): i for token, i in content["model"]["vocab"].items()
+                 if token not in self._added}
+        self._whole = Tokenizer.from_file(path)
+        self._merger = tiktoken.Encoding("words", pat_str=_CUTS, mergeable_ranks=ranks, special_tokens={})
         self._known: dict[str, bytes] = {}
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        found = self._encoder.encode_batch_fast(texts, add_special_tokens=False)
+        found = self._whole.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(x.ids, "<u4").tobytes() for x in found]
 
+    def _words(self, words: list[str]) -> list[bytes]:
+        merge, pack = self._merger.encode_ordinary, struct.pack
+        return [self._encode([w])[0] if any(t in w for t in self._added) else pack(f"<{len(i := merge(w))}I", *i)
+                for w in words]
+
     def ids(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian unsigned 32-bit numbers."""
         words = [None if _WIDE_SPACE.search(t) else t.split(" ") for t in texts]
@@ -50,7 +77,7 @@ class WordTokenizer:
             self._known = {}
         known = self._known
         new = list(set().union(*(w[1:] for w in words if w)).difference(known))
-        known.update(zip(new, self._encode([" " + w for w in new])))
+        known.update(zip(new, self._words([" " + w for w in new])))
         alone = self._encode([t if w is None else w[0] for t, w in zip(texts, words)])
         return [first if w is None else first + b"".join([known[x] for x in w[1:]])
                 for first, w in zip(alone, words)]
