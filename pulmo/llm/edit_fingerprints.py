@@ -122,9 +122,9 @@ class _Row:
         edited = edited_with_next(self.text, following.text)
         other = sketch.of(edited)
         return {"_id": self.key, "n_chars": len(self.text),
-                "edited_sha256": hashlib.sha256(edited.encode("utf-8", "surrogatepass")).hexdigest(),
-                "fingerprint": self.fingerprint.astype(">u2").tobytes().hex(),
-                "edited_fingerprint": other.astype(">u2").tobytes().hex(),
+                "edited_sha256": hashlib.sha256(edited.encode("utf-8", "surrogatepass")).digest(),
+                "fingerprint": self.fingerprint.astype(">u2").tobytes(),
+                "edited_fingerprint": other.astype(">u2").tobytes(),
                 "near_edited": likeness(self.fingerprint, other),
                 "near_next": likeness(self.fingerprint, following.fingerprint)}
 
@@ -144,9 +144,9 @@ def compare_edits(docs: DataFrame, key: str = "doc_id", text: str = "text",
     """
     sketch = sketch or OrderMinHash()
     kind = docs.schema[key].dataType
+    digests = ("edited_sha256", "fingerprint", "edited_fingerprint")
     results = T.StructType([T.StructField("_id", kind), T.StructField("n_chars", T.LongType()),
-                            *[T.StructField(n, T.StringType())
-                              for n in ("edited_sha256", "fingerprint", "edited_fingerprint")],
+                            *[T.StructField(n, T.BinaryType()) for n in digests],
                             T.StructField("near_edited", T.DoubleType()), T.StructField("near_next", T.DoubleType())])
     edges = [T.StructField("_part", T.IntegerType()), T.StructField("_last", T.BooleanType()),
              T.StructField("_text", T.StringType())]
@@ -196,4 +196,5 @@ def compare_edits(docs: DataFrame, key: str = "doc_id", text: str = "text",
     ends = (done.where("_part is not null").select("_id", "_last", "_text", "_part").coalesce(1)
             .sortWithinPartitions("_part", "_last").drop("_part"))
     return (done.where("_part is null").union(ends.mapInArrow(between, streamed))
-            .drop("_part", "_last", "_text").withColumnRenamed("_id", key))
+            .drop("_part", "_last", "_text").withColumnRenamed("_id", key)
+            .withColumns({name: F.lower(F.hex(name)) for name in digests}))
