@@ -23,6 +23,9 @@ COMBINED = 1 << 20
 SIDE = 256
 # Features counted at once when sets are compared.
 COLUMNS = 4096
+# Sets that agree in fewer of the POINTS of their sketches are not compared; small sets always are.
+POINTS, AGREE, SMALL = 64, 22, 64
+_AROUND = np.arange(POINTS, dtype=U64) * U64(2**64 // POINTS)
 
 
 class PartEnum:
@@ -115,9 +118,23 @@ def set_key(features: np.ndarray) -> int:
     return int(np.array([total], U64).view(np.int64)[0])
 
 
+def sketch(features: np.ndarray) -> bytes:
+    """One byte for the first feature after each of POINTS places on the circle of hashes.
+
+    The share of places on which two sets agree is near their Jaccard likeness.
+    For sets of SMALL features or more that match at 80 percent, too few agree
+    once in more than a thousand million pairs.
+    """
+    if len(features) < SMALL:
+        return b""
+    after = np.searchsorted(features, _AROUND) % len(features)
+    return (mix(features[after]) >> U64(56)).astype(np.uint8).tobytes()
+
+
 def _signed(id_type: T.DataType) -> T.StructType:
     """Rows of two kinds: a signature and its set, or a document, with the set that it holds."""
-    document = T.StructType([T.StructField("id", id_type), T.StructField("size", T.LongType())])
+    document = T.StructType([T.StructField("id", id_type), T.StructField("size", T.LongType()),
+                             T.StructField("sketch", T.BinaryType())])
     return T.StructType([T.StructField("signature", T.LongType()), T.StructField("node", T.LongType()),
                          T.StructField("document", document)])
 
@@ -146,12 +163,13 @@ def _sign(words: int, percent: int, arrow: pa.Schema):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scheme, signatures, nodes, held = PartEnum(percent), [], [], 0
         for batch in batches:
-            keys, sizes = [], []
+            keys, sizes, sketches = [], [], []
             for raw in utf8(batch.column("text")):
                 features = shingles(raw, words)
                 key = set_key(features)
                 keys.append(key if len(features) else None)
                 sizes.append(len(features))
+                sketches.append(sketch(features))
                 if percent < 100:
                     signatures.append(scheme.signatures(features))
                     nodes.append(np.full(len(signatures[-1]), key, np.int64))
@@ -161,7 +179,7 @@ def _sign(words: int, percent: int, arrow: pa.Schema):
                     signatures, nodes, held = [], [], 0
             node = pa.array(keys, pa.int64())
             spread = mix(np.arange(len(keys), dtype=U64) + U64(len(keys))).view(np.int64)
-            document = pa.StructArray.from_arrays([batch.column("id"), pa.array(sizes, pa.int64())],
+            document = pa.StructArray.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())],
                                                   fields=list(arrow.field("document").type))
             yield pa.RecordBatch.from_arrays([pa.array(spread), node, document], schema=arrow)
         if held:
@@ -208,6 +226,40 @@ def _roots(near: np.ndarray) -> np.ndarray:
     return root
 
 
+def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Links sets of one group whose sketches let them match, along a tree instead of in all pairs."""
+    def tree(nodes: list[int], sketches: list[bytes]) -> list[tuple[int, int]]:
+        held = np.frombuffer(b"".join(s or bytes(POINTS) for s in sketches), np.uint8).reshape(-1, POINTS)
+        small = np.array([not s for s in sketches])
+        left, links = np.arange(len(nodes)), []
+        while len(left) > 1:
+            front, left = [left[0]], left[1:]
+            root = nodes[front[0]]
+            while front and len(left):
+                at = front.pop()
+                near = small[left] | small[at] | ((held[left] == held[at]).sum(axis=1) >= AGREE)
+                links += [(nodes[i], root) for i in left[near]]
+                front += left[near].tolist()
+                left = left[~near]
+        return links
+
+    def answer(links: list[tuple[int, int]]) -> pa.RecordBatch:
+        a, b = zip(*links) if links else ((), ())
+        return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
+
+    group, nodes, sketches = None, [], []
+    for batch in batches:
+        links = []
+        for key, node, held in zip(*(batch.column(c).to_pylist() for c in ("group", "node", "sketch"))):
+            if key != group:
+                links += tree(nodes, sketches)
+                group, nodes, sketches = key, [], []
+            nodes.append(node)
+            sketches.append(held)
+        yield answer(links)
+    yield answer(tree(nodes, sketches))
+
+
 _COMPARED = "node long, root long, links long"
 
 
@@ -266,16 +318,25 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     are linked with nothing, a null ``key`` reads as any other.
 
     Copies share one set, and only sets are compared.  Sets that share a
-    PartEnum signature form clusters; within a cluster, blocks of sets are
-    compared exactly, so no link is lost and no list of pairs is made.
+    PartEnum signature, and whose sketches do not rule out a match, form
+    clusters; within a cluster, blocks of sets are compared exactly.  No list
+    of pairs is made.
     """
     schema = _signed(docs.schema[key].dataType)
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     signed = source.mapInArrow(_sign(words, percent, to_arrow_schema(schema)), schema)
-    first = F.min(F.when(F.col("document").isNull(), F.col("node"))).over(Window.partitionBy("signature"))
-    met = write_once(signed.withColumn("near", first).where("document is not null or near != node").drop("signature"))
-    documents = met.where("document is not null").select("document.id", "node", "document.size")
-    clusters = components(met.where("document is null").select(F.col("node").alias("a"), F.col("near").alias("b")))
+    # The sets of one signature; other signatures of the same sets are told by the sum of their hashes.
+    same = Window.partitionBy("signature")
+    node = F.when(F.col("document").isNull(), F.col("node"))
+    met = write_once(signed.select("node", "document", F.min(node).over(same).alias("low"),
+                                   F.max(node).over(same).alias("high"),
+                                   F.sum(F.xxhash64(node).bitwiseAND(2**40 - 1)).over(same).alias("group"))
+                     .where("document is not null or low != high").drop("low", "high"))
+    documents = met.where("document is not null").select("document.*", "node")
+    sketches = documents.where("node is not null").groupBy("node").agg(F.min("sketch").alias("sketch"))
+    meetings = (met.where("document is null").select("group", "node").distinct().join(sketches, "node")
+                .repartition("group").sortWithinPartitions("group", "node"))
+    clusters = components(meetings.mapInArrow(_likely, "a long, b long"))
 
     # One document stands for each set that has a candidate.
     sizes = clusters.groupBy("component").count().select(
