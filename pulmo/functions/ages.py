@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Text age: ASCII digits followed by exactly one unit letter (years, months, days).
-AGE_TEXT_PATTERN = r"^([0-9]+)([YMD])$"
+AGE_TEXT_PATTERN = r"^([0-9]+)([YMD])\z"
 
 
 def parse_age_text(col="patient_age") -> Column:

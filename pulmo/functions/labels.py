@@ -24,13 +24,13 @@ def _c(col) -> Column:
 
 
 def label_tokens(col="finding_labels") -> Column:
-    """Tokens of a label text: split on '|', trimmed of spaces, empty tokens dropped.
+    """Tokens of a label text: split on '|', trimmed of white space, empty tokens dropped.
 
-    Order and repeats are kept; null text gives a null array.  Spaces around
+    Order and repeats are kept; null text gives a null array.  White space around
     every pipe and at both ends are removed before splitting, which trims each
     token without a per-element lambda, so the expression is code-generated.
     """
-    tight = F.trim(F.regexp_replace(_c(col), r" *\| *", "|"))
+    tight = F.regexp_replace(F.regexp_replace(_c(col), r"\s*\|\s*", "|"), r"\A\s+|\s+\z", "")
     return F.array_remove(F.split(tight, r"\|", -1), "")
 
 

@@ -57,18 +57,6 @@ def duplicate_names(files: DataFrame) -> DataFrame:
     return g.where(F.col("copies") >= 2)
 
 
-# Largest path list sent to every task to cut a file table before decoding.
-MAX_BROADCAST_PATHS = 500_000
-
-
 def files_for_paths(files: DataFrame, paths: DataFrame) -> DataFrame:
-    """The file rows whose path is in ``paths``, chosen before any decoding.
-
-    The path list is broadcast when its size, counted first, is at most
-    ``MAX_BROADCAST_PATHS``, so file bytes do not move; beyond that a shuffle
-    semi-join is used.
-    """
-    wanted = paths.select("path").distinct()
-    if wanted.count() <= MAX_BROADCAST_PATHS:
-        return files.join(F.broadcast(wanted), "path", "left_semi")
-    return files.join(wanted, "path", "left_semi")
+    """The file rows whose path is in ``paths``, chosen before any decoding."""
+    return files.join(paths.select("path").distinct(), "path", "left_semi")

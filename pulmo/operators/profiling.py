@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulmo.functions import labels
+from pulmo.session import cut_lineage
 
 
 def value_counts(df: DataFrame, columns) -> DataFrame:
@@ -30,22 +31,27 @@ def numeric_histogram(df: DataFrame, value_col: str, bins: int = 10,
 
     Bin k covers [lower, upper); the last bin also holds the maximum.  A group
     whose values are all equal is binned over [v - 0.5, v + 0.5].  Nulls are
-    ignored, and a group without values gives no rows.  The range table has one
-    row per group and is joined back; the values are never collected.
+    ignored, and a group without values gives no rows.  Rows are first counted
+    by group and value in their tasks; only these counts meet the range table,
+    which has one row per group.
     """
     whole = not group_cols
     group_cols = list(group_cols) or ["_all"]
     if whole:
         df = df.withColumn("_all", F.lit(0))
-    vals = df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where("_v is not null")
+    vals = (df.select(*group_cols, F.col(value_col).cast("double").alias("_v")).where("_v is not null")
+            .groupBy(*group_cols, "_v").agg(F.count(F.lit(1)).alias("_rows")))
     rng = (vals.groupBy(*group_cols).agg(F.min("_v").alias("_mn"), F.max("_v").alias("_mx"))
            .select(*group_cols,
                    F.when(F.col("_mn") == F.col("_mx"), F.col("_mn") - 0.5).otherwise(F.col("_mn")).alias("_lo"),
                    F.when(F.col("_mn") == F.col("_mx"), F.col("_mx") + 0.5).otherwise(F.col("_mx")).alias("_hi")))
+    if whole:
+        # One row, whatever the size of the table.
+        rng = F.broadcast(rng)
     span = F.col("_hi") - F.col("_lo")
-    binned = vals.join(rng, group_cols).select(*group_cols, F.least(
+    binned = vals.join(rng, group_cols).select("_rows", *group_cols, F.least(
         F.floor((F.col("_v") - F.col("_lo")) * bins / span) + 1, F.lit(bins)).cast("int").alias("bin"))
-    counts = binned.groupBy(*group_cols, "bin").agg(F.count(F.lit(1)).alias("n"))
+    counts = binned.groupBy(*group_cols, "bin").agg(F.sum("_rows").alias("n"))
     grid = rng.select(*group_cols, "_lo", "_hi",
                       F.explode(F.sequence(F.lit(1), F.lit(bins))).alias("bin"))
     out = (grid.join(counts, group_cols + ["bin"], "left")
@@ -60,12 +66,13 @@ def ordered_position(df: DataFrame, col: str, out: str = "position", partitions:
     """1-based position of each row in ascending ``col`` order (values distinct),
     without gathering the table into one task.
 
-    Rows are range-partitioned on ``col``; each partition's size is counted, the
+    Rows are range-partitioned on ``col`` and written with their partition, so
+    that both uses below see the same ranges; each partition's size is counted, the
     sizes (one row per partition) are accumulated and broadcast back, and a row's
     position is its partition's offset plus its row number inside the partition.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, col).withColumn("_pid", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(n, col).withColumn("_pid", F.spark_partition_id()))
     sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(
         Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_off"))

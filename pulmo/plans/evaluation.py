@@ -107,7 +107,7 @@ def operating_point(spark: SparkSession, data_dir: str, t: float = 0.35) -> Data
 OPERATING_POINT_SQL = SQL_COUNTS + """
 SELECT run_id, epoch, split, threshold, precision, recall, f1 FROM (
   SELECT *, row_number() OVER (PARTITION BY run_id, epoch, split
-                               ORDER BY round(abs(threshold - 0.35::DOUBLE), 9), threshold) AS r FROM f1t)
+                               ORDER BY abs(threshold::VARCHAR::DECIMAL(38,18) - 0.35), threshold) AS r FROM f1t)
 WHERE r = 1
 """
 
@@ -236,7 +236,7 @@ bf AS (SELECT run_id, epoch, split, f1 AS best_f1, CASE WHEN f1 IS NOT NULL THEN
              FROM f1t) WHERE r = 1),
 op AS (SELECT run_id, epoch, split, precision AS precision_035, recall AS recall_035, f1 AS f1_035 FROM (
          SELECT *, row_number() OVER (PARTITION BY run_id, epoch, split
-                                      ORDER BY round(abs(threshold - 0.35::DOUBLE), 9), threshold) AS r FROM f1t)
+                                      ORDER BY abs(threshold::VARCHAR::DECIMAL(38,18) - 0.35), threshold) AS r FROM f1t)
        WHERE r = 1)
 SELECT run_id, epoch, split, positives, negatives, auc, average_precision, best_f1, best_threshold,
        precision_035, recall_035, f1_035

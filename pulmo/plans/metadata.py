@@ -13,7 +13,10 @@ from pyspark.sql import functions as F
 from pulmo.functions import ages, labels
 from pulmo.operators import profiling, studies as st
 from pulmo.plans.common import SQL_STUDIES, sample_entries, sql_tokens, studies, study_entries
+from pulmo.session import cut_lineage, job_dir
 from pulmo.sources import metadata as meta_src
+from pulmo.sources import metadata_files as deliveries
+from pulmo.sources.tables import load
 
 TOK = sql_tokens()
 
@@ -52,6 +55,17 @@ def scan_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
     return meta_src.canonical_metadata(study_entries(spark, data_dir), sample_entries(spark, data_dir))
 
 
+def scan_metadata_csv(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All records of the delivered CSV files of both dialects, as written.
+
+    Rejected files and records are written with their reason under the job's
+    folder in ``spark.checkpoint.dir``.
+    """
+    parsed = cut_lineage(deliveries.parse_metadata_files(load(spark, data_dir, "metadata_files")))
+    deliveries.rejected_records(parsed).write.parquet(f"{job_dir(spark, 'scan_metadata_csv')}/rejected")
+    return deliveries.accepted_records(parsed)
+
+
 _SQL_PARSE_AGE = """TRY_CAST(CASE WHEN regexp_matches({0}, '^[0-9]+[YMD]$') THEN
   CASE regexp_extract({0}, '([YMD])$', 1)
     WHEN 'Y' THEN TRY_CAST(regexp_extract({0}, '^([0-9]+)', 1) AS BIGINT)

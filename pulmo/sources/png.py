@@ -34,45 +34,51 @@ class PngError(ValueError):
         self.reason = reason
 
 
+def _average_or_paeth(kinds: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Undoes row filters of any mix, one anti-diagonal of the image at a time.
+
+    A pixel depends on its left, upper and upper-left neighbours only, which lie
+    on the two diagonals before its own.  In the flat image a diagonal is every
+    ``width - 1``-th pixel.
+    """
+    height, width = data.shape
+    flat, out = data.reshape(-1), np.empty(height * width, np.uint8)
+    others = [(k, kinds == k) for k in range(4) if (kinds == k).any()]
+    # Diagonals by row, one place down: place 0 stands for the row above the image.
+    before = last = np.zeros(height + 1, np.int16)
+    for d in range(height + width - 1):
+        top, end = max(0, d - width + 1), min(d, height - 1) + 1
+        left, up, corner = last[top + 1:end + 1], last[top:end], before[top:end]
+        by_left, by_up = np.abs(up - corner), np.abs(left - corner)
+        by_corner = np.abs(left + up - 2 * corner)
+        guess = np.where((by_left <= by_up) & (by_left <= by_corner), left, np.where(by_up <= by_corner, up, corner))
+        for kind, rows in others:
+            other = (0, left, up, (left + up) >> 1)[kind]
+            np.copyto(guess, other, where=rows[top:end])
+        first = top * (width - 1) + d
+        line = slice(first, first + (end - top - 1) * (width - 1) + 1, max(width - 1, 1))
+        now = np.zeros(height + 1, np.int16)
+        now[top + 1:end + 1] = (flat[line] + guess) & 0xFF
+        out[line] = now[top + 1:end + 1]
+        before, last = last, now
+    return out.reshape(height, width)
+
+
 def _unfilter(raw: np.ndarray, height: int, width: int) -> np.ndarray:
-    stride = width + 1
-    rows = raw.reshape(height, stride)
-    kinds = rows[:, 0]
-    data = rows[:, 1:].astype(np.uint8)
+    """Pixels from rows that each start with the number of their filter."""
+    rows = raw.reshape(height, width + 1)
+    kinds, data = rows[:, 0], np.ascontiguousarray(rows[:, 1:])
     if not kinds.any():
         return data
+    if kinds.max() > 4:
+        raise PngError("bad_filter")
+    if kinds.max() > 2:
+        return _average_or_paeth(kinds, data)
     out = np.empty((height, width), dtype=np.uint8)
     prior = np.zeros(width, dtype=np.uint8)
-    for y in range(height):
-        line = data[y]
-        kind = kinds[y]
-        if kind == 0:
-            cur = line
-        elif kind == 1:
-            cur = np.cumsum(line, dtype=np.uint8)
-        elif kind == 2:
-            cur = line + prior
-        elif kind == 3:
-            cur = np.empty(width, dtype=np.uint8)
-            left = 0
-            for x in range(width):
-                left = (int(line[x]) + ((left + int(prior[x])) >> 1)) & 0xFF
-                cur[x] = left
-        elif kind == 4:
-            cur = np.empty(width, dtype=np.uint8)
-            a = c = 0
-            for x in range(width):
-                b = int(prior[x])
-                p = a + b - c
-                pa_, pb, pc = abs(p - a), abs(p - b), abs(p - c)
-                pred = a if (pa_ <= pb and pa_ <= pc) else (b if pb <= pc else c)
-                a = (int(line[x]) + pred) & 0xFF
-                cur[x] = a
-                c = b
-        else:
-            raise PngError("bad_filter")
-        out[y] = cur
-        prior = cur
+    for y, kind in enumerate(kinds):
+        out[y] = (data[y], np.cumsum(data[y], dtype=np.uint8), data[y] + prior)[kind]
+        prior = out[y]
     return out
 
 

@@ -41,6 +41,7 @@ SCHEMAS = {
     "dicom_files": FILES,
     "model_scores": MODEL_SCORES,
     "epoch_log": EPOCH_LOG,
+    "metadata_files": FILES,
 }
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import types as T
 
 from pulmo.operators import history as hi
 from pulmo.session import job_dir
-from pulmo.sources.tables import EPOCH_LOG
+from pulmo.sources.tables import EPOCH_LOG, table_path
 from pulmo.streaming.common import arriving_files, run_to_completion
 
 REVIEW_COLUMNS = ["run_id", "epochs", "restarted", "best_epoch", "best_val_loss", "stop_epoch",
@@ -62,7 +62,7 @@ def _process(out_dir: str):
 
 
 def start_epoch_monitor(spark: SparkSession, source_dir: str, out_dir: str, pattern: str = "*.parquet",
-                        max_files_per_trigger: int = 1, available_now: bool = True):
+                        max_files_per_trigger: int | None = None, available_now: bool = True):
     stream = arriving_files(spark, source_dir, EPOCH_LOG, pattern, max_files_per_trigger)
     writer = stream.writeStream.foreachBatch(_process(out_dir)).option(
         "checkpointLocation", f"{out_dir}/checkpoint")
@@ -80,5 +80,5 @@ def current_review(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_epoch_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the epoch log as arriving files and returns the per-run review."""
     out = job_dir(spark, "stream_epoch_monitor")
-    run_to_completion(start_epoch_monitor(spark, data_dir, out, pattern="epoch_log.parquet"))
+    run_to_completion(start_epoch_monitor(spark, table_path(data_dir, "epoch_log"), out))
     return current_review(spark, out)

@@ -12,14 +12,14 @@ from pyspark.sql import functions as F
 
 from pulmo.session import job_dir
 from pulmo.sources import png
-from pulmo.sources.tables import FILES
+from pulmo.sources.tables import FILES, table_path
 from pulmo.streaming.common import arriving_files, run_to_completion
 
 OUTPUT_COLUMNS = ["path", "image_index", "height", "width", "pixels"]
 
 
 def start_png_ingest(spark: SparkSession, source_dir: str, out_dir: str, pattern: str = "*.parquet",
-                     max_files_per_trigger: int = 1, available_now: bool = True):
+                     max_files_per_trigger: int | None = None, available_now: bool = True):
     """Starts the stream; ``out_dir``/decoded is the table, ``out_dir``/checkpoint its state."""
     stream = arriving_files(spark, source_dir, FILES, pattern, max_files_per_trigger)
     decoded = png.decode_png_files(stream).withColumn(
@@ -38,5 +38,5 @@ def ingested_images(spark: SparkSession, out_dir: str) -> DataFrame:
 def stream_ingest_png(spark: SparkSession, data_dir: str) -> DataFrame:
     """Streams the image-file table as arriving files and returns the ingested images."""
     out = job_dir(spark, "stream_ingest_png")
-    run_to_completion(start_png_ingest(spark, data_dir, out, pattern="png_files.parquet"))
+    run_to_completion(start_png_ingest(spark, table_path(data_dir, "png_files"), out))
     return ingested_images(spark, out)
