@@ -7,6 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -20,11 +21,11 @@ FEW = 5
 # Signatures of this many rows are combined in a task before the shuffle.
 COMBINED = 1 << 20
 # Sets compared at once in one task, per side.
-SIDE = 256
+SIDE = 1024
 # Features counted at once when sets are compared.
 COLUMNS = 4096
 # Sets that agree in fewer of the POINTS of their sketches are not compared; small sets always are.
-POINTS, AGREE, SMALL = 64, 22, 64
+POINTS, AGREE, SMALL = 64, 22, 32
 _AROUND = np.arange(POINTS, dtype=U64) * U64(2**64 // POINTS)
 
 
@@ -34,9 +35,9 @@ class PartEnum:
     ``percent`` is the least likeness.  Sizes are cut into bands in which the
     smallest set can still match the largest.  In a band, matching sets differ
     in at most ``k`` features.  The feature domain is hashed into partitions of
-    three parts each, so many that one partition holds at most one difference:
-    two of its three parts are then equal, and each pair of parts is a
-    signature.  Small sets use one partition and leave out any ``k`` parts.
+    two parts each, so many that one partition holds at most one difference:
+    one of its parts is then equal, and each part is a signature.  Small sets
+    use one partition and leave out any ``k`` parts.
 
     Some spare partitions keep empty parts out of the signatures: only a set
     with more such partitions than spares signs them, so sets without a common
@@ -70,8 +71,8 @@ class PartEnum:
                 chosen, partitions, spare = itertools.combinations(range(parts), parts - differing), 1, 0
             else:
                 needed = differing // 2 + 1
-                spare = 1 + needed // 32
-                parts, chosen, partitions = 3, itertools.combinations(range(3), 2), needed + spare
+                spare = 1 + needed // 16
+                parts, chosen, partitions = 2, itertools.combinations(range(2), 1), needed + spare
             subsets = np.zeros((0, parts), U64)
             for some in chosen:
                 row = np.zeros((1, parts), U64)
@@ -123,7 +124,7 @@ def sketch(features: np.ndarray) -> bytes:
 
     The share of places on which two sets agree is near their Jaccard likeness.
     For sets of SMALL features or more that match at 80 percent, too few agree
-    once in more than a thousand million pairs.
+    once in some ten million pairs of the smallest, and far less often in others.
     """
     if len(features) < SMALL:
         return b""
@@ -162,6 +163,7 @@ def _sign(words: int, percent: int, arrow: pa.Schema):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scheme, signatures, nodes, held = PartEnum(percent), [], [], 0
+        done = TaskContext.get().partitionId() << 40
         for batch in batches:
             keys, sizes, sketches = [], [], []
             for raw in utf8(batch.column("text")):
@@ -178,7 +180,9 @@ def _sign(words: int, percent: int, arrow: pa.Schema):
                     yield combined(signatures, nodes)
                     signatures, nodes, held = [], [], 0
             node = pa.array(keys, pa.int64())
-            spread = mix(np.arange(len(keys), dtype=U64) + U64(len(keys))).view(np.int64)
+            # A document meets nothing: the signature of its row is its own.
+            spread = mix(np.arange(done, done + len(keys), dtype=U64)).view(np.int64)
+            done += len(keys)
             document = pa.StructArray.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())],
                                                   fields=list(arrow.field("document").type))
             yield pa.RecordBatch.from_arrays([pa.array(spread), node, document], schema=arrow)
@@ -325,12 +329,10 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     schema = _signed(docs.schema[key].dataType)
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     signed = source.mapInArrow(_sign(words, percent, to_arrow_schema(schema)), schema)
-    # The sets of one signature; other signatures of the same sets are told by the sum of their hashes.
+    # The sets of one signature; other signatures of the same sets are told by the sets' common name.
     same = Window.partitionBy("signature")
-    node = F.when(F.col("document").isNull(), F.col("node"))
-    met = write_once(signed.select("node", "document", F.min(node).over(same).alias("low"),
-                                   F.max(node).over(same).alias("high"),
-                                   F.sum(F.xxhash64(node).bitwiseAND(2**40 - 1)).over(same).alias("group"))
+    met = write_once(signed.select("node", "document", F.min("node").over(same).alias("low"),
+                                   F.max("node").over(same).alias("high"), F.bit_xor("node").over(same).alias("group"))
                      .where("document is not null or low != high").drop("low", "high"))
     documents = met.where("document is not null").select("document.*", "node")
     sketches = documents.where("node is not null").groupBy("node").agg(F.min("sketch").alias("sketch"))

@@ -104,7 +104,8 @@ def test_edited_texts_and_fingerprints(docs):
         edited = texts[i][:len(texts[i]) - cut] + texts[(i + 1) % len(texts)][:cut]
         assert row["edited_sha256"] == hashlib.sha256(edited.encode()).hexdigest()
     assert len({(t, r["fingerprint"]) for t, r in zip(texts, rows)}) == len(set(texts))
-    assert np.mean([r["near_edited"] > r["near_next"] for r in rows if r["n_chars"] > 100]) > 0.95
+    others = [r for i, r in enumerate(rows) if r["n_chars"] > 100 and texts[i] != texts[(i + 1) % len(texts)]]
+    assert np.mean([r["near_edited"] > r["near_next"] for r in others]) > 0.95
 
 
 def test_mix_meets_its_targets(spark):
