@@ -115,8 +115,11 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label",
         order = np.argsort(place[hits])
         return SparseVector(len(features), place[hits][order], ratio[hits][order].astype(float))
 
-    vectors = write_once(rows.select(scaled("text").alias("features"), F.col("label").cast("double")))
-    fitted = LogisticRegression(regParam=penalty, standardization=False, maxIter=60).fit(vectors)
+    # Both labels weigh the same, so rare toxic texts are not given up for the many clean ones.
+    weight = F.when(F.col("label") == 1, (clean + toxic) / (2 * toxic)).otherwise((clean + toxic) / (2 * clean))
+    vectors = write_once(rows.select(scaled("text").alias("features"), F.col("label").cast("double"),
+                                     weight.alias("weight")))
+    fitted = LogisticRegression(regParam=penalty, standardization=False, maxIter=60, weightCol="weight").fit(vectors)
     weights[features] = np.array(fitted.coefficients) * ratio[features]
     return ToxicityModel(weights, float(fitted.intercept))
 
