@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -25,23 +25,33 @@ ZOOM = (0.9, 1.1)
 PARAMS = ["flip", "shift_x", "shift_y", "rotation", "shear", "zoom_x", "zoom_y"]
 
 
-def _uniform(seed, name: str, key) -> F.Column:
+def _uniform(seed, name: str, key) -> Column:
     return portable_hash(f"{seed}/aug/{name}", key) / float(2 ** HASH_BITS)
 
 
-def with_parameters(images: DataFrame, seed, epochs: int, key: str = "image_index") -> DataFrame:
-    """One row per (image, epoch 1..epochs) with its drawn parameters."""
-    e = images.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(int(epochs)))))
-    k = F.concat(F.col("epoch").cast("string"), F.lit(":"), F.col(key))
-    return e.select(
-        "*",
+def _drawn(seed, key: Column, epoch: Column) -> list[Column]:
+    """The parameters of the copy of image ``key`` in ``epoch``, named as in PARAMS."""
+    k = F.concat(epoch.cast("string"), F.lit(":"), key)
+    return [
         (_uniform(seed, "flip", k) < 0.5).alias("flip"),
         ((_uniform(seed, "tx", k) * 2 - 1) * SHIFT).alias("shift_x"),
         ((_uniform(seed, "ty", k) * 2 - 1) * SHIFT).alias("shift_y"),
         ((_uniform(seed, "rot", k) * 2 - 1) * ROTATION).alias("rotation"),
         ((_uniform(seed, "shear", k) * 2 - 1) * SHEAR).alias("shear"),
         (ZOOM[0] + _uniform(seed, "zx", k) * (ZOOM[1] - ZOOM[0])).alias("zoom_x"),
-        (ZOOM[0] + _uniform(seed, "zy", k) * (ZOOM[1] - ZOOM[0])).alias("zoom_y"))
+        (ZOOM[0] + _uniform(seed, "zy", k) * (ZOOM[1] - ZOOM[0])).alias("zoom_y")]
+
+
+def with_parameters(images: DataFrame, seed, epochs: int, key: str = "image_index") -> DataFrame:
+    """One row per (image, epoch 1..epochs) with its drawn parameters."""
+    e = images.withColumn("epoch", F.explode(F.sequence(F.lit(1), F.lit(int(epochs)))))
+    return e.select("*", *_drawn(seed, F.col(key), F.col("epoch")))
+
+
+def drawn_copies(seed, epochs: int, key: str = "image_index") -> Column:
+    """The epoch and parameters of every copy of an image, as one array."""
+    return F.transform(F.sequence(F.lit(1), F.lit(int(epochs))),
+                       lambda e: F.struct(e.alias("epoch"), *_drawn(seed, F.col(key), e)))
 
 
 def warp(img: np.ndarray, flip: bool, shift_x: float, shift_y: float, rotation: float, shear: float,

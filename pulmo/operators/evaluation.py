@@ -5,10 +5,11 @@ positives and negatives at that score and the cumulative true and false
 positives of every score at or above it (tied scores move together).
 
 The cumulative sums are computed without a window over a whole group: scores
-are first reduced to one row per (group, score); those rows are cut into score
-buckets, bucket totals are accumulated on the small (group, bucket) table, and
-each bucket then adds its offset to a running sum inside the bucket.  A group
-holding a large share of all rows is thereby spread over many tasks.
+are first reduced to one row per (group, score); those rows are cut into ranges of
+near equal row counts, range totals are accumulated on the small (group, range)
+table, and each range then adds its offset to a running sum inside the range.
+A group holding a large share of all rows is thereby spread over many tasks,
+however close its scores lie.
 """
 
 from __future__ import annotations
@@ -16,8 +17,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from pulmo.session import cut_lineage
+
 GROUP = ["run_id", "epoch", "split"]
-SCORE_BUCKETS = 1024
 
 
 def scored_rows(scores: DataFrame) -> DataFrame:
@@ -29,17 +31,24 @@ def _rate(num: Column, den: Column) -> Column:
     return F.when(den != 0, num / den)
 
 
-def score_counts(scored: DataFrame, group=GROUP, label_col: str = "label",
-                 score_col: str = "score", buckets: int = SCORE_BUCKETS) -> DataFrame:
+def score_ranges(per_score: DataFrame, group=GROUP) -> DataFrame:
+    """Adds ``_b``, the range of each row in the order of group and falling ``score``.
+
+    The bounds are sampled from the rows, so the table is written once: every
+    later read sees the same ranges.
+    """
+    return cut_lineage(per_score.repartitionByRange(*group, F.desc("score")).withColumn("_b", F.spark_partition_id()))
+
+
+def score_counts(scored: DataFrame, group=GROUP, label_col: str = "label", score_col: str = "score") -> DataFrame:
     """Per (group, distinct score): pos, neg, tp, fp (at or above the score), P and N."""
     group = list(group)
     per_score = scored.groupBy(*group, F.col(score_col).alias("score")).agg(
         F.count_if(F.col(label_col) == 1).alias("pos"),
         F.count_if(F.col(label_col) == 0).alias("neg"))
-    b = F.least(F.greatest(F.floor(F.col("score") * buckets), F.lit(0)), F.lit(buckets - 1)).cast("int")
-    per_score = per_score.withColumn("_b", b)
+    per_score = score_ranges(per_score, group)
     per_bucket = per_score.groupBy(*group, "_b").agg(F.sum("pos").alias("_bp"), F.sum("neg").alias("_bn"))
-    wb = Window.partitionBy(*group).orderBy(F.desc("_b"))
+    wb = Window.partitionBy(*group).orderBy("_b")
     offsets = per_bucket.select(
         *group, "_b",
         F.coalesce(F.sum("_bp").over(wb.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)).alias("_op"),

@@ -3,12 +3,17 @@
 Each job resolves repeats (exact copies collapse, keys on several distinct rows
 are quarantined with their raw rows), cleans ages and labels, and writes the
 cleaned table, the quarantine and a count report under one output folder.
-Writes never replace existing files: each run takes a new folder, so a rerun
-produces a complete new table and nothing is appended.
+Each run writes a complete new version beside the earlier ones and then
+publishes it in one small commit.  ``published`` reads the version published
+last, so a rerun replaces what readers see, and a run that stops early changes
+nothing for them.
 """
 
 from __future__ import annotations
 
+import datetime
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,9 +26,12 @@ from pulmo.session import job_dir
 TOK = sql_tokens()
 
 
-def cleaned_studies(entries: DataFrame) -> DataFrame:
-    """Cleaned study rows of the full export (no writing)."""
-    s = st.prune_columns(st.resolve_studies(entries))
+PUBLISHED = "version string, published_at timestamp"
+
+
+def cleaned_studies(studies: DataFrame) -> DataFrame:
+    """Cleaned rows of the resolved studies of the full export (no writing)."""
+    s = st.prune_columns(studies)
     tgt = F.when(F.col("labels").isNotNull(), F.array_contains("labels", labels.TARGET).cast("int"))
     return (s.withColumn("labels", labels.label_set())
             .withColumn("target", tgt)
@@ -33,35 +41,41 @@ def cleaned_studies(entries: DataFrame) -> DataFrame:
                     st.class_name(F.col("target")).alias("pneumonia_class")))
 
 
-def cleaned_samples(entries: DataFrame) -> DataFrame:
-    """Cleaned rows of the sample export (no writing)."""
-    s = st.resolve_studies(entries)
+def cleaned_samples(studies: DataFrame) -> DataFrame:
+    """Cleaned rows of the resolved studies of the sample export (no writing)."""
     tgt = F.when(F.col("labels").isNotNull(), F.array_contains("labels", labels.TARGET).cast("int"))
-    return (s.withColumn("labels", labels.label_set()).withColumn("target", tgt)
+    return (studies.withColumn("labels", labels.label_set()).withColumn("target", tgt)
             .select("image_index", "patient_id", "follow_up", F.col("patient_age").alias("age_text"),
                     ages.null_above(ages.parse_age_text("patient_age")).alias("patient_age"),
                     "patient_gender", "view_position", "labels", "target"))
 
 
-def _write_outputs(entries: DataFrame, cleaned: DataFrame, out_dir: str, extra_counts=()) -> None:
-    """Quarantine and report come from one resolved table; counts cover raw rows."""
-    v = st.with_copy_counts(entries).persist()
-    try:
-        quarantine = v.where("_versions > 1").drop("_versions")
-        quarantine.write.mode("errorifexists").parquet(f"{out_dir}/quarantine")
-        counts = [F.sum(F.col("_copies") - 1).alias("exact_repeats_removed"),
-                  F.count_distinct(F.when(F.col("_versions") > 1, F.col("image_index"))).alias("keys_quarantined"),
-                  *extra_counts]
-        v.agg(*counts).write.mode("errorifexists").parquet(f"{out_dir}/report")
-    finally:
-        v.unpersist()
-    cleaned.write.mode("errorifexists").parquet(f"{out_dir}/studies")
+def _write_version(entries: DataFrame, clean, out_dir: str, extra_counts=()) -> DataFrame:
+    """Writes studies/, quarantine/ and report/ of a new version from one resolved table and publishes it."""
+    spark, version = entries.sparkSession, uuid.uuid4().hex
+    folder = f"{out_dir}/versions/{version}"
+    st.with_copy_counts(entries).write.parquet(f"{folder}/resolved")
+    rows = spark.read.parquet(f"{folder}/resolved")
+    rows.where("_versions > 1").drop("_versions").write.parquet(f"{folder}/quarantine")
+    # Counts cover raw rows.
+    rows.agg(F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).alias("exact_repeats_removed"),
+             F.count_distinct(F.when(F.col("_versions") > 1, F.col("image_index"))).alias("keys_quarantined"),
+             *extra_counts).write.parquet(f"{folder}/report")
+    clean(rows.where("_versions = 1").drop("_versions", "_copies")).write.parquet(f"{folder}/studies")
+    now = datetime.datetime.now(datetime.timezone.utc)
+    spark.createDataFrame([(version, now)], PUBLISHED).coalesce(1).write.mode("append").parquet(f"{out_dir}/published")
+    return spark.read.parquet(f"{folder}/studies")
+
+
+def published(spark: SparkSession, out_dir: str, table: str = "studies") -> DataFrame:
+    """``table`` (studies, quarantine or report) of the version published last in ``out_dir``."""
+    last = spark.read.schema(PUBLISHED).parquet(f"{out_dir}/published").agg(F.max_by("version", "published_at")).first()[0]
+    return spark.read.parquet(f"{out_dir}/versions/{last}/{table}")
 
 
 def run_clean_study_metadata(entries: DataFrame, out_dir: str) -> DataFrame:
-    """Writes studies/, quarantine/ and report/ under ``out_dir``; returns the written studies."""
-    _write_outputs(entries, cleaned_studies(entries), out_dir)
-    return entries.sparkSession.read.parquet(f"{out_dir}/studies")
+    """Publishes a new version of the cleaned full export in ``out_dir``; returns its studies."""
+    return _write_version(entries, cleaned_studies, out_dir)
 
 
 def run_clean_sample_metadata(entries: DataFrame, out_dir: str) -> DataFrame:
@@ -70,18 +84,17 @@ def run_clean_sample_metadata(entries: DataFrame, out_dir: str) -> DataFrame:
     unparsed = text.isNotNull() & ages.parse_age_text(text).isNull()
     extra = [F.sum(F.when(unparsed, F.col("_copies")).otherwise(0)).alias("ages_unparsed"),
              F.sum(F.when(text.isNull(), F.col("_copies")).otherwise(0)).alias("ages_missing")]
-    _write_outputs(entries, cleaned_samples(entries), out_dir, extra)
-    return entries.sparkSession.read.parquet(f"{out_dir}/studies")
+    return _write_version(entries, cleaned_samples, out_dir, extra)
 
 
-def clean_study_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned study table of the full export, written under the shared job folder."""
-    return run_clean_study_metadata(study_entries(spark, data_dir), job_dir(spark, "clean_study_metadata"))
+def clean_study_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaned study table of the full export, published in ``out_dir`` or a new job folder."""
+    return run_clean_study_metadata(study_entries(spark, data_dir), out_dir or job_dir(spark, "clean_study_metadata"))
 
 
-def clean_sample_metadata(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cleaned sample table, written under the shared job folder."""
-    return run_clean_sample_metadata(sample_entries(spark, data_dir), job_dir(spark, "clean_sample_metadata"))
+def clean_sample_metadata(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The cleaned sample table, published in ``out_dir`` or a new job folder."""
+    return run_clean_sample_metadata(sample_entries(spark, data_dir), out_dir or job_dir(spark, "clean_sample_metadata"))
 
 
 CLEAN_STUDY_METADATA_SQL = SQL_STUDIES + f"""

@@ -99,30 +99,36 @@ def _exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(jvm_path)
 
 
+def _with_status(files: DataFrame) -> DataFrame:
+    return png.decode_png_files(files).withColumn(
+        "status", F.when(F.col("error").isNull(), "image").otherwise("quarantine"))
+
+
 def run_ingest_png(files: DataFrame, out_dir: str) -> DataFrame:
     """Decode new '.png' files into ``out_dir``/decoded, partitioned by status.
 
     ``status=image`` holds decoded images and ``status=quarantine`` the files
     that failed with their reason.  Paths already present in either part are
     skipped, and each run appends in one committed write, so a rerun adds
-    nothing and a run stopped before its commit is simply repeated.
+    nothing and a run stopped before its commit is simply repeated, also when
+    it was the first and left a folder without data.
     """
     spark = files.sparkSession
     target = f"{out_dir}/decoded"
     todo = files.where(F.col("path").endswith(".png"))
+    written = spark.read.schema(_with_status(files).schema)
     if _exists(spark, target):
-        done = spark.read.parquet(target).select("path")
-        todo = todo.join(done, "path", "left_anti")
-    decoded = png.decode_png_files(todo).withColumn(
-        "status", F.when(F.col("error").isNull(), "image").otherwise("quarantine"))
-    decoded.write.mode("append").partitionBy("status").parquet(target)
-    return spark.read.parquet(target).where("status = 'image'").select(
-        "path", "image_index", "height", "width", "pixels")
+        todo = todo.join(written.parquet(target).select("path"), "path", "left_anti")
+    _with_status(todo).write.mode("append").partitionBy("status").parquet(target)
+    return written.parquet(target).where("status = 'image'").select("path", "image_index", "height", "width", "pixels")
+
 
+def ingest_png_images(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Whole ingest job: the image table of every decodable PNG, failures quarantined.
 
-def ingest_png_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whole ingest job: the image table of every decodable PNG, failures quarantined."""
-    return run_ingest_png(png_files(spark, data_dir), job_dir(spark, "ingest_png_images"))
+    With ``out_dir``, an earlier run in that folder is resumed.
+    """
+    return run_ingest_png(png_files(spark, data_dir), out_dir or job_dir(spark, "ingest_png_images"))
 
 
 def png_quarantine(out_dir: str, spark: SparkSession) -> DataFrame:

@@ -2,9 +2,9 @@
 
 Training builds the seeded training and validation sets, decodes their images
 once, extracts backbone features into a written table, and trains the head one
-Spark job per epoch.  The trained model is written as structure and weights and
-is cached per process by data folder and seed, so the scoring queries of one
-session reuse it.
+Spark job per epoch.  The trained model is written as structure and weights.
+Scoring and screening take the path of such a saved model; without one they
+train a model first.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ from pulmo.sources import dicom, png
 
 # Device threshold for screening decisions.
 SCREEN_THRESHOLD = 0.32
-_TRAINED: dict = {}
 
 
 def _images(files: DataFrame) -> DataFrame:
@@ -59,21 +58,23 @@ def run_train_classifier(studies_df: DataFrame, files: DataFrame, out_dir: str,
     Returns (backbone, head, validation scores read back).
     """
     spark = studies_df.sparkSession
+    backbone = mo.default_backbone()
     sets = training_sets(studies_df, files, seed).where(F.col("path").isNotNull())
     sets.write.mode("errorifexists").parquet(f"{out_dir}/sets")
     sets = spark.read.parquet(f"{out_dir}/sets")
-    needed = linking.files_for_paths(files, sets)
-    backbone = mo.default_backbone()
-    decoded = _images(needed).select("path", "height", "width", "pixels")
-    labelled = sets.join(decoded, "path").select("image_index", "path", "split", F.col("target").alias("label"),
-                                                 "height", "width", "pixels")
-    if augment:
-        train = aug.augment(labelled.where(F.col("split") == "train"), seed, epochs, keep=("path", "split", "label"))
-        train = train.select("image_index", "path", "split", "label", "epoch", "height", "width",
-                             F.col("augmented").alias("pixels"))
-        val = labelled.where(F.col("split") == "val").withColumn("epoch", F.lit(None).cast("int"))
-        labelled = train.unionByName(val.select(*train.columns))
-    feats = mo.backbone_features(labelled, backbone, normalization).drop("height", "width")
+
+    def images(split: str) -> DataFrame:
+        wanted = linking.files_for_paths(files, sets.where(F.col("split") == split))
+        return _images(wanted).select("path", "image_index", "height", "width", "pixels")
+
+    def plain(split: str) -> DataFrame:
+        return mo.backbone_features(images(split), backbone, normalization).select(
+            "path", F.lit(None).cast("int").alias("epoch"), "features")
+
+    train = mo.copy_features(images("train"), backbone, seed, epochs, normalization) if augment else plain("train")
+    # Only features, never pixels, are joined to the studies.
+    feats = sets.select("image_index", "path", "split", F.col("target").alias("label")).join(
+        train.unionByName(plain("val")), "path")
     feats.write.mode("errorifexists").parquet(f"{out_dir}/features")
     feats = spark.read.parquet(f"{out_dir}/features")
     head = mo.train_head(feats, backbone.features, seed, epochs=epochs, epoch_col="epoch" if augment else None)
@@ -86,27 +87,23 @@ def run_train_classifier(studies_df: DataFrame, files: DataFrame, out_dir: str,
     return backbone, head, spark.read.parquet(f"{out_dir}/val_scores")
 
 
-def trained_model(spark: SparkSession, data_dir: str, seed=SEED, normalization: str = "rescale"):
-    """(backbone, head, model folder) trained on ``data_dir``; trained once per process."""
-    key = (data_dir, str(seed), normalization)
-    if key not in _TRAINED:
-        out = job_dir(spark, f"train_pneumonia_classifier_{normalization}")
-        backbone, head, _ = run_train_classifier(studies(spark, data_dir), png_files(spark, data_dir), out, seed,
-                                                 normalization, augment=True)
-        _TRAINED[key] = (backbone, head, f"{out}/model", out)
-    return _TRAINED[key][:3]
+def saved_or_trained(spark: SparkSession, data_dir: str, model_path: str | None, normalization: str = "rescale"):
+    """(backbone, head, normalization) of the model saved at ``model_path``; without one, of a newly trained model."""
+    if model_path is None:
+        out = job_dir(spark, "train_pneumonia_classifier")
+        run_train_classifier(studies(spark, data_dir), png_files(spark, data_dir), out, SEED, normalization, augment=True)
+        model_path = f"{out}/model"
+    return mo.load_model(spark, model_path)
 
 
-def train_pneumonia_classifier(spark: SparkSession, data_dir: str, seed=SEED) -> DataFrame:
+def train_pneumonia_classifier(spark: SparkSession, data_dir: str, seed=SEED, out_dir: str | None = None) -> DataFrame:
     """Validation studies with their label and the trained classifier's score.
 
-    Training uses a fresh random affine copy of every training image in each epoch.
+    Training uses a fresh random affine copy of every training image in each
+    epoch.  The model is saved in ``out_dir``/model.
     """
-    out = job_dir(spark, "train_pneumonia_classifier")
-    backbone, head, scores = run_train_classifier(studies(spark, data_dir), png_files(spark, data_dir), out, seed,
-                                                  augment=True)
-    _TRAINED[(data_dir, str(seed), "rescale")] = (backbone, head, f"{out}/model", out)
-    return scores
+    out = out_dir or job_dir(spark, "train_pneumonia_classifier")
+    return run_train_classifier(studies(spark, data_dir), png_files(spark, data_dir), out, seed, augment=True)[2]
 
 
 def score_with(images: DataFrame, backbone, head, normalization: str = "rescale", key: str = "path") -> DataFrame:
@@ -115,20 +112,19 @@ def score_with(images: DataFrame, backbone, head, normalization: str = "rescale"
     return mo.backbone_features(rows, backbone, normalization).select(key, mo.score_expr(head).alias("score"))
 
 
-def score_images(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A probability for every decodable image from the trained classifier."""
-    backbone, head, _ = trained_model(spark, data_dir)
-    return score_with(_images(png_files(spark, data_dir)), backbone, head)
+def score_images(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """A probability for every decodable image from the saved or a newly trained classifier."""
+    return score_with(_images(png_files(spark, data_dir)), *saved_or_trained(spark, data_dir, model_path))
 
 
-def export_and_reload_model(spark: SparkSession, data_dir: str) -> DataFrame:
+def export_and_reload_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Scores of every image before and after writing and reloading the model.
 
     Both models score the same feature rows, computed once per image.
     """
-    backbone, head, _ = trained_model(spark, data_dir)
+    backbone, head, normalization = saved_or_trained(spark, data_dir, model_path)
     path = job_dir(spark, "export_and_reload_model")
-    mo.save_model(spark, backbone, head, path)
+    mo.save_model(spark, backbone, head, path, normalization)
     backbone2, head2, normalization = mo.load_model(spark, path)
     imgs = _images(png_files(spark, data_dir)).select("path", "height", "width", "pixels")
     same_backbone = all(np.array_equal(a, b) for a, b in zip(backbone.kernels, backbone2.kernels)) and \
@@ -166,14 +162,16 @@ def write_rejected_report(files: DataFrame, out_dir: str) -> DataFrame:
     return files.sparkSession.read.parquet(f"{out_dir}/rejected")
 
 
-def screen_dicom_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def screen_dicom_files(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Whole inference job over the DICOM files; rejected files are also reported
     with their tags in a written table.
 
-    Screening z-scores each image, so it uses a classifier trained on z-scored
-    images (the normalisation is part of the stored model).
+    Screening z-scores each image, so the classifier must have been trained on
+    z-scored images (the normalisation is part of the saved model).
     """
-    backbone, head, _ = trained_model(spark, data_dir, normalization="standardize")
+    backbone, head, normalization = saved_or_trained(spark, data_dir, model_path, "standardize")
+    if normalization != "standardize":
+        raise ValueError("screening needs a model trained on z-scored images")
     files = dicom_files(spark, data_dir)
     write_rejected_report(files, job_dir(spark, "screen_dicom_files"))
     return run_screen_dicoms(files, backbone, head)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -38,7 +37,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
+        if sc.master.split("[")[0] != "local":
             raise RuntimeError("set spark.checkpoint.dir to a shared folder for job outputs")
         root = tempfile.mkdtemp(prefix="pulmo-")
         sc.setCheckpointDir(root)
@@ -53,18 +52,6 @@ def job_dir(spark: SparkSession, job: str, run_id: str | None = None) -> str:
     return f"{checkpoint_root(spark)}/pulmo/{job}/{run}"
 
 
-def ensure_local_dir(path: str) -> str:
-    """Create a local folder when the path is a local one (no scheme or file:)."""
-    if path.startswith("file:"):
-        path_local = path[len("file:"):]
-    elif "://" in path:
-        return path
-    else:
-        path_local = path
-    os.makedirs(path_local, exist_ok=True)
-    return path
-
-
 def cut_lineage(df):
     """Writes ``df`` once as a Parquet table in a new folder under the shared
     checkpoint folder and returns the table read back.
