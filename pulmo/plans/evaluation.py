@@ -9,8 +9,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulmo.functions import labels
 from pulmo.operators import evaluation as ev
-from pulmo.session import job_dir
+from pulmo.operators import history as hi
+from pulmo.operators import profiling
+from pulmo.plans.common import SQL_STUDIES, sql_tokens, studies
+from pulmo.plans.history import TRAINING_HISTORY_REVIEW_SQL
+from pulmo.session import cut_lineage, job_dir
 from pulmo.sources import tables
 
 G = ev.GROUP
@@ -272,3 +277,80 @@ SELECT g.run_id, g.epoch, g.split, g.label, g.bin, (g.bin - 1) / 20 AS lower, g.
 FROM g LEFT JOIN c ON g.run_id = c.run_id AND g.epoch = c.epoch AND g.split = c.split AND g.label = c.label
                   AND g.bin = c.bin
 """
+
+
+def evaluate_by_subgroup(spark: SparkSession, data_dir: str, t: float = 0.35) -> DataFrame:
+    """How well each run separates and decides within genders, views, age groups and findings; writes the table."""
+    age = F.when(F.col("patient_age") < 18, "minor").when(F.col("patient_age") <= 100, "adult")
+    pair = lambda attribute, value: F.struct(F.lit(attribute).alias("attribute"), value.alias("value"))
+    findings = F.transform(F.coalesce(F.array_distinct(labels.label_tokens()), F.array().cast("array<string>")),
+                           lambda token: pair("finding", token))
+    groups = F.concat(F.array(pair("patient_gender", F.col("patient_gender")), pair("view_position", F.col("view_position")),
+                              pair("age_group", age)), findings)
+    members = studies(spark, data_dir).select("image_index", F.inline(groups)).where("value is not null")
+    by = G + ["attribute", "value"]
+    counts = cut_lineage(ev.score_counts(_scored(spark, data_dir).join(members, "image_index"), by))
+    above = F.col("score") > t
+    rates = counts.groupBy(*by).agg(
+        (F.sum(F.when(above, F.col("pos")).otherwise(0)) / F.nullif(F.first("P"), F.lit(0))).alias("sensitivity"),
+        (F.sum(F.when(above, 0).otherwise(F.col("neg"))) / F.nullif(F.first("N"), F.lit(0))).alias("specificity"))
+    return cut_lineage(ev.roc_auc(counts, by).join(rates, by).select(
+        *by, "positives", "negatives", "auc", "sensitivity", "specificity"))
+
+
+EVALUATE_BY_SUBGROUP_SQL = SQL_STUDIES + f"""
+, sr AS (SELECT DISTINCT * FROM model_scores WHERE score IS NOT NULL AND NOT isnan(score)),
+g AS (SELECT image_index, 'patient_gender' AS attribute, patient_gender AS value FROM studies
+      UNION ALL SELECT image_index, 'view_position', view_position FROM studies
+      UNION ALL SELECT image_index, 'age_group', CASE WHEN patient_age < 18 THEN 'minor' WHEN patient_age <= 100 THEN 'adult' END
+                FROM studies
+      UNION ALL SELECT image_index, 'finding', unnest(list_distinct({sql_tokens()})) FROM studies),
+r AS (SELECT run_id, epoch, split, attribute, value, label, score FROM sr JOIN g USING (image_index) WHERE value IS NOT NULL),
+k AS (SELECT *, rank() OVER w + (count(*) OVER (PARTITION BY run_id, epoch, split, attribute, value, score) - 1) / 2 AS place
+      FROM r WINDOW w AS (PARTITION BY run_id, epoch, split, attribute, value ORDER BY score)),
+c AS (SELECT run_id, epoch, split, attribute, value, count(*) FILTER (WHERE label = 1) AS positives,
+             count(*) FILTER (WHERE label = 0) AS negatives, sum(place) FILTER (WHERE label = 1) AS places,
+             count(*) FILTER (WHERE label = 1 AND score > 0.35) AS hits,
+             count(*) FILTER (WHERE label = 0 AND score <= 0.35) AS passes FROM k GROUP BY ALL)
+SELECT run_id, epoch, split, attribute, value, positives, negatives,
+       CASE WHEN positives > 0 AND negatives > 0
+            THEN (places - positives * (positives + 1) / 2) / (positives * negatives) END AS auc,
+       CASE WHEN positives > 0 THEN hits / positives END AS sensitivity,
+       CASE WHEN negatives > 0 THEN passes / negatives END AS specificity
+FROM c
+"""
+
+
+def choose_release_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each run's best checkpoint with its threshold of highest F1, ranked by validation loss; writes the table."""
+    best = cut_lineage(hi.review(tables.load(spark, data_dir, "epoch_log"))
+                       .where("best_epoch is not null").select("run_id", "best_epoch", "best_val_loss"))
+    ranked = profiling.ordered_position(best.withColumn("_order", F.struct("best_val_loss", "run_id")), "_order", "rank")
+    scored = _scored(spark, data_dir).where("split = 'val'").join(
+        best.select("run_id", F.col("best_epoch").alias("epoch")), ["run_id", "epoch"])
+    run = ["run_id"]
+    counts = cut_lineage(ev.score_counts(scored, run))
+    f1 = F.struct("f1", (-F.col("threshold")).alias("lower"), "precision", "recall")
+    chosen = ev.f1_by_threshold(counts, run).where("f1 is not null").groupBy(*run).agg(F.max(f1).alias("m")).select(
+        *run, (-F.col("m.lower")).alias("threshold"), "m.precision", "m.recall", "m.f1")
+    areas = ev.roc_auc(counts, run).join(ev.average_precision(counts, run), run)
+    return cut_lineage(ranked.join(areas, run, "left").join(chosen, run, "left").select(
+        "rank", "run_id", "best_epoch", "best_val_loss",
+        F.coalesce(F.col("positives") + F.col("negatives"), F.lit(0)).alias("scored"),
+        "auc", "average_precision", "threshold", "precision", "recall", "f1"))
+
+
+CHOOSE_RELEASE_MODEL_SQL = f"""
+WITH runs AS (SELECT run_id, best_epoch, best_val_loss FROM ({TRAINING_HISTORY_REVIEW_SQL}) WHERE best_epoch IS NOT NULL),
+a AS ({ROC_AUC_SQL}), p AS ({AVERAGE_PRECISION_SQL}), f AS ({F1_BY_THRESHOLD_SQL}),
+n AS (SELECT run_id, epoch, count(*) AS scored FROM (SELECT DISTINCT * FROM model_scores)
+      WHERE split = 'val' AND score IS NOT NULL AND NOT isnan(score) GROUP BY ALL),
+t AS (SELECT * FROM f WHERE split = 'val' AND f1 IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY run_id, epoch ORDER BY f1 DESC, threshold) = 1)
+SELECT row_number() OVER (ORDER BY best_val_loss, runs.run_id)::INTEGER AS rank, runs.run_id, best_epoch, best_val_loss,
+       coalesce(n.scored, 0) AS scored, a.auc, p.average_precision, t.threshold, t.precision, t.recall, t.f1
+FROM runs LEFT JOIN n ON n.run_id = runs.run_id AND n.epoch = best_epoch
+LEFT JOIN a ON a.run_id = runs.run_id AND a.epoch = best_epoch AND a.split = 'val'
+LEFT JOIN p ON p.run_id = runs.run_id AND p.epoch = best_epoch AND p.split = 'val'
+LEFT JOIN t ON t.run_id = runs.run_id AND t.epoch = best_epoch
+"""

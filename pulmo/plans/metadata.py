@@ -454,3 +454,46 @@ LABEL_COUNT_DISTRIBUTION_SQL = SQL_STUDIES + f"""
                count(*) AS studies FROM studies WHERE finding_labels IS NOT NULL GROUP BY 1)
 SELECT findings, studies::BIGINT AS studies, studies / sum(studies) OVER () AS share FROM c
 """
+
+
+def finding_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each finding appears, persists or resolves between a patient's consecutive visits.
+
+    A visit is one follow-up number of a patient; 'No Finding' makes a visit
+    without findings.  Visits are numbered per patient, so a finding persists
+    when its next visit is also the patient's next.
+    """
+    found = F.array_except(labels.label_tokens(), F.array(F.lit("No Finding")))
+    rows = (studies(spark, data_dir).where("finding_labels is not null")
+            .select("patient_id", "follow_up", F.explode_outer(found).alias("finding")).distinct())
+    patient = Window.partitionBy("patient_id")
+    numbered = rows.select("patient_id", "finding", F.dense_rank().over(patient.orderBy("follow_up")).alias("visit"),
+                           (F.col("follow_up") < F.max("follow_up").over(patient)).alias("has_next"))
+    again = F.lead("visit").over(Window.partitionBy("patient_id", "finding").orderBy("visit")) == F.col("visit") + 1
+    counts = numbered.where("finding is not null").withColumn("again", F.coalesce(again, F.lit(False))).groupBy(
+        "finding").agg(F.count(F.lit(1)).alias("visits"), F.count_if("again").alias("persisted"),
+                       F.count_if("has_next").alias("earlier"), F.count_if(F.col("visit") > 1).alias("later"))
+    return counts.select("finding", "visits", (F.col("later") - F.col("persisted")).alias("appeared"), "persisted",
+                         (F.col("earlier") - F.col("persisted")).alias("resolved"),
+                         F.when(F.col("earlier") > 0, F.col("persisted") / F.col("earlier")).alias("persistence"))
+
+
+FINDING_PROGRESSION_SQL = SQL_STUDIES + f"""
+, s AS (SELECT patient_id, follow_up, {TOK} AS tokens FROM studies WHERE finding_labels IS NOT NULL),
+v AS (SELECT patient_id, follow_up, lead(follow_up) OVER (PARTITION BY patient_id ORDER BY follow_up) AS next
+      FROM (SELECT DISTINCT patient_id, follow_up FROM s)),
+f AS (SELECT DISTINCT patient_id, follow_up, finding
+      FROM (SELECT patient_id, follow_up, unnest(tokens) AS finding FROM s) WHERE finding <> 'No Finding'),
+pairs AS (
+  SELECT coalesce(a.finding, b.finding) AS finding, a.finding IS NOT NULL AS early, b.finding IS NOT NULL AS late
+  FROM (SELECT f.*, v.next FROM f JOIN v USING (patient_id, follow_up) WHERE v.next IS NOT NULL) a
+  FULL JOIN (SELECT f.*, v.follow_up AS before FROM f JOIN v ON v.patient_id = f.patient_id AND v.next = f.follow_up) b
+  ON a.patient_id = b.patient_id AND a.follow_up = b.before AND a.finding = b.finding),
+p AS (SELECT finding, count(*) FILTER (WHERE late AND NOT early) AS appeared,
+             count(*) FILTER (WHERE late AND early) AS persisted,
+             count(*) FILTER (WHERE early AND NOT late) AS resolved FROM pairs GROUP BY finding)
+SELECT n.finding, n.visits, coalesce(appeared, 0) AS appeared, coalesce(persisted, 0) AS persisted,
+       coalesce(resolved, 0) AS resolved,
+       CASE WHEN persisted + resolved > 0 THEN persisted / (persisted + resolved) END AS persistence
+FROM (SELECT finding, count(*) AS visits FROM f GROUP BY finding) n LEFT JOIN p USING (finding)
+"""

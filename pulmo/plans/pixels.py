@@ -198,3 +198,27 @@ def cohort_intensity_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole pixel job: cohorts, linked and decoded images, pooled histogram and modes."""
     return run_cohort_intensity_study(studies(spark, data_dir), png_files(spark, data_dir),
                                       job_dir(spark, "cohort_intensity_study"))
+
+
+def cohort_intensity_distance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far apart the pooled intensity distributions of every two cohorts lie."""
+    return histogram_distances(cohort_intensity_histogram(spark, data_dir))
+
+
+def histogram_distances(histogram: DataFrame) -> DataFrame:
+    """Per pair of cohorts, the summed and the largest gap between their cumulative intensity shares.
+
+    The sum is the least mean change of intensity that turns one distribution
+    into the other.  Works on one row per cohort and in-band intensity.
+    """
+    cohort = Window.partitionBy("cohort")
+    values = F.explode(F.sequence(F.lit(px.BAND_LOW + 1), F.lit(px.BAND_HIGH - 1))).alias("intensity")
+    grid = histogram.select("cohort").distinct().select("cohort", values)
+    shares = cut_lineage(grid.join(histogram, ["cohort", "intensity"], "left").select(
+        "cohort", "intensity", (F.coalesce(F.sum("n").over(cohort.orderBy("intensity")), F.lit(0))
+                                / F.sum("n").over(cohort)).alias("share")))
+    first = shares.select(F.col("cohort").alias("cohort_a"), "intensity", F.col("share").alias("a"))
+    second = shares.select(F.col("cohort").alias("cohort_b"), "intensity", F.col("share").alias("b"))
+    gap = F.abs(F.col("a") - F.col("b"))
+    return (first.join(second, "intensity").where("cohort_a < cohort_b").groupBy("cohort_a", "cohort_b")
+            .agg(F.sum(gap).alias("distance"), F.max(gap).alias("max_gap")))

@@ -7,7 +7,7 @@ same portable hash: the first eight hex digits of md5('<seed>/<stage>:<key>').
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pulmo.functions import labels
@@ -15,6 +15,7 @@ from pulmo.operators import linking, profiling, sampling as sa
 from pulmo.operators import studies as st
 from pulmo.plans.common import SQL_STUDIES, sql_tokens, studies, studies_with_target
 from pulmo.plans.files import SQL_PNG, png_files
+from pulmo.plans.metadata import AGE_HISTOGRAM_SQL
 from pulmo.session import cut_lineage, job_dir
 
 SEED = 42
@@ -207,3 +208,53 @@ SELECT patient_id, count(*) FILTER (WHERE split = 'train')::BIGINT AS train_stud
 FROM split GROUP BY patient_id
 HAVING count(*) FILTER (WHERE split = 'train') > 0 AND count(*) FILTER (WHERE split = 'val') > 0
 """
+
+
+def patient_split_profile(spark: SparkSession, data_dir: str, seed=SEED) -> DataFrame:
+    """Ages and genders on both sides of the patient-level split, on the same ten age bins.
+
+    Shows whether splitting by patient keeps the sides comparable.
+    """
+    sides = patient_level_split(spark, data_dir, seed).select("image_index", "split")
+    age = F.when(F.col("patient_age") <= 100, F.col("patient_age")).alias("patient_age")
+    rows = cut_lineage(studies(spark, data_dir).select("image_index", age, "patient_gender").join(sides, "image_index")
+                       .groupBy("split", "patient_age", "patient_gender").agg(F.count(F.lit(1)).alias("n")))
+    per_side = [F.coalesce(F.sum(F.when(F.col("split") == side, F.col("n"))), F.lit(0)).alias(side)
+                for side in ("train", "val")]
+    bins = profiling.numeric_histogram(rows, "patient_age", 10).select("bin", "lower", "upper")
+    whole = F.broadcast(bins.agg(F.min("lower").alias("lo"), F.max("upper").alias("hi")).withColumn("_all", F.lit(0)))
+    place = F.floor((F.col("patient_age") - F.col("lo")) * 10 / (F.col("hi") - F.col("lo"))) + 1
+    by_bin = (rows.where("patient_age is not null").withColumn("_all", F.lit(0)).join(whole, "_all")
+              .groupBy(F.least(place, F.lit(10)).cast("int").alias("bin")).agg(*per_side))
+    ages = bins.join(by_bin, "bin", "left").select(
+        F.lit("patient_age").alias("attribute"), F.col("bin").cast("string").alias("value"), "lower", "upper", "train", "val")
+    nothing = F.lit(None).cast("double")
+    genders = rows.where("patient_gender is not null").groupBy("patient_gender").agg(*per_side).select(
+        F.lit("patient_gender").alias("attribute"), F.col("patient_gender").alias("value"),
+        nothing.alias("lower"), nothing.alias("upper"), "train", "val")
+    sides = F.inline(F.array(*[F.struct(F.lit(side).alias("split"), F.coalesce(side, F.lit(0)).alias("n"))
+                               for side in ("train", "val")]))
+    counts = ages.unionByName(genders).select("attribute", "value", "lower", "upper", sides)
+    total = F.sum("n").over(Window.partitionBy("split", "attribute"))
+    return counts.select("split", "attribute", "value", "lower", "upper", "n",
+                         F.when(total > 0, F.col("n") / total).alias("share"))
+
+
+PATIENT_SPLIT_PROFILE_SQL = f"""
+WITH sides AS ({PATIENT_LEVEL_SPLIT_SQL}), h AS ({AGE_HISTOGRAM_SQL}),
+s AS (SELECT DISTINCT e.image_index, e.patient_age, e.patient_gender, sides.split
+      FROM study_entries e JOIN sides USING (image_index)),
+r AS (SELECT min(lower) AS lo, max(upper) AS hi FROM h),
+a AS (SELECT split, least(floor((patient_age - lo) * 10 / (hi - lo)) + 1, 10)::INTEGER AS bin, count(*) AS n
+      FROM s, r WHERE patient_age <= 100 GROUP BY ALL),
+both_sides AS (SELECT unnest(['train', 'val']) AS split),
+c AS (SELECT b.split, 'patient_age' AS attribute, h.bin::VARCHAR AS value, h.lower, h.upper, coalesce(a.n, 0) AS n
+      FROM both_sides b CROSS JOIN h LEFT JOIN a ON a.split = b.split AND a.bin = h.bin
+      UNION ALL
+      SELECT b.split, 'patient_gender', g.patient_gender, NULL, NULL,
+             (SELECT count(*) FROM s WHERE s.split = b.split AND s.patient_gender = g.patient_gender)
+      FROM both_sides b CROSS JOIN (SELECT DISTINCT patient_gender FROM s WHERE patient_gender IS NOT NULL) g)
+SELECT split, attribute, value, lower, upper, n,
+       CASE WHEN sum(n) OVER w > 0 THEN n / sum(n) OVER w END AS share
+FROM c WINDOW w AS (PARTITION BY split, attribute)
+"""

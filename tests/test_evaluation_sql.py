@@ -20,6 +20,8 @@ PAIRS = {
                                     evaluation.SCORE_DISTRIBUTION_BY_CLASS_SQL),
     "auc_by_epoch": (evaluation.auc_by_epoch, evaluation.AUC_BY_EPOCH_SQL),
     "evaluate_classifier_run": (evaluation.evaluate_classifier_run, evaluation.EVALUATE_CLASSIFIER_RUN_SQL),
+    "evaluate_by_subgroup": (evaluation.evaluate_by_subgroup, evaluation.EVALUATE_BY_SUBGROUP_SQL),
+    "choose_release_model": (evaluation.choose_release_model, evaluation.CHOOSE_RELEASE_MODEL_SQL),
     "select_checkpoint": (history.select_checkpoint, history.SELECT_CHECKPOINT_SQL),
     "early_stop_epoch": (history.early_stop_epoch, history.EARLY_STOP_EPOCH_SQL),
     "training_history_review": (history.training_history_review, history.TRAINING_HISTORY_REVIEW_SQL),

@@ -27,6 +27,7 @@ PAIRS = {
     "age_histogram_by_class": (metadata.age_histogram_by_class, metadata.AGE_HISTOGRAM_BY_CLASS_SQL),
     "findings_per_patient": (metadata.findings_per_patient, metadata.FINDINGS_PER_PATIENT_SQL),
     "label_count_distribution": (metadata.label_count_distribution, metadata.LABEL_COUNT_DISTRIBUTION_SQL),
+    "finding_progression": (metadata.finding_progression, metadata.FINDING_PROGRESSION_SQL),
     "clean_study_metadata": (cleaning.clean_study_metadata, cleaning.CLEAN_STUDY_METADATA_SQL),
     "clean_sample_metadata": (cleaning.clean_sample_metadata, cleaning.CLEAN_SAMPLE_METADATA_SQL),
     "select_cohorts": (cohorts.select_cohorts, cohorts.SELECT_COHORTS_SQL),

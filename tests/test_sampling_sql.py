@@ -16,6 +16,7 @@ PAIRS = {
     "patient_level_split": (sampling.patient_level_split, sampling.PATIENT_LEVEL_SPLIT_SQL),
     "random_rows": (sampling.random_rows, sampling.RANDOM_ROWS_SQL),
     "assign_batches": (sampling.assign_batches, sampling.ASSIGN_BATCHES_SQL),
+    "patient_split_profile": (sampling.patient_split_profile, sampling.PATIENT_SPLIT_PROFILE_SQL),
     "patient_leakage_report": (sampling.patient_leakage_report, sampling.PATIENT_LEAKAGE_REPORT_SQL),
 }
 
