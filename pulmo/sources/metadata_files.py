@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import io
+import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -24,27 +25,42 @@ _PARSED = T.StructType([T.StructField(c, T.StringType()) for c in ("path", "dial
 def _records(path: str, content: bytes | None) -> Iterator[dict]:
     """The records of one file, or one row that says why there are none."""
     try:
-        text = (content or b"").decode("utf-8")
+        source = io.StringIO((content or b"").decode("utf-8"), newline="")
         # An empty field reads as None, a quoted empty one as empty text.
-        lines = csv.reader(io.StringIO(text, newline=""), quoting=csv.QUOTE_NOTNULL, strict=True)
+        lines = csv.reader(source, quoting=csv.QUOTE_NOTNULL, strict=True)
         header = next(lines, None)
-        dialect = DIALECTS.get(tuple(name or "" for name in header or ()))
-        if dialect is None:
-            yield {"path": path, "error": "other_header" if header else "empty_file"}
-            return
-        for fields in lines:
-            if len(fields) == len(header):
-                yield {"path": path, "dialect": dialect, **dict(zip(CANONICAL, fields))}
-            else:
-                yield {"path": path, "dialect": dialect, "error": "field_count"}
     except UnicodeDecodeError:
         yield {"path": path, "error": "not_utf8"}
+        return
     except csv.Error:
         yield {"path": path, "error": "bad_quotes"}
+        return
+    dialect = DIALECTS.get(tuple(name or "" for name in header or ()))
+    if dialect is None:
+        yield {"path": path, "error": "other_header" if header else "empty_file"}
+        return
+    while True:
+        start = source.tell()
+        try:
+            fields = next(lines, None)
+        except csv.Error:
+            yield {"path": path, "dialect": dialect, "error": "bad_quotes"}
+            # A quote left open takes in the records after it, so reading goes on at the next line.
+            source.seek(start)
+            source.readline()
+            continue
+        if fields is None:
+            return
+        if len(fields) == len(header):
+            yield {"path": path, "dialect": dialect, **dict(zip(CANONICAL, fields))}
+        else:
+            yield {"path": path, "dialect": dialect, "error": "field_count"}
 
 
 def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     schema = pa.schema([(f.name, pa.string()) for f in _PARSED])
+    # Fields of any length are read whole.
+    csv.field_size_limit(sys.maxsize)
     for batch in batches:
         rows = []
         for path, content in zip(batch.column("path"), batch.column("content")):
@@ -60,9 +76,10 @@ def parse_metadata_files(files: DataFrame) -> DataFrame:
     """Every record of every file with its path, dialect and, if it is rejected, the reason as ``error``.
 
     Texts stay as written.  A record is rejected when its number of fields
-    differs from the header's (``field_count``) or a column holds something
-    that is no number of its type (``not_a_number``).  Files that are empty,
-    have another header, are not UTF-8 or break off inside quotes give one
+    differs from the header's (``field_count``), a column holds something that
+    is no number of its type (``not_a_number``), or text follows a closing
+    quote or a quote stays open (``bad_quotes``); the records after it are read.
+    Files that are empty, have another header or are not UTF-8 give one
     rejected row.
     """
     raw = files.select("path", "content").mapInArrow(_parse, _PARSED)

@@ -102,6 +102,18 @@ def test_delivered_csv_keeps_values_as_written(spark):
                        ("2", "other_header"): 1, ("3", "not_utf8"): 1}
 
 
+def test_records_after_a_rejected_one_are_read(spark):
+    # Made-up records; the quotes of two are broken on purpose.
+    rest = ",x,1,2,58,M,PA,10,20,0.1,0.2,"
+    long = "y" * 200_000
+    names = ["a", '"b"z', "c", '"d', "e", f'"{long}"', '"f\n1"', "g"]
+    content = "\n".join([",".join(FULL_CSV_HEADERS), *[name + rest for name in names]])
+    parsed = metadata_files.parse_metadata_files(_files(spark, [content.encode()])).cache()
+    read = [r["image_index"] for r in metadata_files.accepted_records(parsed).collect()]
+    assert read == ["a", "c", "e", long, "f\n1", "g"]
+    assert [r[1:] for r in metadata_files.rejected_records(parsed).collect()] == [("bad_quotes", 2)]
+
+
 def test_study_export_reads_back_from_csv(spark, odd_dir):
     stored = load(spark, odd_dir, "study_entries")
     out = io.StringIO()
