@@ -18,14 +18,19 @@ from pulmo.llm.text import U64, mix, shingles, utf8
 
 # Up to this many differing features, the whole set is one partition.
 FEW = 5
+# Ways in which the features of a set are dealt to partitions, one after the other, until few parts are empty.
+DEALS = 6
+# From this percentage on, sets have features enough to leave few parts empty; below, the first deal is the last.
+DENSE = 80
 # Signatures of this many rows are combined in a task before the shuffle.
 COMBINED = 1 << 20
 # Sets compared at once in one task, per side.
 SIDE = 1024
 # Features counted at once when sets are compared.
 COLUMNS = 4096
-# Sets that agree in fewer of the POINTS of their sketches are not compared; small sets always are.
+# Sets of SMALL features or more that agree in fewer of the POINTS of their sketches are not compared.
 POINTS, AGREE, SMALL = 64, 22, 32
+BUCKETS = 64
 _AROUND = np.arange(POINTS, dtype=U64) * U64(2**64 // POINTS)
 
 
@@ -39,9 +44,13 @@ class PartEnum:
     one of its parts is then equal, and each part is a signature.  Small sets
     use one partition and leave out any ``k`` parts.
 
-    Some spare partitions keep empty parts out of the signatures: only a set
-    with more such partitions than spares signs them, so sets without a common
-    feature do not meet.
+    Empty parts are no signatures, so sets without a common feature do not meet.
+    Some spare partitions make up for them: a set with no more partitions with
+    empty parts than spares meets all its matches by its other parts.  A set
+    with more also signs the next of DEALS, in which features are dealt anew
+    and, where there are many partitions, to more spares.  Two sets that miss
+    each other in one deal thus both sign the next.  Only in the last deal, which
+    hardly any set reaches at 80 percent or more, do empty parts sign.
     """
 
     def __init__(self, percent: int):
@@ -49,7 +58,7 @@ class PartEnum:
             raise ValueError("percent must be above 0 and at most 100")
         self.percent = percent
         self._bands = [(1, 100 // percent)]
-        self._plans: dict[int, tuple] = {}
+        self._plans: dict[tuple[int, int], tuple] = {}
 
     def band(self, size: int) -> int:
         """The number of the band that holds sets of ``size`` features."""
@@ -62,28 +71,29 @@ class PartEnum:
             low, high = (middle + 1, high) if self._bands[middle][1] < size else (low, middle)
         return low
 
-    def _plan(self, band: int) -> tuple[int, int, np.ndarray, int]:
+    def _plan(self, band: int, deal: int) -> tuple[int, int, np.ndarray, int]:
         """Partitions, parts in each, the part subsets that sign, and spare partitions."""
-        if band not in self._plans:
+        if (band, deal) not in self._plans:
             differing = (100 - self.percent) * 2 * self._bands[band][1] // (100 + self.percent)
             if differing <= FEW:
                 parts = differing + 3 if differing else 1
                 chosen, partitions, spare = itertools.combinations(range(parts), parts - differing), 1, 0
             else:
                 needed = differing // 2 + 1
-                spare = 1 + needed // 16
+                # The smallest set that signs leaves about a fifth of the partitions with an empty part at 80 percent.
+                spare = 1 + needed // (2 if deal else 4 if DENSE <= self.percent < 85 else 16)
                 parts, chosen, partitions = 2, itertools.combinations(range(2), 1), needed + spare
             subsets = np.zeros((0, parts), U64)
             for some in chosen:
                 row = np.zeros((1, parts), U64)
                 row[0, list(some)] = 1
                 subsets = np.concatenate([subsets, row])
-            self._plans[band] = partitions, parts, subsets, spare
-        return self._plans[band]
+            self._plans[band, deal] = partitions, parts, subsets, spare
+        return self._plans[band, deal]
 
-    def _of_band(self, features: np.ndarray, band: int) -> np.ndarray:
-        partitions, parts, subsets, spare = self._plan(band)
-        dealt = mix(features + U64(2 * band + 1))
+    def _of_band(self, features: np.ndarray, band: int, deal: int = 0) -> np.ndarray:
+        partitions, parts, subsets, spare = self._plan(band, deal)
+        dealt = mix(features + U64((deal << 32) + 2 * band + 1))
         cell = ((dealt >> U64(32)) % U64(partitions * parts)).astype(np.int64)
         cells = partitions * parts
         held = np.bincount(cell, minlength=cells)
@@ -93,12 +103,14 @@ class PartEnum:
         sums = (low.astype(U64) + (high.astype(U64) << U64(32))).reshape(partitions, parts)
         total = sums @ subsets.T
         counts = held.reshape(partitions, parts) @ subsets.T.astype(np.int64)
-        place = np.arange(total.size, dtype=U64).reshape(total.shape) + U64(band << 40)
+        place = np.arange(total.size, dtype=U64).reshape(total.shape) + U64((band << 40) + (deal << 32))
         signed = mix(mix(total) + mix(place))
         empty = counts == 0
-        if empty.any() and np.count_nonzero(empty.any(axis=1)) <= spare:
+        if np.count_nonzero(empty.any(axis=1)) <= spare:
             return signed[~empty]
-        return signed.ravel()
+        if deal == DEALS - 1 or self.percent < DENSE:
+            return signed.ravel()
+        return np.concatenate([signed[~empty], self._of_band(features, band, deal + 1)])
 
     def signatures(self, features: np.ndarray) -> np.ndarray:
         """Signatures of a set of distinct 64-bit hashes; none for the empty set."""
@@ -119,17 +131,22 @@ def set_key(features: np.ndarray) -> int:
     return int(np.array([total], U64).view(np.int64)[0])
 
 
-def sketch(features: np.ndarray) -> bytes:
-    """One byte for the first feature after each of POINTS places on the circle of hashes.
+def sketch(features: np.ndarray, percent: int) -> bytes:
+    """What tells sets apart that cannot match, in one byte for each point or feature.
 
-    The share of places on which two sets agree is near their Jaccard likeness.
-    For sets of SMALL features or more that match at 80 percent, too few agree
-    once in some ten million pairs of the smallest, and far less often in others.
+    Sets of SMALL features or more have the first feature after each of POINTS
+    places on the circle of hashes.  The share of places on which two sets agree
+    is near their Jaccard likeness.  For sets that match at 80 percent, too few
+    agree once in some ten million pairs of the smallest, and far less often in
+    others.  Smaller sets, and those that can match one, have all their features.
     """
+    listed = b""
+    if len(features) * percent <= (SMALL - 1) * 100:
+        listed = (mix(features) >> U64(56)).astype(np.uint8).tobytes()
     if len(features) < SMALL:
-        return b""
+        return listed
     after = np.searchsorted(features, _AROUND) % len(features)
-    return (mix(features[after]) >> U64(56)).astype(np.uint8).tobytes()
+    return (mix(features[after]) >> U64(56)).astype(np.uint8).tobytes() + listed
 
 
 def _signed(id_type: T.DataType) -> T.StructType:
@@ -171,7 +188,7 @@ def _sign(words: int, percent: int, arrow: pa.Schema):
                 key = set_key(features)
                 keys.append(key if len(features) else None)
                 sizes.append(len(features))
-                sketches.append(sketch(features))
+                sketches.append(sketch(features, percent))
                 if percent < 100:
                     signatures.append(scheme.signatures(features))
                     nodes.append(np.full(len(signatures[-1]), key, np.int64))
@@ -230,18 +247,39 @@ def _roots(near: np.ndarray) -> np.ndarray:
     return root
 
 
-def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _may_match(sketches: list[bytes], percent: int):
+    """A function of some sets and one set, by number: which of them can match it by their sketches."""
+    points = np.frombuffer(b"".join(s[:POINTS] if len(s) >= POINTS else bytes(POINTS) for s in sketches),
+                           np.uint8).reshape(-1, POINTS)
+    large = np.array([len(s) >= POINTS for s in sketches], bool)
+    listed = [s[POINTS:] if len(s) >= POINTS else s for s in sketches]
+    sizes = np.array([len(s) for s in listed], np.int64)
+    # Features of a set by the last bits of their bytes: two sets have no more in common than these counts.
+    cells = np.repeat(np.arange(len(sketches)) * BUCKETS, sizes) + np.frombuffer(b"".join(listed), np.uint8) % BUCKETS
+    counts = np.bincount(cells, minlength=len(sketches) * BUCKETS).astype(np.uint8).reshape(-1, BUCKETS)
+
+    def near(some: np.ndarray, one: int) -> np.ndarray:
+        found = large[some] & large[one]
+        if large[one]:
+            found &= (points[some] == points[one]).sum(axis=1) >= AGREE
+        if sizes[one]:
+            both = np.flatnonzero(sizes[some] > 0)
+            common = np.minimum(counts[some[both]], counts[one]).sum(axis=1, dtype=np.int64)
+            found[both] = common * 100 >= percent * (sizes[some[both]] + sizes[one] - common)
+        return found
+    return near
+
+
+def _likely(percent: int):
     """Links sets of one group whose sketches let them match, along a tree instead of in all pairs."""
     def tree(nodes: list[int], sketches: list[bytes]) -> list[tuple[int, int]]:
-        held = np.frombuffer(b"".join(s or bytes(POINTS) for s in sketches), np.uint8).reshape(-1, POINTS)
-        small = np.array([not s for s in sketches])
+        may_match = _may_match(sketches, percent)
         left, links = np.arange(len(nodes)), []
         while len(left) > 1:
             front, left = [left[0]], left[1:]
             root = nodes[front[0]]
             while front and len(left):
-                at = front.pop()
-                near = small[left] | small[at] | ((held[left] == held[at]).sum(axis=1) >= AGREE)
+                near = may_match(left, front.pop())
                 links += [(nodes[i], root) for i in left[near]]
                 front += left[near].tolist()
                 left = left[~near]
@@ -251,17 +289,20 @@ def _likely(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         a, b = zip(*links) if links else ((), ())
         return pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], names=["a", "b"])
 
-    group, nodes, sketches = None, [], []
-    for batch in batches:
-        links = []
-        for key, node, held in zip(*(batch.column(c).to_pylist() for c in ("group", "node", "sketch"))):
-            if key != group:
-                links += tree(nodes, sketches)
-                group, nodes, sketches = key, [], []
-            nodes.append(node)
-            sketches.append(held)
-        yield answer(links)
-    yield answer(tree(nodes, sketches))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        group, nodes, sketches = None, [], []
+        for batch in batches:
+            links = []
+            for key, node, held in zip(*(batch.column(c).to_pylist() for c in ("group", "node", "sketch"))):
+                if key != group:
+                    links += tree(nodes, sketches) if len(nodes) > 1 else []
+                    group, nodes, sketches = key, [], []
+                nodes.append(node)
+                sketches.append(held)
+            yield answer(links)
+        if len(nodes) > 1:
+            yield answer(tree(nodes, sketches))
+    return run
 
 
 _COMPARED = "node long, root long, links long"
@@ -310,6 +351,20 @@ def _compare(words: int, percent: int):
     return run
 
 
+def _met(signed: DataFrame) -> DataFrame:
+    """The documents, and the sets that share a signature with another, as a ``group``.
+
+    Other signatures of the same sets are told by the sets' common name.  It is
+    made of extremes, so it does not matter how often a set comes with a signature.
+    """
+    same = Window.partitionBy("signature")
+    low, high = F.min("node").over(same), F.max("node").over(same)
+    least = F.min(F.xxhash64("node")).over(same)
+    return (signed.select("node", "document", low.alias("low"), high.alias("high"), least.alias("least"))
+            .where("document is not null or low != high")
+            .select("node", "document", F.xxhash64("low", "high", "least").alias("group")))
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id",
                    text: str = "text") -> DataFrame:
     """Groups documents whose word shingles are linked by Jaccard likeness.
@@ -329,16 +384,12 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     schema = _signed(docs.schema[key].dataType)
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
     signed = source.mapInArrow(_sign(words, percent, to_arrow_schema(schema)), schema)
-    # The sets of one signature; other signatures of the same sets are told by the sets' common name.
-    same = Window.partitionBy("signature")
-    met = write_once(signed.select("node", "document", F.min("node").over(same).alias("low"),
-                                   F.max("node").over(same).alias("high"), F.bit_xor("node").over(same).alias("group"))
-                     .where("document is not null or low != high").drop("low", "high"))
+    met = write_once(_met(signed))
     documents = met.where("document is not null").select("document.*", "node")
     sketches = documents.where("node is not null").groupBy("node").agg(F.min("sketch").alias("sketch"))
     meetings = (met.where("document is null").select("group", "node").distinct().join(sketches, "node")
                 .repartition("group").sortWithinPartitions("group", "node"))
-    clusters = components(meetings.mapInArrow(_likely, "a long, b long"))
+    clusters = components(meetings.mapInArrow(_likely(percent), "a long, b long"))
 
     # One document stands for each set that has a candidate.
     sizes = clusters.groupBy("component").count().select(

@@ -74,6 +74,32 @@ def test_matching_sets_share_a_signature(percent):
         assert set(scheme.signatures(one).tolist()) & set(scheme.signatures(other).tolist())
 
 
+@pytest.mark.parametrize("size", [20, 24, 30, 60, 300])
+def test_unrelated_sets_share_no_signature(size):
+    draw, scheme = np.random.default_rng(size), jaccard_join.PartEnum(80)
+    signed = [set(scheme.signatures(draw.integers(0, 2**63, size, dtype=np.uint64)).tolist()) for _ in range(300)]
+    assert len(set().union(*signed)) == sum(map(len, signed))
+
+
+def test_repeated_sets_keep_their_groups_apart(spark):
+    rows = [(signature, node, None) for signature, pair in enumerate([(1, 2), (3, 4), (5, 6)]) for node in pair * 2]
+    rows += [(9, 2, None), (9, 1, None)]
+    signed = spark.createDataFrame(rows, "signature long, node long, document string")
+    groups = jaccard_join._met(signed).groupBy("group").agg(F.sort_array(F.collect_set("node")).alias("nodes")).collect()
+    assert sorted(r["nodes"] for r in groups) == [[1, 2], [3, 4], [5, 6]]
+
+
+def test_short_sets_are_near_their_matches_only():
+    draw = np.random.default_rng(5)
+    for size in (4, 20, 31, 32, 38, 39, 200):
+        one = np.sort(draw.integers(0, 2**63, size, dtype=np.uint64))
+        match = one[:-(-size * 80 // 100)]
+        others = [np.sort(draw.integers(0, 2**63, n, dtype=np.uint64)) for n in (20, 31, 35, 200)]
+        near = jaccard_join._may_match([jaccard_join.sketch(s, 80) for s in (one, match, *others)], 80)
+        assert near(np.arange(1, 6), 0).tolist() == [True] + [False] * 4
+        assert near(np.arange(6), 1).tolist() == [True, True] + [False] * 4
+
+
 def test_components_of_paths_and_rings(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 102), (102, 101), (101, 100), (7, 7)]
     found = {r["node"]: r["component"] for r in tables.components(spark.createDataFrame(edges, "a long, b long")).collect()}
