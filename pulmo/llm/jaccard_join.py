@@ -139,7 +139,10 @@ def sketch(features: np.ndarray, percent: int) -> bytes:
     is near their Jaccard likeness.  For sets that match at 80 percent, too few
     agree once in some ten million pairs of the smallest, and far less often in
     others.  Smaller sets, and those that can match one, have all their features.
+    Below 80 percent matches could agree in too few places, so there is no sketch.
     """
+    if percent < 80:
+        return b""
     listed = b""
     if len(features) * percent <= (SMALL - 1) * 100:
         listed = (mix(features) >> U64(56)).astype(np.uint8).tobytes()
@@ -273,6 +276,8 @@ def _may_match(sketches: list[bytes], percent: int):
 def _likely(percent: int):
     """Links sets of one group whose sketches let them match, along a tree instead of in all pairs."""
     def tree(nodes: list[int], sketches: list[bytes]) -> list[tuple[int, int]]:
+        if percent < 80:
+            return [(node, nodes[0]) for node in nodes[1:]]
         may_match = _may_match(sketches, percent)
         left, links = np.arange(len(nodes)), []
         while len(left) > 1:

@@ -5,6 +5,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -100,6 +101,16 @@ def test_short_sets_are_near_their_matches_only():
         assert near(np.arange(6), 1).tolist() == [True, True] + [False] * 4
 
 
+def test_no_match_at_half_likeness_is_ruled_out():
+    draw, links = np.random.default_rng(6), 0
+    for _ in range(1000):
+        union = draw.integers(0, 2**64, 100, dtype=np.uint64)
+        pair = [jaccard_join.sketch(np.sort(s), 50) for s in (union[:75], union[25:])]
+        batch = pa.RecordBatch.from_pydict({"group": [1, 1], "node": [1, 2], "sketch": pair})
+        links += sum(b.num_rows for b in jaccard_join._likely(50)(iter([batch])))
+    assert links == 1000
+
+
 def test_components_of_paths_and_rings(spark):
     edges = [(i, i + 1) for i in range(40)] + [(100, 102), (102, 101), (101, 100), (7, 7)]
     found = {r["node"]: r["component"] for r in tables.components(spark.createDataFrame(edges, "a long, b long")).collect()}
