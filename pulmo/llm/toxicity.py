@@ -72,18 +72,20 @@ def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label",
                  used: int = 4_096, penalty: float = 0.01) -> ToxicityModel:
     """Fits the classifier on ``labelled`` texts (label 0 or 1; other rows are left out).
 
-    At most about ``most_rows`` labelled rows are used, drawn by a hash of the
-    text.  A feature's log-count ratio compares the shares of toxic and clean
+    At most about ``most_rows`` labelled rows are used, drawn by a hash of all
+    columns of ``labelled``: with a key among them, copies of a text are drawn
+    one by one.  A feature's log-count ratio compares the shares of toxic and clean
     texts that hold it; the ``used`` features that tell the labels apart best
     (by likelihood ratio) enter a logistic regression, scaled by their ratio.
     Without rows of both labels the model gives every text the share of toxic
     rows, 0.0 when there are none.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"),
+                           F.xxhash64(*labelled.columns).alias("draw")).where("label in (0, 1)")
     share = most_rows / max(rows.count(), 1)
     if share < 1:
-        rows = rows.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = write_once(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
+        rows = rows.where(F.pmod("draw", F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = write_once(rows.drop("draw").repartition(rows.sparkSession.sparkContext.defaultParallelism))
     counted = (rows.mapInArrow(_document_counts, "feature long, clean long, toxic long")
                .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     counted = write_once(counted)

@@ -204,6 +204,17 @@ def test_held_out_accuracy(spark, data_root):
         assert held.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
 
 
+def test_copies_of_a_text_are_drawn_one_by_one(spark, monkeypatch):
+    sizes = []
+    write = toxicity.write_once
+    monkeypatch.setattr(toxicity, "write_once", lambda df: sizes.append((kept := write(df)).count()) or kept)
+    for copied in range(8):
+        rows = [(i, f"text {copied}", 0) for i in range(2000)]
+        toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, label int"), most_rows=500)
+        assert 350 < sizes[0] < 650
+        sizes.clear()
+
+
 def test_models_without_both_labels(spark):
     none = spark.createDataFrame([], "text string, label int")
     assert toxicity.fit_toxicity(none).score("any") < 0.5
