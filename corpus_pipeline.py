@@ -27,13 +27,16 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_similar(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keeps the document with the smallest key of each group linked by 80 percent of common five-word shingles.
+    """Keeps one row, with the smallest key, of each group linked by 80 percent of common five-word shingles.
 
-    Documents without words are linked with nothing and stay; rows that repeat a key stay together.
+    Rows are told apart by a number of their own, so keys may repeat or be null; a row with a key goes
+    before one without.  Documents without words are linked with nothing and stay.
     """
-    grouped = similar_groups(docs, words=5, percent=80)
-    dropped = grouped.where("doc_id != component_id").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+    numbered = write_once(docs.withColumn("_row", F.monotonically_increasing_id()))
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    grouped = similar_groups(numbered.select(place.alias("_place"), "text"), words=5, percent=80, key="_place")
+    dropped = grouped.where("_place._row != component_id._row").select("_place._row")
+    return numbered.join(dropped, "_row", "left_anti").select(docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

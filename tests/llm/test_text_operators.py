@@ -270,6 +270,15 @@ def test_empty_tables(spark):
     assert nearest_vectors.nearest_vectors(vectors, F.col("vec_id") == 0).count() == 0
 
 
+def test_one_row_of_similar_ones_stays(spark):
+    draw = np.random.default_rng(8)
+    one, other, third = (" ".join(map(str, draw.integers(0, 10**6, 60))) for _ in range(3))
+    rows = [(1, one), (2, one + " more"), (2, other), (3, third), (3, third), (None, third), (None, one), (4, None), (4, None)]
+    table = spark.createDataFrame([(i, t, "en", "s", 1) for i, t in rows], DOCS)
+    kept = [(r["doc_id"], r["text"]) for r in corpus_pipeline.drop_similar(spark, table, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, one), (2, other), (3, third), (4, None), (4, None)], key=str)
+
+
 def test_pipeline_keeps_columns_and_clean_rows(spark, docs, tmp_path):
     labels = docs.select("doc_id", F.lit(1).alias("quality"), F.lit(0).alias("toxic"))
     docs.write.parquet(f"{tmp_path}/documents.parquet")
