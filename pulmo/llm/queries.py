@@ -15,6 +15,7 @@ from pulmo.llm.mixing import mix_sources, word_count
 from pulmo.llm.nearest_vectors import nearest_vectors
 from pulmo.llm.packing import number_sequences, split_documents
 from pulmo.llm.secrets import KINDS, fit_random_strings, labelled_strings, secret_spans
+from pulmo.llm.source_audit import source_divergences
 from pulmo.llm.tables import write_once
 from pulmo.llm.toxicity import fit_toxicity, toxicity_scores
 from pulmo.llm.url_rules import judge_urls
@@ -122,3 +123,8 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     pieces = split_documents(_table(spark, data_dir, "documents"), tokenizer_path())
     digests = pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")
     return number_sequences(digests).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the terms that stand out in each."""
+    return source_divergences(_table(spark, data_dir, "documents"))
