@@ -13,6 +13,7 @@ from pulmo.llm.hilbert_shards import hilbert_shards
 from pulmo.llm.jaccard_join import similar_groups
 from pulmo.llm.mixing import mix_sources, word_count
 from pulmo.llm.nearest_vectors import nearest_vectors
+from pulmo.llm.personal_data import FORMS, fit_personal_data, personal_spans
 from pulmo.llm.packing import number_sequences, split_documents
 from pulmo.llm.secrets import KINDS, fit_random_strings, labelled_strings, secret_spans
 from pulmo.llm.source_audit import source_divergences
@@ -128,3 +129,13 @@ def pack_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def audit_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the sources of each language differ in their words, and the terms that stand out in each."""
     return source_divergences(_table(spark, data_dir, "documents"))
+
+
+def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in all documents: known forms, and what the trained span classifier adds."""
+    docs = _table(spark, data_dir, "documents").select("doc_id", "text")
+    found = docs.select("doc_id", personal_spans(F.col("text"), fit_personal_data(docs)).alias("found"))
+    known = F.filter("found", lambda s: s.kind.isin(*FORMS))
+    count = lambda kind: F.size(F.filter("found", lambda s: s.kind == kind)).cast("long").alias(f"n_{kind}")
+    return found.select("doc_id", *[count(k) for k in FORMS], F.sha2(_joined(known), 256).alias("base_sha256"),
+                        _joined(F.col("found")).alias("spans"))
