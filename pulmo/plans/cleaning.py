@@ -50,10 +50,22 @@ def cleaned_samples(studies: DataFrame) -> DataFrame:
                     "patient_gender", "view_position", "labels", "target"))
 
 
+def new_version(out_dir: str) -> tuple[str, str]:
+    """The name and folder of a version that readers do not see yet."""
+    version = uuid.uuid4().hex
+    return version, f"{out_dir}/versions/{version}"
+
+
+def publish(spark: SparkSession, out_dir: str, version: str) -> None:
+    """Makes a complete version the one that readers see."""
+    now = datetime.datetime.now(datetime.timezone.utc)
+    spark.createDataFrame([(version, now)], PUBLISHED).coalesce(1).write.mode("append").parquet(f"{out_dir}/published")
+
+
 def _write_version(entries: DataFrame, clean, out_dir: str, extra_counts=()) -> DataFrame:
     """Writes studies/, quarantine/ and report/ of a new version from one resolved table and publishes it."""
-    spark, version = entries.sparkSession, uuid.uuid4().hex
-    folder = f"{out_dir}/versions/{version}"
+    spark = entries.sparkSession
+    version, folder = new_version(out_dir)
     st.with_copy_counts(entries).write.parquet(f"{folder}/resolved")
     rows = spark.read.parquet(f"{folder}/resolved")
     rows.where("_versions > 1").drop("_versions").write.parquet(f"{folder}/quarantine")
@@ -62,8 +74,7 @@ def _write_version(entries: DataFrame, clean, out_dir: str, extra_counts=()) ->
              F.count_distinct(F.when(F.col("_versions") > 1, F.col("image_index"))).alias("keys_quarantined"),
              *extra_counts).write.parquet(f"{folder}/report")
     clean(rows.where("_versions = 1").drop("_versions", "_copies")).write.parquet(f"{folder}/studies")
-    now = datetime.datetime.now(datetime.timezone.utc)
-    spark.createDataFrame([(version, now)], PUBLISHED).coalesce(1).write.mode("append").parquet(f"{out_dir}/published")
+    publish(spark, out_dir, version)
     return spark.read.parquet(f"{folder}/studies")
 
 

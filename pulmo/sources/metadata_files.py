@@ -8,7 +8,7 @@ import sys
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,6 +18,8 @@ DIALECTS = {tuple(FULL_CSV_HEADERS): "full", tuple(SAMPLE_CSV_HEADERS): "sample"
 # Columns that must hold a number of this type where they hold anything.
 NUMBERS = {"follow_up": "int", "patient_id": "bigint", "width": "int", "height": "int",
            "spacing_x": "double", "spacing_y": "double"}
+# How numbers are written; a cast alone also takes texts such as '0.168f' and 'NaN'.
+WHOLE, DECIMAL = r"^\s*[+-]?[0-9]+\s*$", r"^\s*[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?\s*$"
 RECORDS_PER_BATCH = 10_000
 _PARSED = T.StructType([T.StructField(c, T.StringType()) for c in ("path", "dialect", "error", *CANONICAL)])
 
@@ -72,6 +74,11 @@ def _parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
 
+def _number(column: str, kind: str) -> Column:
+    """The column's text as a number of ``kind``; null where it is none."""
+    return F.when(F.col(column).rlike(DECIMAL if kind == "double" else WHOLE), F.col(column).try_cast(kind))
+
+
 def parse_metadata_files(files: DataFrame) -> DataFrame:
     """Every record of every file with its path, dialect and, if it is rejected, the reason as ``error``.
 
@@ -83,9 +90,9 @@ def parse_metadata_files(files: DataFrame) -> DataFrame:
     rejected row.
     """
     raw = files.select("path", "content").mapInArrow(_parse, _PARSED)
-    typed = {c: F.col(c).try_cast(kind) for c, kind in NUMBERS.items()}
+    typed = {c: _number(c, kind) for c, kind in NUMBERS.items()}
     wrong = [F.col(c).isNotNull() & number.isNull() for c, number in typed.items()]
-    age = (F.col("dialect") == "full") & F.col("patient_age").isNotNull() & F.col("patient_age").try_cast("int").isNull()
+    age = (F.col("dialect") == "full") & F.col("patient_age").isNotNull() & _number("patient_age", "int").isNull()
     bad = age
     for one in wrong:
         bad = bad | one
