@@ -30,7 +30,8 @@ def available() -> list[str]:
         for fn_name, fn in inspect.getmembers(mod, inspect.isfunction):
             sig = inspect.signature(fn)
             if (fn.__module__ == mod.__name__ and not fn_name.startswith(("_", "run_"))
-                    and list(sig.parameters)[:2] == ["spark", "data_dir"] and sig.return_annotation == "DataFrame"):
+                    and [p for p in sig.parameters.values() if p.default is p.empty] == [
+                        sig.parameters.get("spark"), sig.parameters.get("data_dir")] and sig.return_annotation == "DataFrame"):
                 names.append(f"{short}.{fn_name}")
     return sorted(names)
 

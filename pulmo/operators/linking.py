@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pulmo.functions.paths import base_name, image_folder, is_png_path
+from pulmo.session import cut_lineage
 
 
 def image_catalog(files: DataFrame) -> DataFrame:
@@ -57,6 +58,32 @@ def duplicate_names(files: DataFrame) -> DataFrame:
     return g.where(F.col("copies") >= 2)
 
 
+# A membership filter has this many slots of 64 bits, so every task gets it at a fixed size.  Below ten
+# million paths it lets through fewer than one file in seven that is not asked for.
+SLOTS = 1 << 20
+_BIT = "shiftleft(1L, int(shiftrightunsigned(xxhash64(path), 58)))"
+
+
+def with_membership(files: DataFrame, paths: DataFrame, out: str = "wanted", slots: int = SLOTS) -> DataFrame:
+    """Adds ``out``: whether a file's path is in ``paths``, without moving file contents.
+
+    A filter of fixed size tells where a path cannot be.  The files that it lets
+    through by mistake are found on paths alone; that short table then corrects
+    the answer, so it is exact.
+    """
+    slot = F.pmod(F.xxhash64("path"), F.lit(slots)).alias("_slot")
+    bits = cut_lineage(paths.select(slot, F.expr(_BIT).alias("_bit")).groupBy("_slot").agg(F.bit_or("_bit").alias("_bits")))
+
+    def maybe(df: DataFrame) -> DataFrame:
+        near = F.coalesce(F.col("_bits").bitwiseAND(F.expr(_BIT)) != 0, F.lit(False))
+        return df.select("*", slot).join(F.broadcast(bits), "_slot", "left").withColumn(out, near).drop("_slot", "_bits")
+
+    mistaken = cut_lineage(maybe(files.select("path")).where(out).join(paths.select("path"), "path", "left_anti").select(
+        "path", F.lit(True).alias("_mistaken")))
+    return (maybe(files).join(mistaken, "path", "left").withColumn(out, F.col(out) & F.col("_mistaken").isNull())
+            .select(*files.columns, out))
+
+
 def files_for_paths(files: DataFrame, paths: DataFrame) -> DataFrame:
     """The file rows whose path is in ``paths``, chosen before any decoding."""
-    return files.join(paths.select("path").distinct(), "path", "left_semi")
+    return with_membership(files, paths).where("wanted").drop("wanted")

@@ -11,12 +11,10 @@ nothing for them.
 
 from __future__ import annotations
 
-import datetime
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulmo import versions
 from pulmo.functions import ages, labels
 from pulmo.operators import studies as st
 from pulmo.plans.common import SQL_STUDIES, sample_entries, sql_tokens, study_entries
@@ -26,9 +24,6 @@ from pulmo.session import job_dir
 TOK = sql_tokens()
 
 
-PUBLISHED = "version string, published_at timestamp"
-
-
 def cleaned_studies(studies: DataFrame) -> DataFrame:
     """Cleaned rows of the resolved studies of the full export (no writing)."""
     s = st.prune_columns(studies)
@@ -50,22 +45,10 @@ def cleaned_samples(studies: DataFrame) -> DataFrame:
                     "patient_gender", "view_position", "labels", "target"))
 
 
-def new_version(out_dir: str) -> tuple[str, str]:
-    """The name and folder of a version that readers do not see yet."""
-    version = uuid.uuid4().hex
-    return version, f"{out_dir}/versions/{version}"
-
-
-def publish(spark: SparkSession, out_dir: str, version: str) -> None:
-    """Makes a complete version the one that readers see."""
-    now = datetime.datetime.now(datetime.timezone.utc)
-    spark.createDataFrame([(version, now)], PUBLISHED).coalesce(1).write.mode("append").parquet(f"{out_dir}/published")
-
-
 def _write_version(entries: DataFrame, clean, out_dir: str, extra_counts=()) -> DataFrame:
     """Writes studies/, quarantine/ and report/ of a new version from one resolved table and publishes it."""
     spark = entries.sparkSession
-    version, folder = new_version(out_dir)
+    version, folder = versions.new_version(out_dir)
     st.with_copy_counts(entries).write.parquet(f"{folder}/resolved")
     rows = spark.read.parquet(f"{folder}/resolved")
     rows.where("_versions > 1").drop("_versions").write.parquet(f"{folder}/quarantine")
@@ -74,14 +57,13 @@ def _write_version(entries: DataFrame, clean, out_dir: str, extra_counts=()) ->
              F.count_distinct(F.when(F.col("_versions") > 1, F.col("image_index"))).alias("keys_quarantined"),
              *extra_counts).write.parquet(f"{folder}/report")
     clean(rows.where("_versions = 1").drop("_versions", "_copies")).write.parquet(f"{folder}/studies")
-    publish(spark, out_dir, version)
+    versions.publish(spark, out_dir, version)
     return spark.read.parquet(f"{folder}/studies")
 
 
 def published(spark: SparkSession, out_dir: str, table: str = "studies") -> DataFrame:
     """``table`` (studies, quarantine or report) of the version published last in ``out_dir``."""
-    last = spark.read.schema(PUBLISHED).parquet(f"{out_dir}/published").agg(F.max_by("version", "published_at")).first()[0]
-    return spark.read.parquet(f"{out_dir}/versions/{last}/{table}")
+    return spark.read.parquet(f"{versions.latest(spark, out_dir)}/{table}")
 
 
 def run_clean_study_metadata(entries: DataFrame, out_dir: str) -> DataFrame:

@@ -16,6 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulmo import versions
 from pulmo.operators import deliveries as de
 from pulmo.plans import cleaning
 from pulmo.plans.common import studies
@@ -45,7 +46,7 @@ def run_merge_exports(files: DataFrame, out_dir: str, current: DataFrame | None
     if current is None:
         current, decided, conflicts = (cleaning.published(spark, out_dir, t) for t in ("studies", "decided", "quarantine"))
         current = current.drop("change")
-    version, folder = cleaning.new_version(out_dir)
+    version, folder = versions.new_version(out_dir)
 
     def written(df: DataFrame, table: str) -> DataFrame:
         df.write.parquet(f"{folder}/{table}")
@@ -65,7 +66,7 @@ def run_merge_exports(files: DataFrame, out_dir: str, current: DataFrame | None
     merged = written(de.merge_studies(current, cleaning.cleaned_studies(single)), "studies")
     written(merged.groupBy("change").agg(F.count("*").alias("studies")).union(
         quarantine.agg(F.lit("quarantined"), F.count_distinct(de.KEY))), "report")
-    cleaning.publish(spark, out_dir, version)
+    versions.publish(spark, out_dir, version)
     return merged
 
 

@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulmo import versions
 from pulmo.operators import cohorts as co
 from pulmo.operators import linking
 from pulmo.plans.cohorts import SQL_MEMBERS
@@ -93,12 +94,6 @@ FROM png GROUP BY base HAVING count(*) >= 2
 """
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm_path)
-
-
 def _with_status(files: DataFrame) -> DataFrame:
     return png.decode_png_files(files).withColumn(
         "status", F.when(F.col("error").isNull(), "image").otherwise("quarantine"))
@@ -117,8 +112,8 @@ def run_ingest_png(files: DataFrame, out_dir: str) -> DataFrame:
     target = f"{out_dir}/decoded"
     todo = files.where(F.col("path").endswith(".png"))
     written = spark.read.schema(_with_status(files).schema)
-    if _exists(spark, target):
-        todo = todo.join(written.parquet(target).select("path"), "path", "left_anti")
+    if versions.exists(spark, target):
+        todo = linking.with_membership(todo, written.parquet(target).select("path"), "done").where("not done").drop("done")
     _with_status(todo).write.mode("append").partitionBy("status").parquet(target)
     return written.parquet(target).where("status = 'image'").select("path", "image_index", "height", "width", "pixels")
 

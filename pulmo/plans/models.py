@@ -3,26 +3,29 @@
 Training builds the seeded training and validation sets, decodes their images
 once, extracts backbone features into a written table, and trains the head one
 Spark job per epoch.  The trained model is written as structure and weights.
-Scoring and screening take the path of such a saved model; without one they
-train a model first.
+Scoring and screening take the path of a saved model; without one they use the
+model trained on the same data, which is trained at most once.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pulmo import versions
 from pulmo.functions import labels
 from pulmo.operators import augment as aug
-from pulmo.operators import dicom_gate, linking, modeling as mo, pixels as px
+from pulmo.operators import dicom_gate, linking, modeling as mo, pixel_model, pixels as px
 from pulmo.plans.common import studies
 from pulmo.plans.dicom import dicom_files
 from pulmo.plans.files import png_files
 from pulmo.plans.pixels import study_images
 from pulmo.plans.sampling import SEED, training_sets
-from pulmo.session import job_dir
-from pulmo.sources import dicom, png
+from pulmo.session import checkpoint_root, cut_lineage, job_dir
+from pulmo.sources import dicom, png, tables
 
 # Device threshold for screening decisions.
 SCREEN_THRESHOLD = 0.32
@@ -36,9 +39,8 @@ def augment_images(spark: SparkSession, data_dir: str, seed=SEED, epochs: int =
     """Random affine copies of each training image with a file, one per epoch."""
     files = png_files(spark, data_dir)
     sets = training_sets(studies(spark, data_dir), files, seed)
-    train = sets.where((F.col("split") == "train") & F.col("path").isNotNull()).select("image_index", "path")
-    decoded = _images(linking.files_for_paths(files, train)).select("path", "height", "width", "pixels")
-    return aug.augment(train.join(decoded, "path"), seed, epochs)
+    train = cut_lineage(sets.where((F.col("split") == "train") & F.col("path").isNotNull()).select("path"))
+    return aug.augment(_images(linking.files_for_paths(files, train)), seed, epochs)
 
 
 def extract_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,13 +89,29 @@ def run_train_classifier(studies_df: DataFrame, files: DataFrame, out_dir: str,
     return backbone, head, spark.read.parquet(f"{out_dir}/val_scores")
 
 
+def trained_once(spark: SparkSession, data_dir: str, normalization: str = "rescale") -> str:
+    """The folder of the model trained on exactly these studies and images; it is trained if there is none yet.
+
+    Models are kept under ``spark.checkpoint.dir`` by what they were trained on.
+    """
+    def content(name: str, columns: list[str]) -> str:
+        table = tables.read_parquet(spark, tables.table_path(data_dir, name), tables.SCHEMAS[name])
+        return str(tuple(table.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(20,0)"))).first()))
+
+    trained_on = [str(SEED), normalization, content("study_entries", tables.STUDY_ENTRIES.names),
+                  content("png_files", ["path", "length", "modification_time"])]
+    home = f"{checkpoint_root(spark)}/pulmo/models/{hashlib.sha256(repr(trained_on).encode()).hexdigest()}"
+    folder = versions.latest(spark, home)
+    if folder is None:
+        version, folder = versions.new_version(home)
+        run_train_classifier(studies(spark, data_dir), png_files(spark, data_dir), folder, SEED, normalization, augment=True)
+        versions.publish(spark, home, version)
+    return f"{folder}/model"
+
+
 def saved_or_trained(spark: SparkSession, data_dir: str, model_path: str | None, normalization: str = "rescale"):
-    """(backbone, head, normalization) of the model saved at ``model_path``; without one, of a newly trained model."""
-    if model_path is None:
-        out = job_dir(spark, "train_pneumonia_classifier")
-        run_train_classifier(studies(spark, data_dir), png_files(spark, data_dir), out, SEED, normalization, augment=True)
-        model_path = f"{out}/model"
-    return mo.load_model(spark, model_path)
+    """(backbone, head, normalization) of the model saved at ``model_path``; without one, of the data's own model."""
+    return mo.load_model(spark, model_path or trained_once(spark, data_dir, normalization))
 
 
 def train_pneumonia_classifier(spark: SparkSession, data_dir: str, seed=SEED, out_dir: str | None = None) -> DataFrame:
@@ -135,46 +153,50 @@ def export_and_reload_model(spark: SparkSession, data_dir: str, model_path: str
     return feats.select("path", mo.score_expr(head).alias("score_before"), mo.score_expr(head2).alias("score_after"))
 
 
-def run_screen_dicoms(files: DataFrame, backbone, head, threshold: float = SCREEN_THRESHOLD) -> DataFrame:
-    """Gate every DICOM file; score accepted ones on z-scored, resized, three-channel input.
+def score_with_saved(images: DataFrame, model_path: str) -> DataFrame:
+    """Replaces ``pixels`` by the ``score`` of the model saved at ``model_path``, of either kind."""
+    spark = images.sparkSession
+    if mo.model_kind(spark, model_path) == pixel_model.KIND:
+        return pixel_model.pixel_scores(images, pixel_model.load_pixel_model(spark, model_path))
+    backbone, head, normalization = mo.load_model(spark, model_path)
+    if normalization != "standardize":
+        raise ValueError("screening needs a model of z-scored images")
+    return mo.backbone_features(images, backbone, normalization).withColumn("score", mo.score_expr(head)).drop("features")
+
+
+REPORTED = ["path", "error", "modality", "body_part", "patient_position", "view_position", "reject_reason"]
+
+
+def run_screen_dicoms(files: DataFrame, model_path: str, out_dir: str, threshold: float = SCREEN_THRESHOLD) -> DataFrame:
+    """Gates every DICOM file and scores the accepted ones with a saved model, whose inputs are z-scored.
 
-    One pass over the parsed table: rejected files carry no pixels into the
-    backbone and keep a null score and decision, so nothing is joined back.
+    Each file is parsed once: its tags, gate outcome, score and decision are
+    written to screened/, and the rejected files with their tags to rejected/,
+    both in ``out_dir``.  Returns the screened table.
     """
-    parsed = dicom_gate.gate(dicom.read_dicom_files(files))
-    gated = parsed.select("path", "accepted", "reject_reason", F.col("rows").alias("height"),
-                          F.col("columns").alias("width"),
-                          F.when(F.col("accepted"), F.col("pixels")).alias("pixels"))
-    scored = mo.backbone_features(gated, backbone, "standardize").select(
-        "path", "accepted", "reject_reason", mo.score_expr(head).alias("score"))
+    spark = files.sparkSession
+    gated = dicom_gate.gate(dicom.read_dicom_files(files)).select(
+        *REPORTED, "accepted", F.col("rows").alias("height"), F.col("columns").alias("width"),
+        F.when(F.col("accepted"), F.col("pixels")).alias("pixels"))
     usable = F.col("accepted") & F.col("score").isNotNull() & ~F.isnan("score")
-    return scored.select(
-        "path", "accepted", "reject_reason", F.when(usable, F.col("score")).alias("score"),
-        F.when(usable, F.when(F.col("score") > threshold, "positive").otherwise("negative")).alias("decision"))
+    score_with_saved(gated, model_path).select(
+        *REPORTED, "accepted", F.when(usable, F.col("score")).alias("score"),
+        F.when(usable, F.when(F.col("score") > threshold, "positive").otherwise("negative")).alias("decision")
+    ).write.parquet(f"{out_dir}/screened")
+    screened = spark.read.parquet(f"{out_dir}/screened")
+    screened.where("not accepted").select(*REPORTED).write.parquet(f"{out_dir}/rejected")
+    return screened
 
 
-def write_rejected_report(files: DataFrame, out_dir: str) -> DataFrame:
-    """Writes rejected/: every rejected file with its tags and reason (headers only)."""
-    gated = dicom_gate.gate(dicom.read_dicom_files(files, with_pixels=False))
-    report = gated.where(~F.col("accepted")).select(
-        "path", "error", "modality", "body_part", "patient_position", "view_position", "reject_reason")
-    report.write.mode("errorifexists").parquet(f"{out_dir}/rejected")
-    return files.sparkSession.read.parquet(f"{out_dir}/rejected")
+def screen_dicoms_saved_model(spark: SparkSession, data_dir: str, model_path: str) -> DataFrame:
+    """Whole inference job over the DICOM files with the model saved at ``model_path``; nothing is trained."""
+    screened = run_screen_dicoms(dicom_files(spark, data_dir), model_path, job_dir(spark, "screen_dicom_files"))
+    return screened.select("path", "accepted", "reject_reason", "score", "decision")
 
 
 def screen_dicom_files(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
-    """Whole inference job over the DICOM files; rejected files are also reported
-    with their tags in a written table.
-
-    Screening z-scores each image, so the classifier must have been trained on
-    z-scored images (the normalisation is part of the saved model).
-    """
-    backbone, head, normalization = saved_or_trained(spark, data_dir, model_path, "standardize")
-    if normalization != "standardize":
-        raise ValueError("screening needs a model trained on z-scored images")
-    files = dicom_files(spark, data_dir)
-    write_rejected_report(files, job_dir(spark, "screen_dicom_files"))
-    return run_screen_dicoms(files, backbone, head)
+    """Whole inference job with the saved model, or else the classifier trained on the data's z-scored images."""
+    return screen_dicoms_saved_model(spark, data_dir, model_path or trained_once(spark, data_dir, "standardize"))
 
 
 def intensity_features(studies_df: DataFrame, files: DataFrame) -> DataFrame:
