@@ -22,8 +22,8 @@ FEW = 5
 DEALS = 6
 # From this percentage on, sets have features enough to leave few parts empty; below, the first deal is the last.
 DENSE = 80
-# Signatures of this many rows are combined in a task before the shuffle.
-COMBINED = 1 << 20
+# Signatures of this many rows are combined in a task before the shuffle, and passed on in slices.
+COMBINED, PASSED = 1 << 19, 1 << 15
 # Sets compared at once in one task, per side.
 SIDE = 1024
 # Features counted at once when sets are compared.
@@ -167,7 +167,7 @@ def _sign(words: int, percent: int, arrow: pa.Schema):
     other set is tied to it by one signature that only the two share, so a large
     group of copies or near copies sends a few rows to the shuffle.
     """
-    def combined(signatures: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
+    def combined(signatures: list[np.ndarray], nodes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
         signature, node = np.concatenate(signatures), np.concatenate(nodes)
         order = np.lexsort((node, signature))
         signature, node = signature[order], node[order]
@@ -178,8 +178,10 @@ def _sign(words: int, percent: int, arrow: pa.Schema):
         tie = mix(mix(ties[:, 0].view(U64)) + ties[:, 1].view(U64))
         signature = np.concatenate([signature[new], tie, tie]).view(np.int64)
         node = np.concatenate([node[new], ties[:, 0], ties[:, 1]])
-        return pa.RecordBatch.from_arrays(
-            [pa.array(signature), pa.array(node), pa.nulls(len(node), arrow.field("document").type)], schema=arrow)
+        for start in range(0, len(node), PASSED):
+            some = node[start:start + PASSED]
+            yield pa.RecordBatch.from_arrays([pa.array(signature[start:start + PASSED]), pa.array(some),
+                                              pa.nulls(len(some), arrow.field("document").type)], schema=arrow)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scheme, signatures, nodes, held = PartEnum(percent), [], [], 0
@@ -197,7 +199,7 @@ def _sign(words: int, percent: int, arrow: pa.Schema):
                     nodes.append(np.full(len(signatures[-1]), key, np.int64))
                     held += len(signatures[-1])
                 if held >= COMBINED:
-                    yield combined(signatures, nodes)
+                    yield from combined(signatures, nodes)
                     signatures, nodes, held = [], [], 0
             node = pa.array(keys, pa.int64())
             # A document meets nothing: the signature of its row is its own.
@@ -207,7 +209,7 @@ def _sign(words: int, percent: int, arrow: pa.Schema):
                                                   fields=list(arrow.field("document").type))
             yield pa.RecordBatch.from_arrays([pa.array(spread), node, document], schema=arrow)
         if held:
-            yield combined(signatures, nodes)
+            yield from combined(signatures, nodes)
     return run
 
 

@@ -18,7 +18,7 @@ from pulmo.llm.packing import number_sequences, split_documents
 from pulmo.llm.secrets import KINDS, fit_random_strings, labelled_strings, secret_spans
 from pulmo.llm.source_audit import source_divergences
 from pulmo.llm.tables import write_once
-from pulmo.llm.toxicity import fit_toxicity, toxicity_scores
+from pulmo.llm.toxicity import fit_toxicity, labelled_texts, toxicity_scores
 from pulmo.llm.url_rules import judge_urls
 
 TOKENIZER = "byte_bpe_50k.json"
@@ -79,8 +79,7 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity of all documents, learnt from four fifths of the labels."""
     docs, labels = _table(spark, data_dir, "documents"), _table(spark, data_dir, "labels")
     held_out = _fold(5) == 0
-    labelled = docs.select("doc_id", "text").join(
-        labels.where(~held_out).select("doc_id", F.col("toxic").alias("label")), "doc_id")
+    labelled = labelled_texts(docs, labels.where(~held_out).withColumnRenamed("toxic", "label"))
     scored = toxicity_scores(docs.select("doc_id", "text"), fit_toxicity(labelled))
     return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 

@@ -68,24 +68,37 @@ def _document_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
          pa.array(np.append(counts[1, held], texts[1]))], names=["feature", "clean", "toxic"])
 
 
-def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label", most_rows: int = 8_000,
-                 used: int = 4_096, penalty: float = 0.01) -> ToxicityModel:
+def drawn(labels: DataFrame, most_rows: int = 8_000) -> DataFrame:
+    """About ``most_rows`` rows of ``labels`` (all, if fewer), drawn by a hash of their columns.
+
+    Drawn from keys and labels alone, the sample is small enough to be sent to
+    the texts, which then need not move.
+    """
+    share = min(most_rows / max(labels.count(), 1), 1)
+    # Hashes are even over all signed 64-bit numbers.
+    return labels.where(F.xxhash64(*labels.columns) <= int(share * 2**64) - 2**63 - 1)
+
+
+def labelled_texts(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
+                   most_rows: int = 8_000) -> DataFrame:
+    """The texts of a bounded sample of ``labels`` (``key`` and ``label``, 0 or 1; other rows are left out)."""
+    sample = drawn(labels.where("label in (0, 1)").select(key, "label"), most_rows)
+    return docs.select(key, F.col(text).alias("text")).join(F.broadcast(sample), key)
+
+
+def fit_toxicity(labelled: DataFrame, text: str = "text", label: str = "label", used: int = 4_096,
+                 penalty: float = 0.01) -> ToxicityModel:
     """Fits the classifier on ``labelled`` texts (label 0 or 1; other rows are left out).
 
-    At most about ``most_rows`` labelled rows are used, drawn by a hash of all
-    columns of ``labelled``: with a key among them, copies of a text are drawn
-    one by one.  A feature's log-count ratio compares the shares of toxic and clean
-    texts that hold it; the ``used`` features that tell the labels apart best
-    (by likelihood ratio) enter a logistic regression, scaled by their ratio.
+    All rows are used; ``labelled_texts`` draws a sample of bounded size.  A
+    feature's log-count ratio compares the shares of toxic and clean texts that
+    hold it; the ``used`` features that tell the labels apart best (by likelihood
+    ratio) enter a logistic regression, scaled by their ratio.
     Without rows of both labels the model gives every text the share of toxic
     rows, 0.0 when there are none.
     """
-    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label"),
-                           F.xxhash64(*labelled.columns).alias("draw")).where("label in (0, 1)")
-    share = most_rows / max(rows.count(), 1)
-    if share < 1:
-        rows = rows.where(F.pmod("draw", F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = write_once(rows.drop("draw").repartition(rows.sparkSession.sparkContext.defaultParallelism))
+    rows = labelled.select(F.col(text).alias("text"), F.col(label).cast("int").alias("label")).where("label in (0, 1)")
+    rows = write_once(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism))
     counted = (rows.mapInArrow(_document_counts, "feature long, clean long, toxic long")
                .groupBy("feature").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic")))
     counted = write_once(counted)

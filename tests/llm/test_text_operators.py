@@ -204,15 +204,13 @@ def test_held_out_accuracy(spark, data_root):
         assert held.agg(F.avg((F.col("predicted") == F.col(label)).cast("int"))).first()[0] >= least
 
 
-def test_copies_of_a_text_are_drawn_one_by_one(spark, monkeypatch):
-    sizes = []
-    write = toxicity.write_once
-    monkeypatch.setattr(toxicity, "write_once", lambda df: sizes.append((kept := write(df)).count()) or kept)
+def test_labelled_sample_keeps_its_size(spark):
+    """Copies of a text are drawn one by one, and a very small share still draws rows."""
     for copied in range(8):
-        rows = [(i, f"text {copied}", 0) for i in range(2000)]
-        toxicity.fit_toxicity(spark.createDataFrame(rows, "doc_id long, text string, label int"), most_rows=500)
-        assert 350 < sizes[0] < 650
-        sizes.clear()
+        docs = spark.createDataFrame([(i, f"text {copied}", 0) for i in range(2000)], "doc_id long, text string, label int")
+        assert 350 < toxicity.labelled_texts(docs.drop("label"), docs.drop("text"), most_rows=500).count() < 650
+    many = spark.range(4_000_000).select(F.col("id").alias("doc_id"), F.lit(1).alias("label"))
+    assert 0 < toxicity.drawn(many, 4).count() < 20
 
 
 def test_models_without_both_labels(spark):
