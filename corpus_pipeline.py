@@ -16,13 +16,13 @@ from pulmo.llm.packing import number_sequences, split_documents
 from pulmo.llm.queries import tokenizer_path
 from pulmo.llm.secrets import fit_random_strings, labelled_strings, masked, secret_spans
 from pulmo.llm.tables import write_once
-from pulmo.llm.toxicity import fit_toxicity, toxicity_scores
+from pulmo.llm.toxicity import fit_toxicity, labelled_texts, toxicity_scores
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leaves out documents whose toxicity score is 0.5 or more; learns from all labels."""
     labels = spark.read.parquet(f"{data_dir.rstrip('/')}/labels.parquet")
-    labelled = docs.select("doc_id", "text").join(labels.select("doc_id", F.col("toxic").alias("label")), "doc_id")
+    labelled = labelled_texts(docs, labels.withColumnRenamed("toxic", "label"))
     return toxicity_scores(docs, fit_toxicity(labelled), score="_score").where("_score < 0.5").select(docs.columns)
 
 
