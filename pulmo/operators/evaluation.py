@@ -120,14 +120,14 @@ def operating_point(f1_rows: DataFrame, t: float = 0.35, group=GROUP) -> DataFra
     """The row whose threshold is nearest ``t``; the lower threshold wins a tie.
 
     Distances are taken between decimals, so that 0.34 and 0.36 around 0.35 are
-    a tie despite binary floating point.  The choice is a
+    a tie despite binary floating point; infinite thresholds are the furthest.  The choice is a
     ``min`` over structs, aggregated partially in every task, so a group with
     many distinct scores is never gathered into one task.
     """
     group = list(group)
     dist = F.abs(F.col("threshold").cast("decimal(38,18)") - F.lit(float(t)).cast("decimal(38,18)"))
-    best = F.min(F.struct(dist.alias("_d"), F.col("threshold"), F.col("precision"), F.col("recall"),
-                          F.col("f1"))).alias("_m")
+    best = F.min(F.struct(dist.isNull().alias("_far"), dist.alias("_d"), F.col("threshold"), F.col("precision"),
+                          F.col("recall"), F.col("f1"))).alias("_m")
     return f1_rows.groupBy(*group).agg(best).select(*group, "_m.threshold", "_m.precision", "_m.recall", "_m.f1")
 
 

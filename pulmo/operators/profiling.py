@@ -140,13 +140,13 @@ def approx_distinct_by_label(df: DataFrame, id_col: str = "patient_id",
 
     Labels whose estimate is under ``exact_below`` are recounted exactly from the
     distinct (label, id) pairs of those labels only; the list of such labels is
-    bounded by the vocabulary and broadcast.  ``studies_rows`` is exact.
+    broadcast if Spark finds it small.  ``studies_rows`` is exact.
     """
     pairs = df.select(F.explode(F.array_distinct(labels.label_tokens(labels_col))).alias("label"), id_col)
     est = pairs.groupBy("label").agg(
         F.approx_count_distinct(id_col, rsd).alias("_est"), F.count(F.lit(1)).alias("studies_rows"))
     small = est.where(F.col("_est") < exact_below).select("label")
-    exact = (pairs.join(F.broadcast(small), "label", "left_semi").distinct()
+    exact = (pairs.join(small, "label", "left_semi").distinct()
              .groupBy("label").agg(F.count(F.lit(1)).alias("_exact")))
     return (est.join(exact, "label", "left")
             .select("label", F.coalesce("_exact", "_est").cast("bigint").alias("patients"),

@@ -129,7 +129,7 @@ def metadata_profile_report(spark: SparkSession, data_dir: str) -> DataFrame:
     age = F.col("patient_age")
     tok_target = F.array_contains(labels.label_tokens(), F.lit(labels.TARGET))
     agg = v.agg(
-        F.sum("_copies").alias("raw_rows"),
+        F.coalesce(F.sum("_copies"), F.lit(0)).alias("raw_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),
         F.count_distinct(F.when(~is_study, F.col("image_index"))).alias("conflicting_keys"),
         F.count_if(is_study).alias("studies"),

@@ -39,9 +39,9 @@ def _bucket(col="run_id"):
 
 
 def one_attempt(df: DataFrame) -> DataFrame:
-    """Rows of one committed attempt per batch (the smallest attempt id; one row per batch is broadcast)."""
+    """Rows of one committed attempt per batch (the smallest attempt id)."""
     first = df.select("batch", "attempt").distinct().groupBy("batch").agg(F.min("attempt").alias("attempt"))
-    return df.join(F.broadcast(first), ["batch", "attempt"])
+    return df.join(first, ["batch", "attempt"])
 
 
 def _process(out_dir: str):
