@@ -78,6 +78,23 @@ def stratified_split(df: DataFrame, class_col: str, key: str, seed, num: int = 1
             .drop("_rank", "quota"))
 
 
+def extend_split(df: DataFrame, class_col: str, key: str, seed, previous: str = "previous_split", num: int = 1,
+                 den: int = 5) -> DataFrame:
+    """Adds ``split``: rows with a ``previous`` side keep it, new ones bring each class back to its share.
+
+    Of the new rows of a class, as many go to 'val' as it lacks of the quota that
+    ``stratified_split`` would set for all rows, the first by hash.  Without any
+    previous side this is ``stratified_split``.
+    """
+    is_new = F.col(previous).isNull()
+    counts = df.groupBy(class_col).agg(F.count("*").alias("n_c"), F.count_if(F.col(previous) == "val").alias("_held"))
+    lacking = (largest_remainder_quotas(counts, class_col, num, den).join(counts.select(class_col, "_held"), class_col)
+               .select(class_col, (F.col("quota") - F.col("_held")).alias("_lacking")))
+    placed = (hash_rank(df.where(is_new), [class_col], f"{seed}/split", key, "_rank").join(F.broadcast(lacking), class_col)
+              .withColumn("split", F.when(F.col("_rank") <= F.col("_lacking"), "val").otherwise("train")).drop("_rank", "_lacking"))
+    return df.where(~is_new).withColumn("split", F.col(previous)).unionByName(placed)
+
+
 def balance_classes(df: DataFrame, seed, key: str = "image_index", split_col: str = "split",
                     target_col: str = "target", ratios=None) -> DataFrame:
     """All positives, and min(negatives, k * positives) seeded negatives per split.

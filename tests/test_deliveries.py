@@ -6,8 +6,9 @@ import os
 import pytest
 
 from pulmo.plans import cleaning, deliveries
-from pulmo.plans.common import studies
+from pulmo.plans.common import studies, study_entries
 from pulmo.plans.metadata import scan_metadata_csv
+from pulmo.plans.sampling import stratified_split
 from pulmo.sources.tables import FILES, load
 
 HEADER = ("Image Index,Finding Labels,Follow-up #,Patient ID,Patient Age,Patient Gender,View Position,"
@@ -94,3 +95,68 @@ def test_stored_deliveries_equal_a_plain_merge(spark, data_root, folder):
     found = [tuple(r) for r in deliveries.merge_study_exports(spark, data_dir).collect()]
     assert {r[0]: r for r in found} == expected and len(found) == len(expected)
     assert {"added", "changed", "unchanged"} == {r[-1] for r in found}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_extended_split_keeps_sides_and_restores_shares(spark, data_root, folder, tmp_path):
+    data_dir, out = os.path.join(data_root, folder), str(tmp_path)
+    before = {r["image_index"]: r["split"] for r in stratified_split(spark, data_dir).collect()}
+    rows = deliveries.extend_stratified_split(spark, data_dir, out_dir=out).collect()
+    merged = {r["image_index"]: r["target"] for r in deliveries.merge_study_exports(spark, data_dir).collect() if r["target"] is not None}
+    assert {r["image_index"]: r["target"] for r in rows} == merged and len(rows) == len(merged)
+    sizes = {c: sum(r["target"] == c for r in rows) for c in (0, 1)}
+    total = -(-len(rows) // 5)
+    quota = {c: n // 5 for c, n in sizes.items()}
+    for c in sorted(sizes, key=lambda c: (-(sizes[c] % 5), -sizes[c], c))[:total - sum(quota.values())]:
+        quota[c] += 1
+    for c in (0, 1):
+        new = [r for r in rows if r["target"] == c and r["previous_split"] is None]
+        held = sum(r["target"] == c and r["previous_split"] == "val" for r in rows)
+        assert sum(r["split"] == "val" for r in new) == max(0, min(len(new), quota[c] - held))
+    assert all(r["previous_split"] == before.get(r["image_index"]) for r in rows)
+    assert all(r["split"] == r["previous_split"] for r in rows if r["previous_split"])
+
+    # The next delivery starts from the published sides and moves none.
+    more = spark.createDataFrame([(f"new{i}", i % 2) for i in range(50)], "image_index string, target int")
+    after = deliveries.run_extend_split(more.union(spark.createDataFrame(list(merged.items()), more.schema)), out).collect()
+    sides = {r["image_index"]: r["split"] for r in rows}
+    assert len(after) == len(rows) + 50 and all(r["split"] == sides.get(r["image_index"], r["split"]) for r in after)
+
+
+def test_split_without_deliveries_is_the_stratified_one(spark, sf_small, tmp_path):
+    first = stratified_split(spark, sf_small)
+    none = spark.createDataFrame([], "image_index string, split string")
+    again = deliveries.run_extend_split(first.drop("split"), str(tmp_path), previous=none)
+    assert sorted(map(tuple, again.drop("previous_split").collect())) == sorted(map(tuple, first.collect()))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_label_patients_equal_a_recount(spark, data_root, folder):
+    data_dir = os.path.join(data_root, folder)
+    days = {r["path"]: r["modification_time"].date() for r in load(spark, data_dir, "metadata_files").select("path", "modification_time").collect()}
+    records = [(None, r[0], r[1]) for r in study_entries(spark, data_dir).select("finding_labels", "patient_id").collect()]
+    records += [(days[r[0]], r[1], r[2]) for r in scan_metadata_csv(spark, data_dir).select("path", "finding_labels", "patient_id").collect()]
+    first = datetime.date.min
+    held, seen, expected = {}, {}, {}
+    for day in sorted({r[0] or first for r in records}):
+        for _, text, patient in [r for r in records if (r[0] or first) == day]:
+            for label in {t.strip() for t in (text or "").split("|")} - {""}:
+                held[label] = held.get(label, 0) + 1
+                seen.setdefault(label, set()).add(patient)
+        expected |= {(None if day == first else day, label): (n, len(seen[label] - {None})) for label, n in held.items()}
+    found = {(r["delivered"], r["label"]): (r["records"], r["patients"]) for r in deliveries.label_patients_by_delivery(spark, data_dir).collect()}
+    assert found == expected
+
+
+def test_later_deliveries_add_to_stored_counts(spark, tmp_path):
+    """Days may come in any order; patients of one day in several runs count once, and many stay within 5 percent."""
+    schema, out = "delivered date, finding_labels string, patient_id long", str(tmp_path)
+    day = lambda n: datetime.date(2026, 7, n)
+    deliveries.run_label_patients(spark.createDataFrame([(day(3), "Mass| Edema\r\n", 1), (day(3), None, 9)], schema), out)
+    deliveries.run_label_patients(spark.createDataFrame([(day(1), "Mass|Mass", 2), (day(3), "Mass", 1), (day(5), "", None)], schema), out)
+    many = spark.range(100_000).selectExpr("date'2026-07-06'", "'Mass'", "id")
+    rows = deliveries.run_label_patients(many.toDF("delivered", "finding_labels", "patient_id"), out).collect()
+    found = {(r["delivered"].day, r["label"]): (r["records"], r["patients"]) for r in rows}
+    records, patients = found.pop((6, "Mass"))
+    assert records == 100_003 and abs(patients - 100_000) < 5_000
+    assert found == {(1, "Mass"): (1, 1), (3, "Mass"): (3, 2), (3, "Edema"): (1, 1), (5, "Mass"): (3, 2), (5, "Edema"): (1, 1), (6, "Edema"): (1, 1)}
