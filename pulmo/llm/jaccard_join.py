@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -22,8 +23,10 @@ FEW = 5
 DEALS = 6
 # From this percentage on, sets have features enough to leave few parts empty; below, the first deal is the last.
 DENSE = 80
-# Signatures of this many rows are combined in a task before the shuffle, and passed on in slices.
-COMBINED, PASSED = 1 << 19, 1 << 15
+# Signatures of this many rows are combined in a task before the shuffle.
+COMBINED = 1 << 19
+# About so many signatures make a bucket, which meets in one task; of each, this many bytes are told apart there.
+GATHERED, TOLD = 1 << 21, 6
 # Sets compared at once in one task, per side.
 SIDE = 1024
 # Features counted at once when sets are compared.
@@ -152,22 +155,52 @@ def sketch(features: np.ndarray, percent: int) -> bytes:
     return (mix(features[after]) >> U64(56)).astype(np.uint8).tobytes() + listed
 
 
+def _bucket_bits(source: DataFrame, percent: int) -> int:
+    """How many leading bits of a signature name its bucket, from the size of all texts.
+
+    A set signs about as often as it may differ from another, in two bands and with some spare.
+    """
+    size = source.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    signatures = 0.45 * size * 2 * (100 - percent) / (100 + percent)
+    return max(0, math.ceil(math.log2(max(signatures, 1) / GATHERED)))
+
+
 def _signed(id_type: T.DataType) -> T.StructType:
-    """Rows of two kinds: a signature and its set, or a document, with the set that it holds."""
+    """Rows of two kinds: packed signatures of one bucket, or a document with the set that it holds."""
     document = T.StructType([T.StructField("id", id_type), T.StructField("size", T.LongType()),
                              T.StructField("sketch", T.BinaryType())])
-    return T.StructType([T.StructField("signature", T.LongType()), T.StructField("node", T.LongType()),
-                         T.StructField("document", document)])
+    packed = T.StructType([T.StructField(name, T.BinaryType()) for name in ("nodes", "counts", "signatures")])
+    return T.StructType([T.StructField("bucket", T.IntegerType()), T.StructField("packed", packed),
+                         T.StructField("node", T.LongType()), T.StructField("document", document)])
+
 
+def pack(signature: np.ndarray, node: np.ndarray) -> tuple[bytes, bytes, bytes]:
+    """Signatures of one bucket by set: each set once, how many follow, and their last TOLD bytes."""
+    order = np.argsort(node, kind="stable")
+    signature, node = signature[order], node[order]
+    # A set with many signatures is listed again after 255 of them, so that a byte holds each count.
+    place = np.arange(len(node)) - np.searchsorted(node, node)
+    starts = np.flatnonzero(place % 255 == 0)
+    counts = np.diff(np.append(starts, len(node))).astype(np.uint8)
+    last = np.ascontiguousarray(signature.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :TOLD])
+    return node[starts].astype("<i8").tobytes(), counts.tobytes(), last.tobytes()
 
-def _sign(words: int, percent: int, arrow: pa.Schema):
-    """A row for each document and each distinct signature of a stretch of documents.
+
+def unpack(nodes: bytes, counts: bytes, signatures: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """The signatures, as told apart in their bucket, and their sets."""
+    wide = np.zeros((len(signatures) // TOLD, 8), np.uint8)
+    wide[:, :TOLD] = np.frombuffer(signatures, np.uint8).reshape(-1, TOLD)
+    return wide.view("<u8").ravel(), np.repeat(np.frombuffer(nodes, "<i8"), np.frombuffer(counts, np.uint8))
+
+
+def _sign(words: int, percent: int, bits: int, arrow: pa.Schema):
+    """A row for each document, and the distinct signatures of stretches of documents, packed by bucket.
 
     Of equal signatures met in one stretch only the first set is passed on.  Each
     other set is tied to it by one signature that only the two share, so a large
-    group of copies or near copies sends a few rows to the shuffle.
+    group of copies or near copies sends little to the shuffle.
     """
-    def combined(signatures: list[np.ndarray], nodes: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
+    def combined(signatures: list[np.ndarray], nodes: list[np.ndarray]) -> pa.RecordBatch:
         signature, node = np.concatenate(signatures), np.concatenate(nodes)
         order = np.lexsort((node, signature))
         signature, node = signature[order], node[order]
@@ -176,16 +209,20 @@ def _sign(words: int, percent: int, arrow: pa.Schema):
         first = node[np.maximum.accumulate(np.where(new, np.arange(len(node)), 0))]
         ties = np.unique(np.stack([node, first], axis=1)[node != first], axis=0)
         tie = mix(mix(ties[:, 0].view(U64)) + ties[:, 1].view(U64))
-        signature = np.concatenate([signature[new], tie, tie]).view(np.int64)
+        signature = np.concatenate([signature[new], tie, tie])
         node = np.concatenate([node[new], ties[:, 0], ties[:, 1]])
-        for start in range(0, len(node), PASSED):
-            some = node[start:start + PASSED]
-            yield pa.RecordBatch.from_arrays([pa.array(signature[start:start + PASSED]), pa.array(some),
-                                              pa.nulls(len(some), arrow.field("document").type)], schema=arrow)
+        bucket = (signature >> U64(64 - bits)).astype(np.int32) if bits else np.zeros(len(signature), np.int32)
+        order = np.argsort(bucket, kind="stable")
+        cuts = np.searchsorted(bucket[order], np.arange(2**bits + 1))
+        held = [b for b in range(2**bits) if cuts[b] < cuts[b + 1]]
+        packed = zip(*[pack(signature[some], node[some]) for some in (order[cuts[b]:cuts[b + 1]] for b in held)])
+        columns = pa.StructArray.from_arrays([pa.array(part, pa.binary()) for part in packed], fields=list(arrow.field("packed").type))
+        return pa.RecordBatch.from_arrays([pa.array(held, pa.int32()), columns, pa.nulls(len(held), pa.int64()),
+                                           pa.nulls(len(held), arrow.field("document").type)], schema=arrow)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scheme, signatures, nodes, held = PartEnum(percent), [], [], 0
-        done = TaskContext.get().partitionId() << 40
+        done = TaskContext.get().partitionId()
         for batch in batches:
             keys, sizes, sketches = [], [], []
             for raw in utf8(batch.column("text")):
@@ -194,22 +231,71 @@ def _sign(words: int, percent: int, arrow: pa.Schema):
                 keys.append(key if len(features) else None)
                 sizes.append(len(features))
                 sketches.append(sketch(features, percent))
-                if percent < 100:
+                if percent < 100 and len(features):
                     signatures.append(scheme.signatures(features))
                     nodes.append(np.full(len(signatures[-1]), key, np.int64))
                     held += len(signatures[-1])
                 if held >= COMBINED:
-                    yield from combined(signatures, nodes)
+                    yield combined(signatures, nodes)
                     signatures, nodes, held = [], [], 0
-            node = pa.array(keys, pa.int64())
-            # A document meets nothing: the signature of its row is its own.
-            spread = mix(np.arange(done, done + len(keys), dtype=U64)).view(np.int64)
+            # Documents meet nothing: they are dealt to all buckets in turn.
+            bucket = pa.array(np.arange(done, done + len(keys)) % 2**bits, pa.int32())
             done += len(keys)
             document = pa.StructArray.from_arrays([batch.column("id"), pa.array(sizes, pa.int64()), pa.array(sketches, pa.binary())],
                                                   fields=list(arrow.field("document").type))
-            yield pa.RecordBatch.from_arrays([pa.array(spread), node, document], schema=arrow)
+            yield pa.RecordBatch.from_arrays([bucket, pa.nulls(len(keys), arrow.field("packed").type), pa.array(keys, pa.int64()),
+                                              document], schema=arrow)
         if held:
-            yield from combined(signatures, nodes)
+            yield combined(signatures, nodes)
+    return run
+
+
+def meetings(signature: np.ndarray, node: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The sets that share a signature with another, as distinct pairs of a group's name and a set.
+
+    Signatures of the same sets are told by a common name.  It is made of
+    extremes, so it does not matter how often a set comes with a signature.
+    """
+    order = np.lexsort((node, signature))
+    signature, node = signature[order], node[order]
+    starts = np.flatnonzero(np.append(True, signature[1:] != signature[:-1]))
+    ends = np.append(starts[1:], len(node))
+    low, high = node[starts], node[ends - 1]
+    least = np.minimum.reduceat(mix(node.view(U64)), starts)
+    name = mix(mix(mix(low.view(U64)) + high.view(U64)) + least).view(np.int64)
+    met = np.repeat(low != high, ends - starts)
+    group, node = np.repeat(name, ends - starts)[met], node[met]
+    order = np.lexsort((node, group))
+    group, node = group[order], node[order]
+    new = np.append(True, (group[1:] != group[:-1]) | (node[1:] != node[:-1]))[:len(node)]
+    return group[new], node[new]
+
+
+def _meet(arrow: pa.Schema):
+    """Passes documents on, and turns each bucket of a stream sorted by bucket into its meetings."""
+    def rows(node: pa.Array, document: pa.Array, group: pa.Array) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([node, document, group], schema=arrow)
+
+    def answer(parts: list[tuple[np.ndarray, np.ndarray]]) -> Iterator[pa.RecordBatch]:
+        group, node = meetings(*(np.concatenate(values) for values in zip(*parts)))
+        for start in range(0, len(node), COMBINED):
+            some = node[start:start + COMBINED]
+            yield rows(pa.array(some), pa.nulls(len(some), arrow.field("document").type), pa.array(group[start:start + COMBINED]))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        bucket, parts = None, []
+        for batch in batches:
+            documents = batch.filter(batch.column("document").is_valid())
+            yield rows(documents.column("node"), documents.column("document"), pa.nulls(len(documents), pa.int64()))
+            packed = batch.filter(batch.column("packed").is_valid())
+            for key, part in zip(packed.column("bucket").to_pylist(), packed.column("packed").to_pylist()):
+                if key != bucket and parts:
+                    yield from answer(parts)
+                    parts = []
+                bucket = key
+                parts.append(unpack(**part))
+        if parts:
+            yield from answer(parts)
     return run
 
 
@@ -358,20 +444,6 @@ def _compare(words: int, percent: int):
     return run
 
 
-def _met(signed: DataFrame) -> DataFrame:
-    """The documents, and the sets that share a signature with another, as a ``group``.
-
-    Other signatures of the same sets are told by the sets' common name.  It is
-    made of extremes, so it does not matter how often a set comes with a signature.
-    """
-    same = Window.partitionBy("signature")
-    low, high = F.min("node").over(same), F.max("node").over(same)
-    least = F.min(F.xxhash64("node")).over(same)
-    return (signed.select("node", "document", low.alias("low"), high.alias("high"), least.alias("least"))
-            .where("document is not null or low != high")
-            .select("node", "document", F.xxhash64("low", "high", "least").alias("group")))
-
-
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str = "doc_id",
                    text: str = "text") -> DataFrame:
     """Groups documents whose word shingles are linked by Jaccard likeness.
@@ -390,8 +462,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, key: str
     """
     schema = _signed(docs.schema[key].dataType)
     source = docs.select(F.col(key).alias("id"), F.col(text).alias("text"))
-    signed = source.mapInArrow(_sign(words, percent, to_arrow_schema(schema)), schema)
-    met = write_once(_met(signed))
+    bits = _bucket_bits(source, percent)
+    signed = source.mapInArrow(_sign(words, percent, bits, to_arrow_schema(schema)), schema)
+    found = T.StructType([schema["node"], schema["document"], T.StructField("group", T.LongType())])
+    met = write_once(signed.repartitionById(2**bits, "bucket").sortWithinPartitions("bucket")
+                     .mapInArrow(_meet(to_arrow_schema(found)), found))
     documents = met.where("document is not null").select("document.*", "node")
     sketches = documents.where("node is not null").groupBy("node").agg(F.min("sketch").alias("sketch"))
     meetings = (met.where("document is null").select("group", "node").distinct().join(sketches, "node")

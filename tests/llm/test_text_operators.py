@@ -82,12 +82,28 @@ def test_unrelated_sets_share_no_signature(size):
     assert len(set().union(*signed)) == sum(map(len, signed))
 
 
-def test_repeated_sets_keep_their_groups_apart(spark):
-    rows = [(signature, node, None) for signature, pair in enumerate([(1, 2), (3, 4), (5, 6)]) for node in pair * 2]
-    rows += [(9, 2, None), (9, 1, None)]
-    signed = spark.createDataFrame(rows, "signature long, node long, document string")
-    groups = jaccard_join._met(signed).groupBy("group").agg(F.sort_array(F.collect_set("node")).alias("nodes")).collect()
-    assert sorted(r["nodes"] for r in groups) == [[1, 2], [3, 4], [5, 6]]
+def test_repeated_sets_keep_their_groups_apart():
+    rows = [(signature, node) for signature, pair in enumerate([(1, 2), (3, 4), (5, 6)]) for node in pair * 2]
+    signature, node = np.array(rows + [(9, 2), (9, 1), (10, 7), (11, 8), (11, 8)]).T
+    groups, met = {}, jaccard_join.meetings(signature.astype(np.uint64), node)
+    for group, node in zip(*met):
+        groups.setdefault(group, []).append(node)
+    assert sorted(groups.values()) == [[1, 2], [3, 4], [5, 6]]
+
+
+@pytest.mark.parametrize("sets", [1, 40, 3_000])
+def test_packed_signatures_come_back(sets):
+    draw = np.random.default_rng(sets)
+    signature, node = draw.integers(0, 2**64, 3_000, dtype=np.uint64), draw.integers(0, sets, 3_000)
+    back, nodes = jaccard_join.unpack(*jaccard_join.pack(signature, node))
+    told = signature & np.uint64(2 ** (8 * jaccard_join.TOLD) - 1)
+    assert sorted(zip(back.tolist(), nodes.tolist())) == sorted(zip(told.tolist(), node.tolist()))
+
+
+def test_groups_do_not_depend_on_buckets(docs, monkeypatch):
+    one = sorted(map(tuple, jaccard_join.similar_groups(docs).collect()))
+    monkeypatch.setattr(jaccard_join, "GATHERED", 1_000)
+    assert sorted(map(tuple, jaccard_join.similar_groups(docs).collect())) == one
 
 
 def test_short_sets_are_near_their_matches_only():
