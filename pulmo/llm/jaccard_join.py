@@ -24,9 +24,9 @@ DEALS = 6
 # From this percentage on, sets have features enough to leave few parts empty; below, the first deal is the last.
 DENSE = 80
 # Signatures of this many rows are combined in a task before the shuffle.
-COMBINED = 1 << 19
+COMBINED = 1 << 18
 # About so many signatures make a bucket, which meets in one task; of each, this many bytes are told apart there.
-GATHERED, TOLD = 1 << 21, 6
+GATHERED, TOLD = 1 << 20, 6
 # Sets compared at once in one task, per side.
 SIDE = 1024
 # Features counted at once when sets are compared.
