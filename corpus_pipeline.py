@@ -51,9 +51,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Takes each document as often as the mix of sources, weighing 5, 2 and 1 in turn, wants it."""
-    mixed = mix_sources(docs.withColumn("_size", word_count("text")), "source", "_size", ties=["doc_id"])
-    times = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy")
-    return mixed.where("copies > 0").select("*", times).select(docs.columns)
+    # Whole rows travel as one column, so no column of theirs can clash with those of the mix.
+    rows = docs.select("doc_id", "source", word_count("text").alias("size"), F.struct(*docs.columns).alias("row"))
+    mixed = mix_sources(rows, "source", "size", ties=["doc_id"])
+    times = F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy")
+    return mixed.where("copies > 0").select("row", times).select("row.*")
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -2,40 +2,59 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from pulmo.llm.tables import with_rank
+from pulmo.llm.tables import with_rank, write_once
 
-# The longest text prefix that a double holds exactly as a number: six bytes.
-PREFIX = 6
+
+def text_cuts(df: DataFrame, name: str, cells: int) -> list[str]:
+    """The last value of each cell of a text column but the last cell, ``cells - 1`` at most.
+
+    Exact quantiles over all rows.  Rows are counted per value first, so a value
+    held by many rows is one row of the sort; the counts are then summed within
+    ranges of values, and over the ranges.
+    """
+    counted = write_once(df.where(F.col(name).isNotNull()).groupBy(F.col(name).alias("value"))
+                         .agg(F.count(F.lit(1)).alias("n")).orderBy("value").withColumn("part", F.spark_partition_id()))
+    parts = counted.groupBy("part").agg(F.sum("n").alias("rows")).orderBy("part").collect()
+    before = [(row["part"], sum(r["rows"] for r in parts[:i])) for i, row in enumerate(parts)]
+    total = max(sum(row["rows"] for row in parts), 1)
+    offsets = F.broadcast(df.sparkSession.createDataFrame(before, "part int, before long"))
+    upto = F.col("before") + F.sum("n").over(Window.partitionBy("part").orderBy("value"))
+    placed = counted.join(offsets, "part").withColumn("upto", upto)
+    # A cell ends with the value whose rows fill it or reach beyond it.
+    ends = F.expr(f"upto < {total} and (upto * {cells}) div {total} > ((upto - n) * {cells}) div {total}")
+    return sorted((row["value"] for row in placed.where(ends).select("value").collect()), key=str.encode)
 
 
 def quantised(df: DataFrame, columns: list[str], bits: int, accuracy: int = 10_000) -> list[Column]:
     """Each column as a cell number below ``2 ** bits``, near equal numbers of rows a cell.
 
-    Cut points are approximate quantiles over all rows.  Texts are taken by
-    their first six bytes, in order; nulls fall in cell 0.  Equal values share
-    a cell, so a value held by many rows takes up several quantiles.
+    Cut points are quantiles over all rows, approximate for numbers and dates
+    and exact for whole texts; nulls fall in cell 0.  Equal values share a cell,
+    so a value held by many rows takes up several quantiles.
     """
-    numbers = {}
+    numbers, texts = {}, {}
     for name in columns:
         kind = df.schema[name].dataType
         if isinstance(kind, T.StringType):
-            head = F.rpad(F.hex(F.substring(F.encode(name, "UTF-8"), 1, PREFIX)), 2 * PREFIX, "0")
-            numbers[name] = F.conv(head, 16, 10).cast("double")
+            texts[name] = text_cuts(df, name, 2**bits)
         elif isinstance(kind, (T.DateType, T.TimestampType)):
             numbers[name] = F.col(name).cast("timestamp").cast("double")
         else:
             numbers[name] = F.col(name).cast("double")
     shares = [i / 2**bits for i in range(1, 2**bits)]
-    cuts = df.agg(*[F.percentile_approx(numbers[c], shares, accuracy).alias(f"c{i}")
-                    for i, c in enumerate(columns)]).first()
+    quantiles = [F.percentile_approx(number, shares, accuracy).alias(name) for name, number in numbers.items()]
+    found = df.agg(*quantiles).first() if quantiles else {}
     cells = []
-    for i, name in enumerate(columns):
-        points = sorted(set(cuts[i] or []))
-        above = [F.coalesce((numbers[name] >= p).cast("int"), F.lit(0)) for p in points]
+    for name in columns:
+        if name in texts:
+            passed = [F.col(name) > F.lit(p) for p in texts[name]]
+        else:
+            passed = [numbers[name] >= p for p in sorted(set(found[name] or []))]
+        above = [F.coalesce(p.cast("int"), F.lit(0)) for p in passed]
         cells.append(sum(above[1:], above[0]) if above else F.lit(0))
     return cells
 

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
@@ -23,6 +24,7 @@ HEX = re.compile(r"[0-9a-f]+")
 # Strings of the characters that keys are written in, long enough to judge.
 SYMBOLS = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-"
 RUN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{16,}")
+WORD = re.compile(r"[A-Za-z]+")
 _CODE = np.zeros(128, np.int64)
 _CODE[[ord(c) for c in SYMBOLS]] = np.arange(len(SYMBOLS))
 START = len(SYMBOLS)
@@ -103,20 +105,52 @@ def fit_random_strings(samples: DataFrame, odds: float = 10_000.0) -> RandomStri
     return RandomStringModel((share[1] - share[0]).ravel(), float(np.log(odds)))
 
 
+def random_keys(spark: SparkSession, rows: int = 20_000) -> DataFrame:
+    """``rows`` random strings as ``value``, in the alphabets that keys are written in, 16 to 64 characters long.
+
+    They are digests of row numbers, so every run gets the same: hex digits,
+    base64 with and without its signs, and capitals with digits.
+    """
+    digest = F.unhex(F.sha2(F.col("id").cast("string"), 512))
+    signs = F.regexp_replace(F.base64(digest), r"[=\s]", "")
+    plain = F.regexp_replace(signs, r"[+/]", "")
+    forms = F.array(F.lower(F.hex(digest)), signs, plain, F.upper(plain))
+    length = (F.pmod(F.xxhash64("id"), F.lit(49)) + 16).cast("int")
+    return spark.range(rows).select(F.substr(F.get(forms, F.col("id") % 4), F.lit(1), length).alias("value"))
+
+
+def _identifiers(text: str, every: int = 50) -> list[str]:
+    """Names as programs and files carry them, made of neighbouring words, one for every ``every`` words."""
+    words = WORD.findall(text)
+    names = []
+    for i in range(0, len(words) - 2, every):
+        three = words[i:i + 3]
+        number = str(zlib.crc32("".join(three).encode()))
+        names += ["_".join(three), "".join(w.capitalize() for w in three), f"{three[0]}-{number}", number * 2]
+    return [n for n in names if len(n) >= 16]
+
+
 def labelled_strings(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Samples from the texts themselves: long strings inside known secrets, and all others."""
+    """Samples for the models: random keys, and ordinary strings of the texts.
+
+    Ordinary are the long strings clear of known secrets, identifiers made of
+    the texts' own words, and lines of one repeated character.  Strings inside known secrets belong to neither,
+    since they would teach the models the known forms only.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            values, labels = [], []
+            values = []
             for value in batch.column(0):
                 content = value.as_py() or ""
                 runs = list(RUN.finditer(content))
                 free = _free(runs, known_spans(content, runs)) if runs else []
-                values += [r[0] for r in runs]
-                labels += [not f for f in free]
-            yield pa.RecordBatch.from_arrays([pa.array(values, pa.string()), pa.array(labels, pa.bool_())],
-                                             names=["value", "random"])
-    return docs.select(text).mapInArrow(run, "value string, random boolean")
+                values += [r[0] for r, clear in zip(runs, free) if clear] + _identifiers(content)
+            yield pa.RecordBatch.from_arrays([pa.array(values, pa.string())], names=["value"])
+    ordinary = docs.select(text).mapInArrow(run, "value string")
+    spark = docs.sparkSession
+    lines = spark.range(len(SYMBOLS)).select(F.repeat(F.substr(F.lit(SYMBOLS), F.col("id").cast("int") + 1, F.lit(1)), F.lit(40)))
+    return (ordinary.union(lines).withColumn("random", F.lit(False))
+            .union(random_keys(spark).withColumn("random", F.lit(True))))
 
 
 def secret_spans(text: Column, model: RandomStringModel | None) -> Column:

@@ -92,7 +92,7 @@ def rule_verdicts(urls: DataFrame, rules: DataFrame, tokens: str = "tokens") ->
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> DataFrame:
-    """Adds ``host``, ``path``, ``rule`` and ``verdict`` to every row.
+    """Adds ``host``, ``path``, ``rule`` and ``verdict`` to every row, in place of columns of these names.
 
     Listed ``rules`` decide where one fits.  They also label the rows from
     which association rules are mined, and these decide the rest.  A URL that
@@ -105,7 +105,8 @@ def judge_urls(pages: DataFrame, rules: dict[str, str], url: str = "url") -> Dat
     tokens = url_tokens(F.col(url), F.col("host"), F.col("path"))
     judged = ruled.withColumn("_listed", listed).withColumn("_tokens", F.array_sort(tokens))
     mined = mined_rules(judged.where("rule is not null").select("_tokens", "_listed"), "_tokens", "_listed")
-    verdicts = rule_verdicts(judged.where("rule is null"), mined, "_tokens").withColumnRenamed("tokens", "_tokens")
+    verdicts = rule_verdicts(judged.where("rule is null"), mined, "_tokens").select(
+        F.col("tokens").alias("_tokens"), F.col("mined").alias("_mined"))
     return (judged.join(verdicts, "_tokens", "left")
-            .withColumn("verdict", F.coalesce("_listed", "mined", F.lit("allow")))
-            .drop("_tokens", "_listed", "mined"))
+            .withColumn("verdict", F.coalesce("_listed", "_mined", F.lit("allow")))
+            .drop("_tokens", "_listed", "_mined"))
