@@ -17,7 +17,7 @@ import sys
 
 # Short module names and the modules holding (spark, data_dir) query functions.
 MODULES = {name: f"pulmo.plans.{name}" for name in
-           ["metadata", "cleaning", "deliveries", "cohorts", "sampling", "files", "pixels", "dicom", "models", "evaluation",
+           ["metadata", "audits", "cleaning", "deliveries", "cohorts", "sampling", "files", "pixels", "dicom", "models", "evaluation",
             "history"]}
 MODULES.update({name: f"pulmo.streaming.{name}" for name in ["png_ingest", "dicom_gate", "epoch_monitor"]})
 
