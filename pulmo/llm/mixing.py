@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from pulmo.llm.tables import with_rank, write_once
 
+# Offsets tried for each source.
+OFFSETS = 32
+
 
 def word_count(text: str) -> Column:
     """Number of runs of characters other than space, tab, \\n, \\v, \\f and \\r; null counts 0."""
@@ -43,29 +46,34 @@ def mix_sources(docs: DataFrame, source: str, size: str, ties: list[str], weight
 
     Sources are taken in code-point order, null last, as one source.  Within a
     source the documents lie in order of size, then of a seeded hash of
-    ``ties``, every second one on the way up and the others on the way down, so
-    that the largest lie amid other large ones; the expected copies up to each document are summed, one random
+    ``ties``; the expected copies up to each document are summed, one random
     offset is added, and a document is taken once for every whole number that
-    its own share crosses.  Neighbours in size stand in for each other, so the
-    words taken come near the target.  Adds ``source_size``, ``target`` and
-    ``copies`` (0 to ``limit``), in place of columns of these names.  The same rows and seed give the same mix;
-    a source without words takes no document.
+    its own share crosses.  A larger offset takes smaller neighbours, so of
+    ``OFFSETS`` offsets, evenly spaced from a random one, each source uses the
+    one whose words come nearest its target.  Adds ``source_size``, ``target``
+    and ``copies`` (0 to ``limit``), in place of columns of these names.  The
+    same rows and seed give the same mix; a source without words takes no
+    document.
     """
     shuffled = F.xxhash64(F.lit(seed), *ties)
     ranked = with_rank(docs, [F.col(source).asc_nulls_last(), size, shuffled, *ties], "_rank")
-    sources = write_once(ranked.groupBy(source).agg(F.sum(size).alias("source_size"), F.min("_rank").alias("_first"),
-                                                      F.count(F.lit(1)).alias("_docs")))
+    sources = write_once(ranked.groupBy(source).agg(F.sum(size).alias("source_size"), F.min("_rank").alias("_first")))
     turn = F.expr(f"_turn % {len(weights)}").cast("int") + 1
     weighed = with_rank(sources, ["_first"], "_turn").withColumn(
         "weight", F.element_at(F.array(*[F.lit(float(w)) for w in weights]), turn))
     offset = F.pmod(F.xxhash64(F.lit(seed), F.col(source)), F.lit(2**20)) / 2**20
     rates = (shared_targets(write_once(weighed), limit).withColumn("_offset", offset)
              .select(F.col(source).alias("_source"), "source_size", "target", F.col("rate").alias("_rate"), "_first",
-                     "_docs", "_offset"))
-    place = F.col("_rank") - F.col("_first")
-    half = F.shiftright(place, 1)
-    before = F.when(place % 2 == 0, half).otherwise(F.col("_docs") - 1 - half)
-    crossed = lambda n: F.floor(F.col("_rate") * n + F.col("_offset"))
-    return (ranked.drop("source_size", "target").join(rates, F.col(source).eqNullSafe(F.col("_source")))
-            .withColumn("copies", crossed(before + 1) - crossed(before))
-            .drop("_source", "_rate", "_first", "_docs", "_offset", "_rank"))
+                     "_offset"))
+    before = F.col("_rank") - F.col("_first")
+
+    def copies(start: Column) -> Column:
+        return F.floor(F.col("_rate") * (before + 1) + start) - F.floor(F.col("_rate") * before + start)
+
+    plain, same = ranked.drop("source_size", "target"), F.col(source).eqNullSafe(F.col("_source"))
+    starts = [F.pmod(F.col("_offset") + i / OFFSETS, F.lit(1.0)) for i in range(OFFSETS)]
+    misses = [F.struct(F.abs(F.sum(F.col(size) * copies(start)) - F.col("target")).alias("miss"), start.alias("start"))
+              for start in starts]
+    nearest = write_once(plain.join(rates, same).groupBy(*rates.columns).agg(F.least(*misses)["start"].alias("_start")))
+    return (plain.join(nearest, same).withColumn("copies", copies(F.col("_start")))
+            .drop("_source", "_rate", "_first", "_offset", "_start", "_rank"))
