@@ -5,6 +5,7 @@ import struct
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -176,3 +177,13 @@ def test_table_preparation_equals_expressions(spark):
         assert np.allclose(z[p], expr[p]["values"], atol=1e-12)
         assert np.allclose(sc[p], expr[p]["scaled"], atol=1e-15)
         assert ch[p] == expr[p]["rgb"]
+
+
+def test_results_leave_in_small_batches():
+    """Many small images that grow on the way never stand in one output batch."""
+    incoming = pa.RecordBatch.from_pydict({"path": [str(i) for i in range(300)]})
+    results = (np.full(imaging.MODEL_SIZE ** 2, i, np.int32) for i in range(300))
+    made = list(imaging.batches_with(incoming, results, "pixels", pa.int32()))
+    assert max(b.column("pixels").nbytes for b in made) <= imaging.BATCH_BYTES + 4 * imaging.MODEL_SIZE ** 2 + 1024
+    rows = [(p, v[0].as_py(), len(v)) for b in made for p, v in zip(b.column("path").to_pylist(), b.column("pixels"))]
+    assert rows == [(str(i), i, imaging.MODEL_SIZE ** 2) for i in range(300)]
