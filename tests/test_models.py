@@ -170,3 +170,23 @@ def test_newton_fit_without_rows(spark):
     df = spark.createDataFrame([], "mean double, std double, kept_share double, y int")
     w, b, it = mo.fit_logistic_newton(df, ["mean", "std", "kept_share"], "y")
     assert list(w) == [0.0, 0.0, 0.0] and b == 0.0 and it == 0
+
+
+def test_grey_images_meet_the_summed_kernels_of_all_channels():
+    """A repeated channel, whose copies share memory, gives the features of three stored channels."""
+    backbone = mo.default_backbone(3)
+    image = np.random.default_rng(5).random((37, 50)).astype(np.float32)
+    shared = np.broadcast_to(image[:, :, None], (37, 50, 3))
+    assert np.allclose(mo.forward(backbone, [shared]), mo.forward(backbone, [shared.copy()]), rtol=1e-5, atol=1e-5)
+
+
+def test_backbone_equals_plain_convolution():
+    """Two channels that differ, an odd size and more rows than one strip, against sums over whole windows."""
+    rng = np.random.default_rng(8)
+    x, kernel = rng.random((35, 21, 2)).astype(np.float32), rng.normal(size=(3, 3, 2, 4)).astype(np.float32)
+    bias = rng.normal(size=4).astype(np.float32)
+    windows = np.lib.stride_tricks.sliding_window_view(np.pad(x, ((1, 1), (1, 1), (0, 0))), (3, 3), axis=(0, 1))
+    maps = np.maximum(np.einsum("hwcyx,yxcf->hwf", windows, kernel) + bias, 0)[:34, :20]
+    pooled = maps.reshape(17, 2, 10, 2, 4).max(axis=(1, 3))
+    want = np.concatenate([pooled.mean(axis=(0, 1)), pooled.max(axis=(0, 1))])
+    assert np.allclose(mo.forward(mo.Backbone([kernel], [bias]), [x])[0], want, atol=1e-5)
