@@ -187,3 +187,13 @@ def test_results_leave_in_small_batches():
     assert max(b.column("pixels").nbytes for b in made) <= imaging.BATCH_BYTES + 4 * imaging.MODEL_SIZE ** 2 + 1024
     rows = [(p, v[0].as_py(), len(v)) for b in made for p, v in zip(b.column("path").to_pylist(), b.column("pixels"))]
     assert rows == [(str(i), i, imaging.MODEL_SIZE ** 2) for i in range(300)]
+
+
+def test_large_images_leave_the_decoder_in_small_batches():
+    """Five images of 4 MB each: a batch is closed once it holds 8 MB."""
+    image = np.zeros((1024, 1024), np.uint8)
+    files = pa.RecordBatch.from_pydict({"path": [f"{i}.png" for i in range(5)], "content": [png.encode_png(image)] * 5})
+    made = list(png._decode_batches([files], False))
+    assert [b.num_rows for b in made] == [2, 2, 1]
+    assert [p for b in made for p in b.column("path").to_pylist()] == files.column("path").to_pylist()
+    assert all(len(v) == image.size for b in made for v in b.column("pixels"))
