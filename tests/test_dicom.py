@@ -3,6 +3,7 @@
 import datetime
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pulmo.operators import dicom_gate
@@ -112,3 +113,13 @@ def test_screening_with_a_saved_model_reports_rejected_files(spark, tmp_path):
     assert set(rejected) == {"b.dcm", "c.dcm"}
     assert (rejected["b.dcm"].modality, rejected["b.dcm"].reject_reason) == ("CT", "modality")
     assert (rejected["c.dcm"].error, rejected["c.dcm"].reject_reason) == ("not_dicom", "unreadable")
+
+
+def test_large_files_leave_the_parser_in_small_batches():
+    """Five images of 4 MB each: a batch is closed once it holds 8 MB of pixels."""
+    image = np.zeros((1024, 1024), np.uint16)
+    files = pa.RecordBatch.from_pydict({"path": list("abcde"), "content": [build(pixels=image, bits=16)] * 5})
+    made = list(dicom._parse_batches([files], True))
+    assert [b.column("path").to_pylist() for b in made] == [["a", "b"], ["c", "d"], ["e"]]
+    assert all(len(v) == image.size for b in made for v in b.column("pixels"))
+    assert [b.num_rows for b in dicom._parse_batches([files], False)] == [5]
