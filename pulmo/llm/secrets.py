@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.pandas.types import to_arrow_type
 
+from pulmo.llm.tables import write_once
+
 # The kinds of spans in the order in which equal starts are listed.
 KINDS = ("assign", "access", "hex", "random")
 KEYWORDS = ("password", "passwd", "secret", "token", "apikey", "api_key")
@@ -79,8 +81,10 @@ def fit_random_strings(samples: DataFrame, odds: float = 10_000.0) -> RandomStri
     """Two first-order character models from ``samples`` of (``value``, ``random`` true or false).
 
     A string counts as random when its likelihood ratio exceeds ``odds``.  All
-    samples are counted in their tasks into a table of fixed size.  Returns
-    None unless there are samples of both labels.
+    samples are counted in their tasks into a table of fixed size.  They are
+    written first: where Python also makes them, a task would otherwise hold two
+    Python workers at once, and Spark keeps and reuses them all in later jobs.
+    Returns None unless there are samples of both labels.
     """
     cells = (len(SYMBOLS) + 1) * len(SYMBOLS)
 
@@ -94,7 +98,7 @@ def fit_random_strings(samples: DataFrame, odds: float = 10_000.0) -> RandomStri
                                          names=["label", "cell", "n"])
 
     counts = np.zeros((2, cells))
-    totals = (samples.select("value", "random").mapInArrow(count, "label long, cell long, n long")
+    totals = (write_once(samples.select("value", "random")).mapInArrow(count, "label long, cell long, n long")
               .groupBy("label", "cell").agg(F.sum("n").alias("n")).collect())
     for row in totals:
         counts[row["label"], row["cell"]] = row["n"]

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pulmo.session import checkpoint_root
@@ -34,12 +34,9 @@ def with_rank(df: DataFrame, order: list, rank: str = "rank") -> DataFrame:
     """
     placed = write_once(df.orderBy(*order).withColumn("_place", F.monotonically_increasing_id()))
     part = F.shiftrightunsigned("_place", ROW_BITS)
-    counts = placed.groupBy(part.alias("_part")).count().orderBy("_part").collect()
-    before, starts = 0, []
-    for row in counts:
-        starts.append((row["_part"], before))
-        before += row["count"]
-    offsets = df.sparkSession.createDataFrame(starts, "_part long, _before long")
+    counts = placed.groupBy(part.alias("_part")).count()
+    before = F.sum("count").over(Window.orderBy("_part")) - F.col("count")
+    offsets = write_once(counts.select("_part", before.alias("_before")))
     in_part = F.col("_place").bitwiseAND((1 << ROW_BITS) - 1)
     return (placed.withColumn("_part", part).join(F.broadcast(offsets), "_part")
             .withColumn(rank, F.col("_before") + in_part).drop("_part", "_before", "_place"))

@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from pulmo.llm import hilbert_shards, mixing, secrets, url_rules
+from pulmo.llm import hilbert_shards, mixing, secrets, tables, url_rules
 
 
 def test_models_find_unannounced_keys_and_leave_ordinary_strings(spark):
@@ -54,3 +54,24 @@ def test_mix_and_urls_survive_columns_of_their_own_names(spark):
                                   "url string, mined string, tokens string")
     judged = url_rules.judge_urls(pages, {"net/": "block"})
     assert {(r["mined"], r["tokens"]) for r in judged.collect()} == {("x", "y")} and judged.count() == 10
+
+
+def test_a_task_holds_one_python_worker(spark, monkeypatch):
+    """Neither fitting the models nor ranking rows puts one Python step behind another."""
+    frame, before = type(spark.range(0)), []
+    step = frame.mapInArrow
+    monkeypatch.setattr(frame, "mapInArrow", lambda df, *a, **b: before.append(_plan(df)) or step(df, *a, **b))
+    docs = spark.createDataFrame([("some words of a text " * 30,)], "text string")
+    secrets.fit_random_strings(secrets.labelled_strings(docs))
+    assert len(before) == 2 and not any("MapInArrow" in plan for plan in before)
+
+
+def test_ranks_need_no_python_worker(spark):
+    ranked = tables.with_rank(spark.range(1000, numPartitions=7), [F.col("id").desc()])
+    assert "ExistingRDD" not in ranked._jdf.queryExecution().executedPlan().toString()
+    assert "LogicalRDD" not in _plan(ranked)
+    assert all(r["rank"] == 999 - r["id"] for r in ranked.collect())
+
+
+def _plan(df):
+    return df._jdf.queryExecution().optimizedPlan().toString()
