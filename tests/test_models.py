@@ -4,6 +4,7 @@ import datetime
 import tempfile
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from pulmo.operators import augment as aug
@@ -180,8 +181,10 @@ def test_grey_images_meet_the_summed_kernels_of_all_channels():
     assert np.allclose(mo.forward(backbone, [shared]), mo.forward(backbone, [shared.copy()]), rtol=1e-5, atol=1e-5)
 
 
-def test_backbone_equals_plain_convolution():
-    """Two channels that differ, an odd size and more rows than one strip, against sums over whole windows."""
+@pytest.mark.parametrize("product", [mo.PRODUCT, 2_000])
+def test_backbone_equals_plain_convolution(monkeypatch, product):
+    """Two channels that differ, an odd size and, for small products, several strips, against sums over whole windows."""
+    monkeypatch.setattr(mo, "PRODUCT", product)
     rng = np.random.default_rng(8)
     x, kernel = rng.random((35, 21, 2)).astype(np.float32), rng.normal(size=(3, 3, 2, 4)).astype(np.float32)
     bias = rng.normal(size=4).astype(np.float32)
@@ -190,3 +193,18 @@ def test_backbone_equals_plain_convolution():
     pooled = maps.reshape(17, 2, 10, 2, 4).max(axis=(1, 3))
     want = np.concatenate([pooled.mean(axis=(0, 1)), pooled.max(axis=(0, 1))])
     assert np.allclose(mo.forward(mo.Backbone([kernel], [bias]), [x])[0], want, atol=1e-5)
+
+
+def test_images_of_a_pass_share_working_arrays(monkeypatch):
+    """No further image needs new arrays, and none leaves traces in the features of the next."""
+    rng = np.random.default_rng(4)
+    backbone = mo.default_backbone()
+    images = [rng.random((*size, 3)).astype(np.float32) for size in [(21, 17), (20, 16), (21, 16), (20, 17), (21, 17)]]
+    alone = np.concatenate([mo.forward(backbone, [image]) for image in images])
+    assert np.array_equal(mo.forward(backbone, images), alone)
+    made, zeros = [], np.zeros
+    monkeypatch.setattr(np, "zeros", lambda *args, **more: made.append(args) or zeros(*args, **more))
+    mo.forward(backbone, images[:1])
+    first = len(made)
+    mo.forward(backbone, images[:1] * 5)
+    assert len(made) == 2 * first
