@@ -208,3 +208,13 @@ def test_images_of_a_pass_share_working_arrays(monkeypatch):
     first = len(made)
     mo.forward(backbone, images[:1] * 5)
     assert len(made) == 2 * first
+
+
+def test_scoring_is_vectorised(spark, capsys):
+    """No function is interpreted for each feature and unit; rows without features get no score."""
+    head = mo.Head.init(np.zeros(2), np.ones(2), hidden=(3,), seed=1)
+    df = spark.createDataFrame([(1, None), (2, [0.5, 1.0]), (3, None)], "i int, features array<double>")
+    scored = df.select("i", mo.score_expr(head).alias("s"))
+    scored.explain()
+    assert "lambda" not in capsys.readouterr().out
+    assert {r.i: r.s for r in scored.collect()} == {1: None, 2: 0.5, 3: None}
