@@ -218,3 +218,12 @@ def test_scoring_is_vectorised(spark, capsys):
     scored.explain()
     assert "lambda" not in capsys.readouterr().out
     assert {r.i: r.s for r in scored.collect()} == {1: None, 2: 0.5, 3: None}
+
+
+def test_losses_score_each_row_once(spark, monkeypatch):
+    calls, score = [], mo.score_expr
+    monkeypatch.setattr(mo, "score_expr", lambda head: calls.append(head) or score(head))
+    df = spark.createDataFrame([("val", 1, [0.5]), ("val", 0, [1.0])], "split string, label int, features array<double>")
+    loss, accuracy = mo.split_losses(df, mo.Head.init([0.0], [1.0]))["val"]
+    assert np.isclose(loss, np.log(2)) and accuracy == 0.5
+    assert len(calls) == 1
