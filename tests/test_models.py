@@ -210,6 +210,18 @@ def test_images_of_a_pass_share_working_arrays(monkeypatch):
     assert len(made) == 2 * first
 
 
+def test_passes_of_a_task_share_working_arrays(monkeypatch):
+    """Only the first pass makes arrays, and the features are those of passes with arrays of their own."""
+    backbone, room = mo.default_backbone(), mo.working_arrays()
+    first, second = np.random.default_rng(6).random((2, 21, 17, 3)).astype(np.float32)
+    alone = mo.forward(backbone, [second])
+    mo.forward(backbone, [first], room)
+    made, zeros = [], np.zeros
+    monkeypatch.setattr(np, "zeros", lambda *args, **more: made.append(args) or zeros(*args, **more))
+    assert np.array_equal(mo.forward(backbone, [second], room), alone)
+    assert not made
+
+
 def test_scoring_is_vectorised(spark, capsys):
     """No function is interpreted for each feature and unit; rows without features get no score."""
     head = mo.Head.init(np.zeros(2), np.ones(2), hidden=(3,), seed=1)
